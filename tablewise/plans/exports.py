@@ -17,7 +17,9 @@ from tablewise.session import job_dir, load_table
 from tablewise.sources.archives import archive_lines
 from tablewise.sources.catalog import copy_table, list_databases, list_tables, save_table
 from tablewise.sources.delimited import (
+    PENALTY_FIELDS,
     REGISTRY_FIELDS,
+    REGISTRY_HEADER,
     parse_penalty_lines,
     parse_registry_lines,
     parse_registry_lines_ragged,
@@ -160,3 +162,91 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return job_dir(spark, "runs", name, uuid.uuid4().hex)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, over tables named as in a data folder
+# ---------------------------------------------------------------------------------------------
+
+# Registry lines without one trailing carriage return, split by their file's delimiter, with the
+# file's header (its smallest line_no) and its scrubbed header names.
+REGISTRY_LINES_CTE = """
+texts AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text,
+         CASE WHEN suffix(file_name, '.tsv') THEN chr(9) ELSE '|' END AS delim
+  FROM trial_lines
+),
+headers AS (
+  SELECT file_name, arg_min(text, line_no) AS header, any_value(delim) AS delim FROM texts GROUP BY file_name
+),
+names AS (
+  SELECT file_name, header,
+         list_transform(string_split(header, delim), lambda x: replace(replace(x, ',', ''), '"', '')) AS names
+  FROM headers
+),
+body AS (
+  SELECT t.file_name, t.line_no, t.text, string_split(t.text, t.delim) AS tok, n.names, n.header
+  FROM texts t JOIN names n USING (file_name)
+)
+"""
+
+
+def _registry_field_sql(header: str, field: str) -> str:
+    return f"replace(replace(tok[list_position(names, '{header}')], ',', ''), '\"', '') AS {field}"
+
+
+REGISTRY_FIELDS_SQL = ",\n       ".join(_registry_field_sql(h, f) for h, f in zip(REGISTRY_HEADER, REGISTRY_FIELDS))
+
+INGEST_SQL = ("WITH " + REGISTRY_LINES_CTE + "SELECT file_name, line_no,\n       " + REGISTRY_FIELDS_SQL
+              + "\nFROM body WHERE text <> header AND len(tok) = 14")
+
+INGEST_RAGGED_SQL = ("WITH " + REGISTRY_LINES_CTE + "SELECT file_name, line_no, CAST(len(tok) AS INT) AS tokens,\n       "
+                     + REGISTRY_FIELDS_SQL + "\nFROM body WHERE text <> header AND len(tok) >= 11")
+
+WIDTH_PROFILE_SQL = ("WITH " + REGISTRY_LINES_CTE + """
+SELECT file_name, CAST(len(tok) AS INT) AS fields, count(*) AS lines,
+       count(*) FILTER (WHERE text = header) AS headers, len(tok) = 14 AS kept
+FROM body GROUP BY file_name, len(tok)
+""")
+
+DISTINCT_LINES_SQL = "WITH " + REGISTRY_LINES_CTE + "SELECT count(DISTINCT text) AS total_lines FROM body WHERE text <> header"
+
+EXPORT_MERGE_SQL = ("WITH " + REGISTRY_LINES_CTE + """,
+records AS (
+  SELECT file_name, line_no, """ + REGISTRY_FIELDS_SQL + """,
+         CAST(substring(file_name, strpos(file_name, 'exports/') + 8, 4) AS INT) AS export_year
+  FROM body WHERE text <> header AND len(tok) = 14
+)
+SELECT """ + ", ".join(MERGED_COLUMNS) + """
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_year DESC, file_name DESC, line_no DESC) AS rn
+      FROM records)
+WHERE rn = 1
+""")
+
+RAW_PREVIEW_SQL = """
+SELECT file_name, line_no, line FROM (
+  SELECT file_name, line_no, line, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS rn
+  FROM (SELECT file_name, line_no, line FROM trial_lines UNION ALL SELECT file_name, line_no, line FROM penalty_lines)
+) WHERE rn <= 5
+ORDER BY file_name, line_no
+"""
+
+PENALTIES_INGEST_SQL = """
+WITH penalty_headers AS (
+  SELECT file_name, arg_min(line, line_no) AS header FROM penalty_lines GROUP BY file_name
+),
+penalty_fields AS (
+  SELECT l.line_no, regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^",]*)', 1) AS f
+  FROM penalty_lines l JOIN penalty_headers h USING (file_name)
+  WHERE l.line <> h.header
+    AND regexp_full_match(l.line, '(?:"(?:[^"]|"")*"|[^",]*)(?:,(?:"(?:[^"]|"")*"|[^",]*))*')
+)
+SELECT line_no, """ + ", ".join(
+    f"replace(replace(f[{i + 1}], ',', ''), '\"', '') AS {name}" for i, name in enumerate(PENALTY_FIELDS)) + """
+FROM penalty_fields WHERE len(f) = 34
+"""
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, CAST({width} AS INT) AS columns FROM {name}"
+    for name, width in [("trials", 14), ("trial_lines", 4), ("trial_archives", 4), ("penalty_lines", 4),
+                        ("food_transactions", 10), ("store_orders", 20)])

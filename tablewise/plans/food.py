@@ -205,3 +205,112 @@ def food_items_for_recipient(spark: SparkSession, data_dir: str, recipient: str
 
 def food_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations_of(_clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, over tables named as in a data folder
+# ---------------------------------------------------------------------------------------------
+
+# The cleaned food log: payment gaps filled with the mode (ties: smallest), dates read as M-d-yyyy.
+FOOD_CLEAN_CTE = """
+payment_mode AS (
+  SELECT transaction_type AS m FROM food_transactions WHERE transaction_type IS NOT NULL
+  GROUP BY transaction_type ORDER BY count(*) DESC, transaction_type LIMIT 1
+),
+food_dates AS (
+  SELECT *, CAST(strptime(replace(date, '/', '-'), '%m-%d-%Y') AS DATE) AS parsed FROM food_transactions
+),
+food AS (
+  SELECT order_id, parsed AS date, item_name, item_type, item_price, quantity, transaction_amount,
+         coalesce(transaction_type, (SELECT m FROM payment_mode)) AS transaction_type,
+         received_by, time_of_sale, CAST(month(parsed) AS INT) AS month
+  FROM food_dates
+)
+"""
+
+FOOD_CLEAN_SQL = "WITH " + FOOD_CLEAN_CTE + "SELECT * FROM food"
+
+FOOD_AMOUNT_TREND_SQL = ("WITH " + FOOD_CLEAN_CTE + """
+SELECT date, avg(transaction_amount) AS mean, count(transaction_amount) AS n
+FROM food GROUP BY date ORDER BY date
+""")
+
+FOOD_SHARES_SQL_TEMPLATE = "WITH " + FOOD_CLEAN_CTE + """,
+counts AS (SELECT {column} AS value, count(*) AS n FROM food WHERE {column} IS NOT NULL GROUP BY {column}),
+total AS (SELECT sum(n) AS t FROM counts)
+SELECT value, n, CAST((2000 * n + t) // (2 * t) AS DOUBLE) / 10 AS pct
+FROM counts, total ORDER BY n DESC, value
+"""
+FOOD_ITEM_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="item_name")
+FOOD_ITEM_TYPE_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="item_type")
+FOOD_PAYMENT_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="transaction_type")
+FOOD_RECIPIENT_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="received_by")
+FOOD_TIME_OF_SALE_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="time_of_sale")
+
+FOOD_PRICIEST_ITEM_SQL = "WITH " + FOOD_CLEAN_CTE + """,
+prices AS (SELECT item_name, max(item_price) AS max_price FROM food GROUP BY item_name),
+top AS (SELECT item_name FROM prices ORDER BY max_price DESC, item_name LIMIT 1)
+SELECT item_name, max_price, item_name = (SELECT item_name FROM top) AS is_top FROM prices
+"""
+
+FOOD_BULK_ITEM_SQL = "WITH " + FOOD_CLEAN_CTE + """,
+totals AS (SELECT item_name, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity FROM food GROUP BY item_name),
+top AS (SELECT item_name FROM totals ORDER BY quantity DESC, item_name LIMIT 1)
+SELECT item_name, quantity, item_name = (SELECT item_name FROM top) AS is_top FROM totals
+"""
+
+FOOD_ITEM_BY_MONTH_SQL = "WITH " + FOOD_CLEAN_CTE + """,
+counts AS (SELECT month, count(*) AS n FROM food WHERE item_name = 'Iced tea' GROUP BY month),
+top AS (SELECT month FROM counts ORDER BY n DESC, month LIMIT 1)
+SELECT month, n, month = (SELECT month FROM top) AS is_top FROM counts ORDER BY month
+"""
+
+FOOD_ITEM_BY_TIME_OF_SALE_SQL = "WITH " + FOOD_CLEAN_CTE + """
+SELECT time_of_sale AS value, count(*) AS n FROM food
+WHERE item_name = 'Iced tea' AND time_of_sale IS NOT NULL
+GROUP BY time_of_sale ORDER BY n DESC, value
+"""
+
+FOOD_ITEMS_FOR_RECIPIENT_SQL = "WITH " + FOOD_CLEAN_CTE + """
+SELECT item_name AS value, count(*) AS n FROM food
+WHERE received_by = 'Mr.' AND item_name IS NOT NULL
+GROUP BY item_name ORDER BY n DESC, value
+"""
+
+FOOD_DUPLICATE_COUNT_SQL = """
+SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM food_transactions)) AS BIGINT) AS duplicates
+FROM food_transactions
+"""
+
+RAW_FOOD_COLUMNS = ["order_id", "date", "item_name", "item_type", "item_price", "quantity",
+                    "transaction_amount", "transaction_type", "received_by", "time_of_sale"]
+
+FOOD_MISSING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct FROM food_transactions"
+    for c in RAW_FOOD_COLUMNS)
+
+FOOD_DESCRIBE_NUMERIC_SQL = "WITH " + FOOD_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM food"
+    for c in NUMERIC_COLUMNS)
+
+FOOD_DESCRIBE_CATEGORICAL_SQL = "WITH " + FOOD_CLEAN_CTE + ", " + ", ".join(
+    f"""c_{c} AS (SELECT {c} AS value, count(*) AS n FROM food WHERE {c} IS NOT NULL GROUP BY {c})"""
+    for c in TEXT_COLUMNS) + " " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(sum(n) AS BIGINT) AS count, count(*) AS unique,
+        arg_min(value, (-n, value)) AS top, max(n) AS freq FROM c_{c}"""
+    for c in TEXT_COLUMNS)
+
+FOOD_CORRELATIONS_SQL = "WITH " + FOOD_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+        CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+             THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))))
+        END AS r FROM food"""
+    for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS)
+
+FOOD_SCHEMA_PROFILE_SQL = "WITH " + FOOD_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM food"
+    for i, (c, t) in enumerate(zip(CLEAN_COLUMNS, ["bigint", "date", "string", "string", "bigint", "bigint",
+                                                   "bigint", "string", "string", "string", "int"])))

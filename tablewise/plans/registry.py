@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.functions.dates import month_spine, month_text, read_date_cast, valid_month_numbers, year_text
+from tablewise.functions.dates import MONTH_LABELS, month_spine, month_text, read_date_cast, valid_month_numbers, year_text
 from tablewise.functions.text import scrub
 from tablewise.operators.clean import non_blank
 from tablewise.operators.relate import exclude_keys, sort_by_measure, spine_join, top_k
@@ -213,3 +213,128 @@ def trials_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablewise.operators.profile import schema_profile
 
     return schema_profile(_trials(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, over tables named as in a data folder
+# ---------------------------------------------------------------------------------------------
+
+# The twelve-row calendar as a VALUES list.
+MONTHS_VALUES_SQL = ", ".join(f"('{i + 1:02d}', '{label}')" for i, label in enumerate(MONTH_LABELS))
+
+STUDY_COUNT_SQL = "SELECT count(DISTINCT id) AS total_studies FROM trials"
+
+STUDIES_BY_TYPE_SQL = """
+SELECT study_type AS type, count(*) AS frequency
+FROM trials
+WHERE study_type IS NOT NULL AND study_type <> '' AND study_type <> 'Type'
+GROUP BY study_type
+ORDER BY frequency DESC, type
+"""
+
+TOP_CONDITIONS_SQL = """
+SELECT conditions, count(*) AS frequency
+FROM trials
+WHERE conditions IS NOT NULL AND conditions <> ''
+GROUP BY conditions
+ORDER BY frequency DESC, conditions
+LIMIT 5
+"""
+
+MONTHLY_STATUS_SQL_TEMPLATE = """
+WITH months(month_num, month_name) AS (VALUES {months}),
+counts AS (
+  SELECT lpad(substring(completion_date, 6, 2), 2, '0') AS month_num, count(*) AS studies
+  FROM trials
+  WHERE status IN ({statuses}) AND substring(completion_date, 1, 4) = '2023'
+  GROUP BY 1
+)
+SELECT m.month_num, m.month_name, CAST(coalesce(c.studies, 0) AS BIGINT) AS studies
+FROM months m LEFT JOIN counts c USING (month_num)
+ORDER BY m.month_num
+"""
+COMPLETED_BY_MONTH_SQL = MONTHLY_STATUS_SQL_TEMPLATE.format(months=MONTHS_VALUES_SQL, statuses="'COMPLETED', 'Completed'")
+RECRUITING_BY_MONTH_SQL = MONTHLY_STATUS_SQL_TEMPLATE.format(months=MONTHS_VALUES_SQL, statuses="'RECRUITING', 'Recruiting'")
+NOT_YET_RECRUITING_BY_MONTH_SQL = MONTHLY_STATUS_SQL_TEMPLATE.format(
+    months=MONTHS_VALUES_SQL, statuses="'NOT_YET_RECRUITING', 'Not_Yet_Recruiting'")
+TERMINATED_BY_MONTH_SQL = MONTHLY_STATUS_SQL_TEMPLATE.format(months=MONTHS_VALUES_SQL, statuses="'TERMINATED', 'Terminated'")
+
+# A completion text read as a date: yyyy, yyyy-M or yyyy-M-d (trailing ' ...' or 'T...' allowed).
+COMPLETED_BY_MONTH_CAST_SQL = """
+WITH months(month_num, month_name) AS (VALUES {months}),
+parts AS (
+  SELECT regexp_extract(trim(completion_date), '^([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}})(?:[ T].*)?)?)?$', ['y', 'm', 'd']) AS p
+  FROM trials
+  WHERE status IN ('COMPLETED', 'Completed')
+),
+dates AS (
+  SELECT try_cast(make_date(CAST(p.y AS INT), CAST(coalesce(nullif(p.m, ''), '1') AS INT),
+                            CAST(coalesce(nullif(p.d, ''), '1') AS INT)) AS DATE) AS d
+  FROM parts WHERE p.y <> ''
+    AND CAST(coalesce(nullif(p.m, ''), '1') AS INT) BETWEEN 1 AND 12
+    AND CAST(coalesce(nullif(p.d, ''), '1') AS INT) BETWEEN 1 AND 31
+),
+counts AS (
+  SELECT lpad(CAST(month(d) AS VARCHAR), 2, '0') AS month_num, count(*) AS studies
+  FROM dates WHERE year(d) = 2023 GROUP BY 1
+)
+SELECT m.month_num, m.month_name, CAST(coalesce(c.studies, 0) AS BIGINT) AS studies
+FROM months m LEFT JOIN counts c USING (month_num)
+ORDER BY m.month_num
+""".format(months=MONTHS_VALUES_SQL)
+
+STATUS_CALENDAR_SQL = """
+SELECT status, substring(completion_date, 1, 4) AS year,
+       lpad(substring(completion_date, 6, 2), 2, '0') AS month_num, count(*) AS studies
+FROM trials
+WHERE status IS NOT NULL AND completion_date IS NOT NULL
+  AND regexp_full_match(substring(completion_date, 1, 4), '[0-9]{4}')
+  AND lpad(substring(completion_date, 6, 2), 2, '0') IN
+      ('01', '02', '03', '04', '05', '06', '07', '08', '09', '10', '11', '12')
+GROUP BY 1, 2, 3
+"""
+
+STATUS_VALUES_SQL = """
+WITH counts AS (SELECT status AS value, count(*) AS n FROM trials WHERE status IS NOT NULL GROUP BY status),
+total AS (SELECT sum(n) AS t FROM counts)
+SELECT value, n, CAST((2000 * n + t) // (2 * t) AS DOUBLE) / 10 AS pct
+FROM counts, total
+ORDER BY n DESC, value
+"""
+
+# Parent companies of the well-formed penalty records (header dropped, quotes honoured, scrubbed).
+PENALTY_PARENTS_CTE = """
+penalty_headers AS (
+  SELECT file_name, arg_min(line, line_no) AS header FROM penalty_lines GROUP BY file_name
+),
+penalty_fields AS (
+  SELECT regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^",]*)', 1) AS f
+  FROM penalty_lines l JOIN penalty_headers h USING (file_name)
+  WHERE l.line <> h.header
+    AND regexp_full_match(l.line, '(?:"(?:[^"]|"")*"|[^",]*)(?:,(?:"(?:[^"]|"")*"|[^",]*))*')
+),
+parents AS (
+  SELECT replace(replace(f[2], ',', ''), '"', '') AS parent_company FROM penalty_fields WHERE len(f) = 34
+)
+"""
+
+TOP_NON_PHARMA_SPONSORS_SQL = """
+WITH """ + PENALTY_PARENTS_CTE + """,
+keys AS (SELECT replace(replace(coalesce(sponsor, ''), ',', ''), '"', '') AS sponsor FROM trials)
+SELECT sponsor, count(*) AS total_trials
+FROM keys
+WHERE sponsor NOT IN (SELECT parent_company FROM parents)
+GROUP BY sponsor
+ORDER BY total_trials DESC, sponsor
+LIMIT 10
+"""
+
+SPONSOR_PENALTIES_SQL = """
+WITH """ + PENALTY_PARENTS_CTE + """,
+keys AS (SELECT replace(replace(coalesce(sponsor, ''), ',', ''), '"', '') AS sponsor FROM trials),
+counts AS (SELECT sponsor, count(*) AS trials FROM keys GROUP BY sponsor),
+records AS (SELECT parent_company AS sponsor, count(*) AS penalty_records FROM parents GROUP BY 1)
+SELECT c.sponsor, c.trials, CAST(coalesce(r.penalty_records, 0) AS BIGINT) AS penalty_records,
+       coalesce(r.penalty_records, 0) > 0 AS is_pharma
+FROM counts c LEFT JOIN records r USING (sponsor)
+"""

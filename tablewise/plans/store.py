@@ -164,3 +164,131 @@ def store_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals_of(_clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, over tables named as in a data folder
+# ---------------------------------------------------------------------------------------------
+
+STORE_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "segment", "country",
+                 "city", "state", "postal_code", "region", "product_id", "category", "sub_category",
+                 "product_name", "sales", "quantity", "discount", "profit"]
+
+
+def _store_date_sql(c: str) -> str:
+    return (f"CAST(coalesce(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({c}, '%m/%d/%Y') END, "
+            f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d') END) AS DATE) AS {c}")
+
+
+# The store log filled forward by row_id, then with both dates read.
+STORE_CLEAN_CTE = """
+filled AS (
+  SELECT row_id, """ + ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in STORE_COLUMNS[1:]) + """
+  FROM store_orders
+  WINDOW w AS (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+store AS (
+  SELECT """ + ", ".join(_store_date_sql(c) if c in ("order_date", "ship_date") else c for c in STORE_COLUMNS) + """
+  FROM filled
+)
+"""
+
+STORE_CLEAN_SQL = "WITH " + STORE_CLEAN_CTE + "SELECT * FROM store"
+
+STORE_MISSING_PROFILE_SQL = "WITH " + STORE_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{stage}' AS stage, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct FROM {table}"
+    for stage, table in [("raw", "store_orders"), ("filled", "filled")] for c in STORE_COLUMNS)
+
+STORE_SEGMENT_COUNTS_SQL = "WITH " + STORE_CLEAN_CTE + """
+SELECT segment AS value, count(*) AS n FROM store WHERE segment IS NOT NULL GROUP BY segment ORDER BY n DESC, value
+"""
+
+STORE_CATEGORY_SHARES_SQL = "WITH " + STORE_CLEAN_CTE + """,
+counts AS (SELECT category AS value, count(*) AS n FROM store WHERE category IS NOT NULL GROUP BY category),
+total AS (SELECT sum(n) AS t FROM counts)
+SELECT value, n, CAST((2000 * n + t) // (2 * t) AS DOUBLE) / 10 AS pct FROM counts, total ORDER BY n DESC, value
+"""
+
+STORE_SALES_BY_SQL_TEMPLATE = "WITH " + STORE_CLEAN_CTE + """
+SELECT {key} AS value, coalesce(sum(sales), 0.0) AS sales FROM store WHERE {key} IS NOT NULL
+GROUP BY {key} ORDER BY sales DESC, value
+"""
+STORE_SALES_BY_REGION_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "region")
+STORE_SALES_BY_SHIP_MODE_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "ship_mode")
+STORE_SALES_BY_SUB_CATEGORY_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "sub_category")
+STORE_SALES_BY_CATEGORY_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "category")
+
+STORE_SHIP_DATE_TREND_SQL = "WITH " + STORE_CLEAN_CTE + """
+SELECT ship_date AS date, avg(sales) AS mean, count(sales) AS n FROM store WHERE ship_date IS NOT NULL
+GROUP BY ship_date ORDER BY date
+"""
+
+STORE_SEGMENT_TREND_SQL = "WITH " + STORE_CLEAN_CTE + """
+SELECT order_date AS date, segment, avg(sales) AS mean, count(sales) AS n FROM store
+WHERE order_date IS NOT NULL AND segment IS NOT NULL
+GROUP BY order_date, segment ORDER BY date, segment
+"""
+
+STORE_SEGMENT_CATEGORY_MEANS_SQL = "WITH " + STORE_CLEAN_CTE + """
+SELECT segment, category, avg(sales) AS mean, count(sales) AS n FROM store
+WHERE segment IS NOT NULL AND category IS NOT NULL GROUP BY segment, category
+"""
+
+STORE_CATEGORY_STATS_SQL = "WITH " + STORE_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"SELECT category, '{m}' AS measure, avg({m}) AS mean, CAST(max({m}) AS DOUBLE) AS max, "
+    f"CAST(min({m}) AS DOUBLE) AS min FROM store WHERE category IS NOT NULL GROUP BY category"
+    for m in ["postal_code", "sales"])
+
+STORE_DAILY_TOTALS_SQL = "WITH " + STORE_CLEAN_CTE + """
+SELECT order_date AS date, coalesce(sum(sales), 0.0) AS sales, coalesce(sum(postal_code), 0.0) AS postal_code_sum
+FROM store WHERE order_date IS NOT NULL GROUP BY order_date ORDER BY date DESC
+"""
+
+STORE_CATEGORY_BY_SHIP_MODE_SQL = "WITH " + STORE_CLEAN_CTE + """,
+both_present AS (SELECT category, ship_mode FROM store WHERE category IS NOT NULL AND ship_mode IS NOT NULL),
+cats AS (SELECT DISTINCT category FROM both_present),
+modes AS (SELECT DISTINCT ship_mode FROM both_present),
+counts AS (SELECT category, ship_mode, count(*) AS n FROM both_present GROUP BY 1, 2)
+SELECT c.category, m.ship_mode, CAST(coalesce(n.n, 0) AS BIGINT) AS n
+FROM cats c CROSS JOIN modes m LEFT JOIN counts n ON n.category = c.category AND n.ship_mode = m.ship_mode
+"""
+
+STORE_POSTAL_DISTRIBUTION_SQL = "WITH " + STORE_CLEAN_CTE + """,
+present AS (SELECT category, postal_code AS x FROM store WHERE postal_code IS NOT NULL AND category IS NOT NULL),
+b0 AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM present),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
+binned AS (SELECT category, CAST(least(floor((x - lo) / ((hi - lo) / 30)) + 1, 30) AS INT) AS bin FROM present, b),
+counts AS (SELECT category, bin, count(*) AS n FROM binned GROUP BY 1, 2),
+grid AS (SELECT category, CAST(bin AS INT) AS bin FROM (SELECT DISTINCT category FROM present), range(1, 31) t(bin)),
+grid_counts AS (SELECT g.category, g.bin, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+                FROM grid g LEFT JOIN counts c USING (category, bin))
+SELECT category, bin, lo + (bin - 1) * (hi - lo) / 30 AS lo, lo + bin * (hi - lo) / 30 AS hi, n,
+       CAST(coalesce(sum(n) OVER (PARTITION BY bin ORDER BY category
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS stack_base
+FROM grid_counts, b
+"""
+
+STORE_NUMERIC_PAIRS_SQL = "WITH " + STORE_CLEAN_CTE + """,
+present AS (SELECT * FROM store WHERE category IS NOT NULL),
+bounds AS (SELECT """ + ", ".join(
+    f"min({m}) AS lo0_{m}, max({m}) AS hi0_{m}" for m in MEASURES) + """ FROM present),
+adj AS (SELECT """ + ", ".join(
+    f"CASE WHEN lo0_{m} = hi0_{m} THEN lo0_{m} - 0.5 ELSE lo0_{m} END AS lo_{m}, "
+    f"CASE WHEN lo0_{m} = hi0_{m} THEN hi0_{m} + 0.5 ELSE hi0_{m} END AS hi_{m}" for m in MEASURES) + """ FROM bounds),
+binned AS (SELECT category, """ + ", ".join(
+    f"CAST(least(floor(({m} - lo_{m}) / ((hi_{m} - lo_{m}) / 20)) + 1, 20) AS INT) AS b_{m}" for m in MEASURES) + """
+  FROM present, adj)
+""" + " UNION ALL ".join(
+    f"SELECT category, '{a}' AS col_a, '{c}' AS col_b, b_{a} AS bin_a, b_{c} AS bin_b, count(*) AS n "
+    f"FROM binned WHERE b_{a} IS NOT NULL AND b_{c} IS NOT NULL GROUP BY 1, 2, 3, 4, 5"
+    for a in MEASURES for c in MEASURES if a != c)
+
+STORE_SCHEMA_PROFILE_SQL = "WITH " + STORE_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM store"
+    for i, (c, t) in enumerate(zip(STORE_COLUMNS, [
+        "bigint", "string", "date", "date", "string", "string", "string", "string", "string", "string", "double",
+        "string", "string", "string", "string", "string", "double", "bigint", "double", "double"])))

@@ -69,20 +69,28 @@ def file_headers(lines: DataFrame, text_col: str = "__text") -> DataFrame:
     return lines.groupBy("file_name").agg(F.min_by(F.col(text_col), F.col("line_no")).alias("__header"))
 
 
-def registry_lines_with_fields(lines: DataFrame) -> DataFrame:
-    """Header-free registry lines with their tokens and each field's token index in their file.
+def registry_header_positions(headers: DataFrame) -> DataFrame:
+    """Per file: its header text and each field's 0-based token index in it (NULL when absent).
 
-    Adds ``__tokens`` (raw tokens), ``__n`` (token count) and ``__pos_<field>`` (0-based index of the
-    field in the file's header, NULL when the header lacks it).
+    ``headers`` holds (file_name, __header), the header text without its carriage return.
     """
-    text = with_text(lines)
-    headers = file_headers(text)
-    htokens = registry_tokens(F.col("file_name"), F.col("__header"))
-    headers = headers.select("file_name", "__header", *[
-        (F.array_position(F.transform(htokens, lambda t: scrub(t)), name) - F.lit(1)).alias(f"__pos_{f}")
+    htokens = F.transform(registry_tokens(F.col("file_name"), F.col("__header")), lambda t: scrub(t))
+    return headers.select("file_name", "__header", *[
+        (F.array_position(htokens, name) - F.lit(1)).alias(f"__pos_{f}")
         for name, f in zip(REGISTRY_HEADER, REGISTRY_FIELDS)
     ])
-    joined = join_bounded(text, headers, "file_name", "inner", HEADER_BROADCAST_FILES)
+
+
+def registry_lines_with_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Header-free registry lines with their tokens and each field's token index in their file.
+
+    Headers are each file's first line unless ``headers`` (file_name, __header) is given. Adds
+    ``__tokens`` (raw tokens), ``__n`` (token count) and ``__pos_<field>``. Lines of files without a
+    known header are left out.
+    """
+    text = with_text(lines)
+    known = registry_header_positions(headers if headers is not None else file_headers(text))
+    joined = join_bounded(text, known, "file_name", "inner", HEADER_BROADCAST_FILES)
     body = joined.where(F.col("__text") != F.col("__header"))
     tokens = registry_tokens(F.col("file_name"), F.col("__text"))
     return body.withColumn("__tokens", tokens).withColumn("__n", F.size("__tokens"))
@@ -92,12 +100,12 @@ def _field_value(pos: Column) -> Column:
     return scrub(F.get(F.col("__tokens"), F.when(pos >= 0, pos)))
 
 
-def parse_registry_lines(lines: DataFrame) -> DataFrame:
+def parse_registry_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Registry records of exactly 14 tokens, one row per kept line.
 
     Columns: file_name, line_no, then the 14 fields as text (scrubbed, never trimmed).
     """
-    body = registry_lines_with_fields(lines).where(F.col("__n") == len(REGISTRY_FIELDS))
+    body = registry_lines_with_fields(lines, headers).where(F.col("__n") == len(REGISTRY_FIELDS))
     return body.select("file_name", "line_no", *[
         _field_value(F.col(f"__pos_{f}")).alias(f) for f in REGISTRY_FIELDS
     ])
