@@ -132,33 +132,75 @@ def approx_quartiles(df: DataFrame, group: str, value: str,
 BOOTSTRAP_CHUNK_VALUES = 200_000
 # Cells of the weight matrix drawn at once (replicates x distinct values), bounding memory per task.
 BOOTSTRAP_BLOCK_CELLS = 4_000_000
+# Largest convolution step (distinct sums x distinct values) of an exact bootstrap distribution;
+# beyond it the distribution is close to continuous and 1,000 resamples describe it.
+EXACT_BOOTSTRAP_CELLS = 2_000_000
 
 
 def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates: int = 1000,
                       level: float = 0.95, seed: int | None = None) -> DataFrame:
     """Mean, count and a percentile bootstrap interval of the mean of ``value`` per key combination.
 
-    Resampling with replacement is replaced by independent Poisson(1) weights per row (the Poisson
-    bootstrap), which needs no group to be gathered in one place: rows are collapsed to
-    (keys, value, count), a value seen c times gets a Poisson(c) weight per replicate, and a large
-    group is split into hash chunks whose weighted sums are added afterwards. Replicates whose
-    weights are all zero are skipped. lo and hi are the tail percentiles of the replicate means,
-    widened if needed to contain the mean; a group of one value gets lo = hi = mean.
+    Rows are first collapsed to (keys, value, count), so a group costs its distinct values, not its
+    rows. For a group with at most ``BOOTSTRAP_CHUNK_VALUES`` distinct values, the exact bootstrap
+    distribution of the mean is computed when its support stays small (small or grid-valued
+    groups, where 1,000 draws would land on the wrong atom); otherwise ``replicates`` resamples of
+    size n with replacement are drawn as multinomial counts. A larger group
+    is never gathered in one task: it is split into hash chunks and resampled with independent
+    Poisson(c) weights per value (the Poisson bootstrap, equivalent at such sizes), and the chunks'
+    weighted sums are added per replicate. lo and hi are the tail percentiles of the replicate
+    means, widened if needed to contain the mean; a group of one value gets lo = hi = mean.
     """
     # Helpers live inside the job so that executors receive them with the tasks.
-    def _poisson_sums(x: np.ndarray, c: np.ndarray, replicates: int, seed: int):
-        """Sum of w*x and of w per replicate, with w ~ Poisson(c) per distinct value."""
+    def _weighted_sums(x: np.ndarray, c: np.ndarray, replicates: int, seed: int, exact: bool):
+        """Sum of w*x and of w per replicate.
+
+        ``exact``: w ~ Multinomial(n, c/n), a resample of size n with replacement. Otherwise
+        w ~ Poisson(c) independently per value, which lets a group be split across chunks.
+        """
         rng = np.random.default_rng(seed)
         sx = np.empty(replicates)
         sw = np.empty(replicates)
+        n = int(c.sum())
         block = max(1, BOOTSTRAP_BLOCK_CELLS // max(1, len(x)))
         for start in range(0, replicates, block):
             stop = min(replicates, start + block)
-            w = rng.poisson(c[None, :], size=(stop - start, len(x))).astype(np.float64)
+            if exact:
+                w = rng.multinomial(n, c / n, size=stop - start).astype(np.float64)
+            else:
+                w = rng.poisson(c[None, :], size=(stop - start, len(x))).astype(np.float64)
             sx[start:stop] = w @ x
             sw[start:stop] = w.sum(axis=1)
         return sx, sw
 
+    def _exact_limits(x: np.ndarray, c: np.ndarray, level: float):
+        """Tail percentiles of the exact bootstrap distribution of the mean, or None if too large.
+
+        The distribution of the sum of n draws with replacement is built by n-1 convolutions of
+        the value distribution, merging equal sums (on a decimal grid when the values sit on one),
+        and read at the tails by its inverse CDF.
+        """
+        n = int(c.sum())
+        p = c / n
+        scale = None
+        for k in range(5):
+            scaled = x * 10.0 ** k
+            if np.all(np.abs(scaled - np.round(scaled)) < 1e-6) and np.abs(scaled).max() * n < 2.0 ** 52:
+                scale = 10.0 ** k
+                break
+        v = np.round(x * scale).astype(np.int64) if scale else x
+        sums, probs = v.copy(), p.copy()
+        for _ in range(n - 1):
+            if len(sums) * len(v) > EXACT_BOOTSTRAP_CELLS:
+                return None
+            sums, inverse = np.unique(np.add.outer(sums, v).ravel(), return_inverse=True)
+            probs = np.bincount(inverse, weights=np.outer(probs, p).ravel())
+        cdf = np.cumsum(probs)
+        tail = (1.0 - level) / 2.0
+        lo = sums[min(len(sums) - 1, int(np.searchsorted(cdf, tail - 1e-12)))]
+        hi = sums[min(len(sums) - 1, int(np.searchsorted(cdf, 1.0 - tail - 1e-12)))]
+        unit = scale if scale else 1.0
+        return float(lo) / unit / n, float(hi) / unit / n
 
     def _interval(sx: np.ndarray, sw: np.ndarray, level: float):
         keep = sw > 0
@@ -193,16 +235,18 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
         return int.from_bytes(hashlib.sha256(material.encode()).digest()[:8], "little")
 
     def whole_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        sx, sw = _poisson_sums(pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64),
-                               replicates, group_seed(pdf))
-        lo, hi = _interval(sx, sw, level)
+        x, c = pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64)
+        limits = _exact_limits(x, c, level)
+        if limits is None:
+            limits = _interval(*_weighted_sums(x, c, replicates, group_seed(pdf), True), level)
+        lo, hi = limits
         out = {k: [pdf[k].iloc[0]] for k in keys}
         out.update(lo=[lo], hi=[hi])
         return pd.DataFrame(out)
 
     def chunk_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        sx, sw = _poisson_sums(pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64),
-                               replicates, group_seed(pdf))
+        sx, sw = _weighted_sums(pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64),
+                                replicates, group_seed(pdf), False)
         out = {k: [pdf[k].iloc[0]] for k in keys}
         out.update(__sx=[sx.tolist()], __sw=[sw.tolist()])
         return pd.DataFrame(out)
