@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.relate import exclude_keys, join_bounded
+from tablewise.operators.relate import exclude_keys
 from tablewise.operators.summarize import most_frequent
 
 # Rows per order bucket in the forward fill and the file-order numbering. Each bucket is ordered
@@ -52,31 +52,30 @@ def forward_fill(
 ) -> DataFrame:
     """Carry each column's last present value down in ``order_col`` order; leading gaps remain.
 
-    Distributed in three steps, never moving the table into one partition:
+    Distributed without ever moving the table into one partition:
 
-    1. rows fall into buckets that are monotone in the order key;
-    2. each bucket is filled on its own with a window ordered by the key;
-    3. each bucket's last present value per column is computed (one small row per bucket), carried
-       across earlier buckets with a window over that small table, and joined back to fill what a
-       bucket could not fill from its own rows.
+    1. rows fall into buckets that are monotone in the order key (``order_buckets``);
+    2. one window pass, partitioned by bucket and ordered by the key, fills each bucket from its
+       own rows and marks each bucket's last row, which then holds the bucket's last present value
+       of every column;
+    3. those last rows (one per bucket) are carried across earlier buckets by a window over that
+       small table and joined back by bucket. The window output is already partitioned and sorted
+       by bucket, so the join moves only the small table.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c != order_col]
     tagged = df.withColumn("__bucket", order_buckets(df, order_col, rows_per_bucket))
+    ordered = Window.partitionBy("__bucket").orderBy(order_col)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    filled = tagged.select(*[
+        F.last(F.col(c), ignorenulls=True).over(running).alias(c) if c in cols else F.col(c)
+        for c in df.columns
+    ], "__bucket", F.lead(F.lit(1)).over(ordered).isNull().alias("__last"))
 
-    lasts = tagged.groupBy("__bucket").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in cols
-    ])
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = lasts.select("__bucket", *[
+    carry = filled.where(F.col("__last")).select("__bucket", *[
         F.last(F.col(c), ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols
     ])
-
-    within = Window.partitionBy("__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    filled = tagged.select(*[
-        F.last(F.col(c), ignorenulls=True).over(within).alias(c) if c in cols else F.col(c)
-        for c in df.columns
-    ], "__bucket")
-    joined = join_bounded(filled, carry, "__bucket", "left")
+    joined = filled.join(carry, "__bucket", "left")
     return joined.select(*[
         F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in cols else F.col(c)
         for c in df.columns

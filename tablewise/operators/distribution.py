@@ -130,11 +130,17 @@ def approx_quartiles(df: DataFrame, group: str, value: str,
 
 # Largest number of distinct values resampled together in one Python call of the bootstrap.
 BOOTSTRAP_CHUNK_VALUES = 200_000
+# Distinct values handled per Python call when small groups are batched, and the least number of
+# batches (so that small inputs still spread over the cores).
+BOOTSTRAP_BATCH_VALUES = 500_000
+BOOTSTRAP_MIN_BATCHES = 16
 # Cells of the weight matrix drawn at once (replicates x distinct values), bounding memory per task.
 BOOTSTRAP_BLOCK_CELLS = 4_000_000
-# Largest convolution step (distinct sums x distinct values) of an exact bootstrap distribution;
-# beyond it the distribution is close to continuous and 1,000 resamples describe it.
-EXACT_BOOTSTRAP_CELLS = 2_000_000
+# The exact bootstrap distribution is computed directly when at most this many multisets of n draws
+# exist, or else by FFT when the sums lie on a decimal grid of at most this many points. Beyond both
+# the distribution has so many atoms that it is close to continuous and resamples describe it well.
+EXACT_BOOTSTRAP_SUMS = 20_000
+EXACT_BOOTSTRAP_POINTS = 1 << 16
 
 
 def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates: int = 1000,
@@ -174,33 +180,48 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
         return sx, sw
 
     def _exact_limits(x: np.ndarray, c: np.ndarray, level: float):
-        """Tail percentiles of the exact bootstrap distribution of the mean, or None if too large.
+        """Tail percentiles of the exact bootstrap distribution of the mean, or None if too costly.
 
-        The distribution of the sum of n draws with replacement is built by n-1 convolutions of
-        the value distribution, merging equal sums (on a decimal grid when the values sit on one),
-        and read at the tails by its inverse CDF.
+        When few distinct sums are possible, the n-fold convolution is done directly with equal sums
+        merged. Otherwise, on a decimal grid, the distribution of the sum of n draws is one FFT power
+        of the value distribution. The tails are read by the inverse CDF.
         """
         n = int(c.sum())
+        if len(x) == 1:
+            return float(x[0]), float(x[0])
         p = c / n
-        scale = None
+        tail = (1.0 - level) / 2.0
+        if math.comb(n + len(x) - 1, n) <= EXACT_BOOTSTRAP_SUMS:
+            sums, probs = x.copy(), p.copy()
+            for _ in range(n - 1):
+                sums, inverse = np.unique(np.add.outer(sums, x).ravel(), return_inverse=True)
+                probs = np.bincount(inverse, weights=np.outer(probs, p).ravel())
+            cdf = np.cumsum(probs)
+            lo = sums[min(len(sums) - 1, int(np.searchsorted(cdf, tail - 1e-12)))]
+            hi = sums[min(len(sums) - 1, int(np.searchsorted(cdf, 1.0 - tail - 1e-12)))]
+            return float(lo) / n, float(hi) / n
         for k in range(5):
             scaled = x * 10.0 ** k
             if np.all(np.abs(scaled - np.round(scaled)) < 1e-6) and np.abs(scaled).max() * n < 2.0 ** 52:
-                scale = 10.0 ** k
-                break
-        v = np.round(x * scale).astype(np.int64) if scale else x
-        sums, probs = v.copy(), p.copy()
-        for _ in range(n - 1):
-            if len(sums) * len(v) > EXACT_BOOTSTRAP_CELLS:
-                return None
-            sums, inverse = np.unique(np.add.outer(sums, v).ravel(), return_inverse=True)
-            probs = np.bincount(inverse, weights=np.outer(probs, p).ravel())
-        cdf = np.cumsum(probs)
-        tail = (1.0 - level) / 2.0
-        lo = sums[min(len(sums) - 1, int(np.searchsorted(cdf, tail - 1e-12)))]
-        hi = sums[min(len(sums) - 1, int(np.searchsorted(cdf, 1.0 - tail - 1e-12)))]
-        unit = scale if scale else 1.0
-        return float(lo) / unit / n, float(hi) / unit / n
+                ints = np.round(scaled).astype(np.int64)
+                base = int(ints.min())
+                steps = ints - base
+                g = int(np.gcd.reduce(steps[steps > 0]))
+                idx = steps // g
+                points = n * int(idx.max()) + 1
+                if points > EXACT_BOOTSTRAP_POINTS:
+                    return None
+                pmf = np.zeros(int(idx.max()) + 1)
+                np.add.at(pmf, idx, p)
+                size = 1 << (points - 1).bit_length()
+                dist = np.clip(np.fft.irfft(np.fft.rfft(pmf, size) ** n, size)[:points], 0.0, None)
+                cdf = np.cumsum(dist)
+                cdf /= cdf[-1]
+                lo_k = int(np.searchsorted(cdf, tail - 1e-9))
+                hi_k = int(np.searchsorted(cdf, 1.0 - tail - 1e-9))
+                unit = 10.0 ** k
+                return (base * n + g * lo_k) / (n * unit), (base * n + g * hi_k) / (n * unit)
+        return None
 
     def _interval(sx: np.ndarray, sw: np.ndarray, level: float):
         keep = sw > 0
@@ -230,24 +251,26 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
     partial_schema = T.StructType(key_fields + [T.StructField("__sx", T.ArrayType(T.DoubleType())),
                                                 T.StructField("__sw", T.ArrayType(T.DoubleType()))])
 
-    def group_seed(pdf: pd.DataFrame) -> int:
-        material = repr([pdf[k].iloc[0] for k in keys] + [int(pdf["__chunk"].iloc[0]), base_seed])
+    def seed_of(key_values, chunk: int) -> int:
+        material = repr([*key_values, int(chunk), base_seed])
         return int.from_bytes(hashlib.sha256(material.encode()).digest()[:8], "little")
 
-    def whole_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x, c = pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64)
-        limits = _exact_limits(x, c, level)
-        if limits is None:
-            limits = _interval(*_weighted_sums(x, c, replicates, group_seed(pdf), True), level)
-        lo, hi = limits
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(lo=[lo], hi=[hi])
-        return pd.DataFrame(out)
+    def whole_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for key_values, g in pdf.groupby(keys, sort=False, dropna=False):
+            key_values = key_values if isinstance(key_values, tuple) else (key_values,)
+            x, c = g["__x"].to_numpy(np.float64), g["__c"].to_numpy(np.float64)
+            limits = _exact_limits(x, c, level)
+            if limits is None:
+                limits = _interval(*_weighted_sums(x, c, replicates, seed_of(key_values, 0), True), level)
+            rows.append((*key_values, *limits))
+        return pd.DataFrame(rows, columns=[*keys, "lo", "hi"])
 
     def chunk_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        key_values = tuple(pdf[k].iloc[0] for k in keys)
         sx, sw = _weighted_sums(pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64),
-                                replicates, group_seed(pdf), False)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
+                                replicates, seed_of(key_values, pdf["__chunk"].iloc[0]), False)
+        out = {k: [v] for k, v in zip(keys, key_values)}
         out.update(__sx=[sx.tolist()], __sw=[sw.tolist()])
         return pd.DataFrame(out)
 
@@ -259,9 +282,14 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
         out.update(lo=[lo], hi=[hi])
         return pd.DataFrame(out)
 
+    # Small groups travel together: each Python call handles a batch of whole groups, and the
+    # number of batches grows with the data so that a batch stays near BOOTSTRAP_BATCH_VALUES rows.
+    batches = chunked.agg(F.greatest(F.lit(BOOTSTRAP_MIN_BATCHES),
+                                     F.ceil(F.count(F.lit(1)) / F.lit(BOOTSTRAP_BATCH_VALUES)))).scalar()
     cols = [*keys, "__chunk", "__x", "__c"]
     single = (chunked.where(F.col("__chunks") == 1).select(*cols)
-              .groupBy(*keys).applyInPandas(whole_group, single_schema))
+              .withColumn("__batch", F.pmod(F.xxhash64(*keys), batches))
+              .groupBy("__batch").applyInPandas(whole_groups, single_schema))
     multi = (chunked.where(F.col("__chunks") > 1).select(*cols)
              .groupBy(*keys, "__chunk").applyInPandas(chunk_sums, partial_schema)
              .groupBy(*keys).applyInPandas(combine, single_schema))
