@@ -19,15 +19,20 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 CSV with a header, quoting where needed; NULL becomes an empty field."""
+    """Write ``df`` as UTF-8 CSV with a header, quoting where needed; NULL becomes an empty field.
+
+    Values are written exactly: Spark's writer would otherwise trim surrounding white space.
+    """
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("encoding", "UTF-8").csv(path))
+     .option("nullValue", "").option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text, named by the header; quoted fields may hold commas and doubled quotes."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+            .option("inferSchema", False).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def null_tokens(df: DataFrame, tokens: Sequence[str] = NA_TOKENS) -> DataFrame:

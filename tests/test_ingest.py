@@ -229,12 +229,13 @@ def test_csv_reader_nulls_tokens_and_infers_integers(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "t.csv")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write('id,name,amount,code\n1,"Smith, J",10,NA\n2,,N/A,007\n3,"say ""x""",<NA>,nan\n4,plain,-5,NULL\n')
+        fh.write('id,name,amount,code\n1,"Smith, J",10,NA\n2,,N/A,007\n3,"say ""x""",<NA>,nan\n4,plain,-5,NULL\n5,tail ,+3,\n')
     df = read_csv_inferred(spark, path)
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
         ("id", "bigint"), ("name", "string"), ("amount", "bigint"), ("code", "bigint")]
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [(1, "Smith, J", 10, None), (2, None, None, 7), (3, 'say "x"', None, None), (4, "plain", -5, None)]
+    assert rows == [(1, "Smith, J", 10, None), (2, None, None, 7), (3, 'say "x"', None, None), (4, "plain", -5, None),
+                    (5, "tail ", 3, None)]
 
 
 def _record(spark, rows):
