@@ -73,7 +73,7 @@ def kernel_density(df: DataFrame, value: str, group: str, points: int = 200, his
     stats = (present.groupBy(group).agg(F.count(x).alias("__n"), F.stddev_samp(x).alias("__s"))
              .where((F.col("__n") >= 2) & (F.col("__s") > 0))
              .withColumn("__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))))
-    grid = (join_bounded(compact, stats, group, "inner")
+    grid = (join_bounded(compact, stats, group, "inner", bound_by=present.select(group).distinct())
             .select(group, "__x", "__c", "__n", "__h",
                     F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")))
     gx = b["lo0"] + (F.col("point") - 1).cast("double") * step
@@ -242,7 +242,7 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
     compact = present.groupBy(*keys, x.alias("__x")).agg(F.count(F.lit(1)).cast("double").alias("__c"))
     sizes = compact.groupBy(*keys).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BOOTSTRAP_CHUNK_VALUES))).cast("int").alias("__chunks"))
-    chunked = (join_bounded(compact, sizes, keys, "inner")
+    chunked = (join_bounded(compact, sizes, keys, "inner", bound_by=present.select(*keys).distinct())
                .withColumn("__chunk", F.pmod(F.xxhash64("__x"), F.col("__chunks")).cast("int")))
 
     key_fields = [df.schema[k] for k in keys]

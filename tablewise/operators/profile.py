@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tablewise.functions.dates import midnight_seconds, seconds_to_local_datetime
 from tablewise.functions.numeric import pearson, percent
 from tablewise.operators.clean import DEFAULT_ROWS_PER_BUCKET, order_buckets
-from tablewise.operators.relate import join_bounded
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -145,7 +144,8 @@ def missing_map(df: DataFrame, order_col: str, bands: int = 100,
     Rows are numbered r = 1..N by the order key and row r falls in band floor((r-1)*bands/N) + 1.
     Rows sharing an order key are first collapsed to one row with a count (they are copies), so
     repeated keys cost nothing. The number of rows before each key is a distributed prefix sum:
-    within order buckets by a window, across buckets by a small carry table. A collapsed key that
+    within order buckets by a window, across buckets by a small carry table joined to rows that the
+    window has already partitioned by bucket. A collapsed key that
     straddles band edges is split by arithmetic, never by expanding its rows.
     """
     cols = df.columns
@@ -158,7 +158,7 @@ def missing_map(df: DataFrame, order_col: str, bands: int = 100,
                .select("__bucket", F.coalesce(F.sum("__bm").over(before_bucket), F.lit(0)).alias("__off")))
     before_key = Window.partitionBy("__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("__within", F.coalesce(F.sum("__m").over(before_key), F.lit(0)))
-    located = join_bounded(keyed, offsets, "__bucket", "inner")
+    located = keyed.join(offsets, "__bucket", "inner")
 
     total = per_key.agg(F.sum("__m")).scalar()
     nb = F.lit(bands).cast("long")

@@ -27,9 +27,15 @@ def join_bounded(
     on: str | Sequence[str] | Column,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join, broadcasting ``right`` only when its row count is proven to be at most ``max_rows``."""
-    side = F.broadcast(right) if has_at_most(right, max_rows) else right
+    """Join, broadcasting ``right`` only when its row count is proven to be at most ``max_rows``.
+
+    ``bound_by`` may give a cheaper frame with at least as many rows as ``right`` (such as the
+    distinct join keys, read from one column), whose count is checked instead.
+    """
+    proof = right if bound_by is None else bound_by
+    side = F.broadcast(right) if has_at_most(proof, max_rows) else right
     return left.join(side, on, how)
 
 

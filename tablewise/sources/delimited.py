@@ -54,6 +54,11 @@ CSV_FIELD_PATTERN = "," + "(" + _CSV_FIELD + ")"
 HEADER_BROADCAST_FILES = 500_000
 
 
+def _file_names(lines: DataFrame) -> DataFrame:
+    """Distinct file names: one row per header, read from the file_name column alone."""
+    return lines.select("file_name").distinct()
+
+
 def registry_tokens(file_name: Column, text: Column) -> Column:
     """Tokens of a registry line: tab-split for ``.tsv`` files, pipe-split for any other file."""
     return F.when(file_name.endswith(".tsv"), split_literal(text, "\t")).otherwise(split_literal(text, "|"))
@@ -90,7 +95,7 @@ def registry_lines_with_fields(lines: DataFrame, headers: DataFrame | None = Non
     """
     text = with_text(lines)
     known = registry_header_positions(headers if headers is not None else file_headers(text))
-    joined = join_bounded(text, known, "file_name", "inner", HEADER_BROADCAST_FILES)
+    joined = join_bounded(text, known, "file_name", "inner", HEADER_BROADCAST_FILES, _file_names(lines))
     body = joined.where(F.col("__text") != F.col("__header"))
     tokens = registry_tokens(F.col("file_name"), F.col("__text"))
     return body.withColumn("__tokens", tokens).withColumn("__n", F.size("__tokens"))
@@ -126,7 +131,7 @@ def registry_width_profile(lines: DataFrame, width: int = len(REGISTRY_FIELDS))
     """Per file and token count: lines, header lines among them, and whether the width check keeps them."""
     text = with_text(lines)
     headers = file_headers(text)
-    joined = join_bounded(text, headers, "file_name", "inner", HEADER_BROADCAST_FILES)
+    joined = join_bounded(text, headers, "file_name", "inner", HEADER_BROADCAST_FILES, _file_names(lines))
     fields = F.size(registry_tokens(F.col("file_name"), F.col("__text"))).cast("int")
     return (joined.groupBy("file_name", fields.alias("fields"))
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -138,7 +143,7 @@ def registry_body_text(lines: DataFrame) -> DataFrame:
     """Text of every line that is not equal to its file's header (one carriage return removed)."""
     text = with_text(lines)
     headers = file_headers(text)
-    joined = join_bounded(text, headers, "file_name", "inner", HEADER_BROADCAST_FILES)
+    joined = join_bounded(text, headers, "file_name", "inner", HEADER_BROADCAST_FILES, _file_names(lines))
     return joined.where(F.col("__text") != F.col("__header")).select(F.col("__text").alias("text"))
 
 
@@ -148,7 +153,7 @@ def parse_penalty_lines(lines: DataFrame) -> DataFrame:
     Columns: line_no, then the 34 fields as text with commas and quotes deleted.
     """
     headers = file_headers(lines, "line")
-    joined = join_bounded(lines, headers, "file_name", "inner", HEADER_BROADCAST_FILES)
+    joined = join_bounded(lines, headers, "file_name", "inner", HEADER_BROADCAST_FILES, _file_names(lines))
     body = joined.where((F.col("line") != F.col("__header")) & F.col("line").rlike(CSV_LINE_PATTERN))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(CSV_FIELD_PATTERN), 1)
     body = body.withColumn("__fields", fields).where(F.size("__fields") == len(PENALTY_FIELDS))

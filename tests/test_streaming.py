@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tablewise.plans.exports import parse_registry_lines
+from tablewise.sources.delimited import parse_registry_lines
 from tablewise.plans.food import amount_trend_of, clean_food_of
 from tablewise.plans.registry import COMPLETED, monthly_status_counts_of
 from tablewise.plans.store import clean_store_of
