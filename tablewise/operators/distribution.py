@@ -284,11 +284,15 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
 
     # Small groups travel together: each Python call handles a batch of whole groups, and the
     # number of batches grows with the data so that a batch stays near BOOTSTRAP_BATCH_VALUES rows.
-    batches = chunked.agg(F.greatest(F.lit(BOOTSTRAP_MIN_BATCHES),
+    # The batches are spread over an explicit number of partitions, which adaptive execution does
+    # not coalesce: small inputs would otherwise run every batch in one task, one after another.
+    parallel = max(BOOTSTRAP_MIN_BATCHES, df.sparkSession.sparkContext.defaultParallelism)
+    batches = chunked.agg(F.greatest(F.lit(parallel),
                                      F.ceil(F.count(F.lit(1)) / F.lit(BOOTSTRAP_BATCH_VALUES)))).scalar()
     cols = [*keys, "__chunk", "__x", "__c"]
     single = (chunked.where(F.col("__chunks") == 1).select(*cols)
               .withColumn("__batch", F.pmod(F.xxhash64(*keys), batches))
+              .repartition(parallel, "__batch")
               .groupBy("__batch").applyInPandas(whole_groups, single_schema))
     multi = (chunked.where(F.col("__chunks") > 1).select(*cols)
              .groupBy(*keys, "__chunk").applyInPandas(chunk_sums, partial_schema)

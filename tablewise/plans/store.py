@@ -21,7 +21,7 @@ from tablewise.operators.distribution import (
 from tablewise.operators.profile import missing_profile, schema_profile
 from tablewise.operators.relate import sort_by_measure
 from tablewise.operators.summarize import crosstab_long, group_extremes, group_sum, mean_series, value_counts, value_shares
-from tablewise.session import load_table
+from tablewise.session import load_table, materialize
 from tablewise.sources.catalog import save_table
 
 ORDER_COLUMN = "row_id"
@@ -80,6 +80,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_store_of(_raw(spark, data_dir))
 
 
+def _clean_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned log written once, for analyses that read it in several passes."""
+    return materialize(_clean(spark, data_dir), "store_clean")
+
+
 def store_clean(spark: SparkSession, data_dir: str, table: str = CLEAN_TABLE) -> DataFrame:
     """Clean the store log and save it as a table, replacing an earlier one; returns the saved rows."""
     return save_table(_clean(spark, data_dir), table)
@@ -102,15 +107,15 @@ def store_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_postal_distribution(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    return stacked_histogram(_clean(spark, data_dir), "postal_code", "category", bins)
+    return stacked_histogram(_clean_written(spark, data_dir), "postal_code", "category", bins)
 
 
 def store_postal_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    return kernel_density(_clean(spark, data_dir), "postal_code", "category", points, 30)
+    return kernel_density(_clean_written(spark, data_dir), "postal_code", "category", points, 30)
 
 
 def store_numeric_pairs(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    return pair_bins(_clean(spark, data_dir), MEASURES, "category", bins)
+    return pair_bins(_clean_written(spark, data_dir), MEASURES, "category", bins)
 
 
 def store_category_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:

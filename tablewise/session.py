@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,16 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return a DataFrame reading it.
+
+    For results that a job reads several times (bounds, counts, grids): later passes scan the
+    written columns they need instead of recomputing the plan, and an executor lost afterwards
+    costs a re-read, not a recomputation of the whole lineage. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, "materialized", name, uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
