@@ -314,3 +314,24 @@ FOOD_SCHEMA_PROFILE_SQL = "WITH " + FOOD_CLEAN_CTE + " " + " UNION ALL ".join(
     f"SELECT CAST({i + 1} AS INT) AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM food"
     for i, (c, t) in enumerate(zip(CLEAN_COLUMNS, ["bigint", "date", "string", "string", "bigint", "bigint",
                                                    "bigint", "string", "string", "string", "int"])))
+
+FOOD_DESCRIBE_DATE_SQL = "WITH " + FOOD_CLEAN_CTE + """,
+s AS (SELECT epoch(CAST(date AS TIMESTAMP)) AS t FROM food WHERE date IS NOT NULL)
+SELECT count(t) AS count,
+       make_timestamp(CAST(round(avg(t)) * 1000000 AS BIGINT)) AS mean,
+       make_timestamp(CAST(min(t) * 1000000 AS BIGINT)) AS min,
+       make_timestamp(CAST(round(quantile_cont(t, 0.25)) * 1000000 AS BIGINT)) AS q25,
+       make_timestamp(CAST(round(quantile_cont(t, 0.5)) * 1000000 AS BIGINT)) AS q50,
+       make_timestamp(CAST(round(quantile_cont(t, 0.75)) * 1000000 AS BIGINT)) AS q75,
+       make_timestamp(CAST(max(t) * 1000000 AS BIGINT)) AS max
+FROM s
+"""
+
+FOOD_MISSING_MAP_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (ORDER BY order_id) AS rn, count(*) OVER () AS total FROM food_transactions
+),
+banded AS (SELECT *, CAST(((rn - 1) * 100) // total + 1 AS INT) AS band FROM numbered)
+""" + " UNION ALL ".join(
+    f"SELECT band, '{c}' AS column_name, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_fraction "
+    f"FROM banded GROUP BY band" for c in RAW_FOOD_COLUMNS)

@@ -297,3 +297,22 @@ STORE_SCHEMA_PROFILE_SQL = "WITH " + STORE_CLEAN_CTE + " " + " UNION ALL ".join(
     for i, (c, t) in enumerate(zip(STORE_COLUMNS, [
         "bigint", "string", "date", "date", "string", "string", "string", "string", "string", "string", "double",
         "string", "string", "string", "string", "string", "double", "bigint", "double", "double"])))
+
+STORE_POSTAL_DENSITY_SQL = "WITH " + STORE_CLEAN_CTE + """,
+present AS (SELECT category, postal_code AS x FROM store WHERE postal_code IS NOT NULL AND category IS NOT NULL),
+b0 AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM present),
+b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
+st AS (
+  SELECT category, count(x) AS n, stddev_samp(x) * pow(count(x), -0.2) AS h FROM present GROUP BY category
+  HAVING count(x) >= 2 AND stddev_samp(x) > 0
+),
+grid AS (SELECT CAST(k AS INT) AS point, lo0 + (k - 1) * (hi0 - lo0) / 199 AS gx FROM range(1, 201) t(k), b0),
+dens AS (
+  SELECT st.category, grid.point, grid.gx, any_value(st.n) AS n,
+         sum(exp(-0.5 * pow((grid.gx - p.x) / st.h, 2))) / (any_value(st.n) * any_value(st.h) * sqrt(2 * pi())) AS density
+  FROM st JOIN present p USING (category) CROSS JOIN grid
+  GROUP BY st.category, grid.point, grid.gx
+)
+SELECT category, point, gx AS x, density, density * n * (hi - lo) / 30 AS scaled FROM dens, b
+"""

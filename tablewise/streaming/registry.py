@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from tablewise.functions.dates import month_spine, month_text, valid_month_numbers, year_text
 from tablewise.functions.text import strip_one_cr
 from tablewise.operators.relate import spine_join
-from tablewise.plans.registry import COMPLETED
+from tablewise.plans.exports import REGISTRY_FIELDS_SQL, REGISTRY_LINES_CTE
+from tablewise.plans.registry import COMPLETED, MONTHS_VALUES_SQL
 from tablewise.session import table_path
 from tablewise.sources.delimited import REGISTRY_FIELDS, parse_registry_lines
 from tablewise.streaming.common import (
@@ -122,3 +123,17 @@ def trials_completed_by_month_stream(spark: SparkSession, data_dir: str) -> Data
     root = state_root(spark, "registry_completed_by_month", table_path(data_dir, "trial_lines"))
     return monthly_counts_stream(_lines_source(spark, data_dir), root)
 
+
+
+# Reference SQL (DuckDB): the final monthly report of the stream, over the records the batch ingest
+# gives for the whole trial_lines table.
+STREAM_COMPLETED_BY_MONTH_SQL = ("WITH " + REGISTRY_LINES_CTE + """,
+records AS (SELECT """ + REGISTRY_FIELDS_SQL + """ FROM body WHERE text <> header AND len(tok) = 14),
+months(month_num, month_name) AS (VALUES """ + MONTHS_VALUES_SQL + """),
+counts AS (
+  SELECT lpad(substring(completion, 6, 2), 2, '0') AS month_num, count(*) AS studies FROM records
+  WHERE status IN ('COMPLETED', 'Completed') AND substring(completion, 1, 4) = '2023' GROUP BY 1
+)
+SELECT m.month_num, m.month_name, CAST(coalesce(c.studies, 0) AS BIGINT) AS studies
+FROM months m LEFT JOIN counts c USING (month_num) ORDER BY m.month_num
+""")

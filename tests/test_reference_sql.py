@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tablewise.plans import exports, food, registry, store
+from tablewise.streaming import food as food_stream
+from tablewise.streaming import registry as registry_stream
+from tablewise.streaming import store as store_stream
 from tests.conftest import assert_matches_sql, duck_over
 
 # (job, reference SQL, whether row order is part of the answer)
@@ -30,7 +33,13 @@ CASES = [
     (exports.trials_table_copy, exports.INGEST_SQL, False),
     (exports.trials_export_merge, exports.EXPORT_MERGE_SQL, False),
     (exports.table_shapes, exports.TABLE_SHAPES_SQL, False),
+    (registry_stream.trials_completed_by_month_stream, registry_stream.STREAM_COMPLETED_BY_MONTH_SQL, True),
+    (registry_stream.trials_stream_ingest, exports.INGEST_SQL, False),
+    (food_stream.food_amount_stream_daily, food.FOOD_AMOUNT_TREND_SQL, True),
+    (store_stream.store_clean_stream, store.STORE_CLEAN_SQL, False),
     (food.food_clean, food.FOOD_CLEAN_SQL, False),
+    (food.food_describe_date, food.FOOD_DESCRIBE_DATE_SQL, False),
+    (food.food_missing_map, food.FOOD_MISSING_MAP_SQL, False),
     (food.food_schema_profile, food.FOOD_SCHEMA_PROFILE_SQL, True),
     (food.food_missing_profile, food.FOOD_MISSING_PROFILE_SQL, False),
     (food.food_duplicate_count, food.FOOD_DUPLICATE_COUNT_SQL, False),
@@ -55,6 +64,7 @@ CASES = [
     (store.store_category_shares, store.STORE_CATEGORY_SHARES_SQL, True),
     (store.store_postal_distribution, store.STORE_POSTAL_DISTRIBUTION_SQL, False),
     (store.store_numeric_pairs, store.STORE_NUMERIC_PAIRS_SQL, False),
+    (store.store_postal_density, store.STORE_POSTAL_DENSITY_SQL, False),
     (store.store_category_by_ship_mode, store.STORE_CATEGORY_BY_SHIP_MODE_SQL, False),
     (store.store_sales_by_region, store.STORE_SALES_BY_REGION_SQL, True),
     (store.store_sales_by_ship_mode, store.STORE_SALES_BY_SHIP_MODE_SQL, True),
