@@ -302,3 +302,42 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
             .select(*keys, "mean", "n",
                     F.least(F.col("lo"), F.col("mean")).alias("lo"),
                     F.greatest(F.col("hi"), F.col("mean")).alias("hi")))
+
+
+def measure_densities(df: DataFrame, measures: Sequence[str], group: str, points: int = 200,
+                      cut: float = 3.0) -> DataFrame:
+    """Gaussian density of each measure per group, each on its own grid, weighted by group share.
+
+    For every (group, measure) with at least two present values and some spread: Scott's bandwidth
+    h = s * n^(-1/5); a grid of ``points`` points from the group's least value minus ``cut`` * h to
+    its greatest plus ``cut`` * h; the density there; and ``weighted``, the density times the
+    group's share of the measure's present values over all groups (the curves of all groups then
+    sum to one density). Rows are collapsed to (group, measure, value, count) before the grid is
+    expanded, so the work grows with distinct values, not rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("__x")) for m in measures])
+    long = (df.where(F.col(group).isNotNull()).select(group, F.inline(pairs))
+            .where(F.col("__x").isNotNull()))
+    compact = long.groupBy(group, "measure", "__x").agg(F.count(F.lit(1)).alias("__c"))
+    stats = (long.groupBy(group, "measure")
+             .agg(F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__s"),
+                  F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
+             .where((F.col("__n") >= 2) & (F.col("__s") > 0))
+             .withColumn("__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))))
+    totals = long.groupBy("measure").agg(F.count(F.lit(1)).alias("__total"))
+    stats = join_bounded(stats, totals, "measure", "inner", bound_by=totals)
+    grid = (join_bounded(compact, stats, [group, "measure"], "inner",
+                         bound_by=long.select(group, "measure").distinct())
+            .select(group, "measure", "__x", "__c", "__n", "__h", "__lo", "__hi", "__total",
+                    F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")))
+    start = F.col("__lo") - F.lit(cut) * F.col("__h")
+    step = (F.col("__hi") - F.col("__lo") + F.lit(2.0 * cut) * F.col("__h")) / F.lit(float(points - 1))
+    gx = start + (F.col("point") - 1).cast("double") * step
+    z = (gx - F.col("__x")) / F.col("__h")
+    sums = grid.groupBy(group, "measure", "point").agg(
+        F.sum(F.col("__c") * F.exp(F.lit(-0.5) * z * z)).alias("__k"), F.first(gx).alias("x"),
+        F.first("__n").alias("__n"), F.first("__h").alias("__h"), F.first("__total").alias("__total"))
+    density = F.col("__k") / (F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi)))
+    return sums.select(group, "measure", F.col("point").cast("int").alias("point"), "x",
+                       density.alias("density"),
+                       (density * F.col("__n") / F.col("__total")).alias("weighted"))

@@ -15,6 +15,7 @@ from tablewise.operators.distribution import (
     approx_quartiles,
     bootstrap_mean_ci,
     kernel_density,
+    measure_densities,
     pair_bins,
     stacked_histogram,
 )
@@ -163,6 +164,17 @@ def store_segment_trend_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return ci.withColumnRenamed("order_date", "date").orderBy("date", "segment")
 
 
+def store_ship_date_trend_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale per ship date with a 95% bootstrap interval, the band around the ship-date line."""
+    ci = bootstrap_mean_ci(_clean(spark, data_dir), ["ship_date"], "sales")
+    return ci.withColumnRenamed("ship_date", "date").orderBy("date")
+
+
+def store_pair_diagonal_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    """Per category, the density curve of each numeric measure, the diagonal of the pair grid."""
+    return measure_densities(_clean_written(spark, data_dir), MEASURES, "category", points)
+
+
 def store_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_extremes(_clean(spark, data_dir), "category", ["postal_code", "sales"])
 

@@ -137,3 +137,27 @@ def test_date_summary_matches_pandas(spark, sf001):
     assert r["count"] == d["count"]
     for name, key in (("mean", "mean"), ("min", "min"), ("q25", "25%"), ("q50", "50%"), ("q75", "75%"), ("max", "max")):
         assert abs((pd.Timestamp(r[name]) - d[key].round("s")).total_seconds()) <= 1, name
+
+
+def test_measure_densities_match_direct_sums(spark, sf0001):
+    from tablewise.operators.distribution import measure_densities
+
+    store = clean_store_of(spark.read.parquet(f"{sf0001}/store_orders.parquet"))
+    measures = ["sales", "quantity", "discount"]
+    got = measure_densities(store, measures, "category", points=50).toPandas()
+    pdf = store.select("category", *measures).toPandas()
+    pdf = pdf[pdf.category.notna()]
+    for m in measures:
+        total = pdf[m].notna().sum()
+        for cat, g in pdf.groupby("category"):
+            x = g[m].dropna().to_numpy(dtype=float)
+            mine = got[(got.category == cat) & (got.measure == m)].sort_values("point")
+            if len(x) < 2 or x.std(ddof=1) == 0:
+                assert mine.empty
+                continue
+            h = x.std(ddof=1) * len(x) ** -0.2
+            grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 50)
+            dens = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+            np.testing.assert_allclose(mine.x.to_numpy(), grid, rtol=1e-9, atol=1e-9)
+            np.testing.assert_allclose(mine.density.to_numpy(), dens, rtol=1e-7, atol=1e-15)
+            np.testing.assert_allclose(mine.weighted.to_numpy(), dens * len(x) / total, rtol=1e-7, atol=1e-15)
