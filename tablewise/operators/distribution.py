@@ -134,6 +134,11 @@ BOOTSTRAP_CHUNK_VALUES = 200_000
 # batches (so that small inputs still spread over the cores).
 BOOTSTRAP_BATCH_VALUES = 500_000
 BOOTSTRAP_MIN_BATCHES = 16
+# A group whose exact distribution is too costly is resampled more than ``replicates`` times when it
+# has few distinct values (up to this many resamples, within this many cells per group): the tails
+# of skewed, multimodal small-group distributions need them, and the draws are cheap.
+BOOTSTRAP_MAX_RESAMPLES = 20_000
+BOOTSTRAP_RESAMPLE_CELLS = 20_000_000
 # Cells of the weight matrix drawn at once (replicates x distinct values), bounding memory per task.
 BOOTSTRAP_BLOCK_CELLS = 4_000_000
 # The exact bootstrap distribution is computed directly when at most this many multisets of n draws
@@ -262,7 +267,8 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
             x, c = g["__x"].to_numpy(np.float64), g["__c"].to_numpy(np.float64)
             limits = _exact_limits(x, c, level)
             if limits is None:
-                limits = _interval(*_weighted_sums(x, c, replicates, seed_of(key_values, 0), True), level)
+                draws = max(replicates, min(BOOTSTRAP_MAX_RESAMPLES, BOOTSTRAP_RESAMPLE_CELLS // len(x)))
+                limits = _interval(*_weighted_sums(x, c, draws, seed_of(key_values, 0), True), level)
             rows.append((*key_values, *limits))
         return pd.DataFrame(rows, columns=[*keys, "lo", "hi"])
 

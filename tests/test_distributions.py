@@ -161,3 +161,19 @@ def test_measure_densities_match_direct_sums(spark, sf0001):
             np.testing.assert_allclose(mine.x.to_numpy(), grid, rtol=1e-9, atol=1e-9)
             np.testing.assert_allclose(mine.density.to_numpy(), dens, rtol=1e-7, atol=1e-15)
             np.testing.assert_allclose(mine.weighted.to_numpy(), dens * len(x) / total, rtol=1e-7, atol=1e-15)
+
+
+def test_bootstrap_interval_on_cent_valued_groups(spark, sf001):
+    store = clean_store_of(spark.read.parquet(f"{sf001}/store_orders.parquet"))
+    got = bootstrap_mean_ci(store, ["order_date", "segment"], "sales", seed=3).toPandas()
+    pdf = store.select("order_date", "segment", "sales").toPandas().dropna()
+    groups = {k: g.sales.to_numpy(dtype=float) for k, g in pdf.groupby(["order_date", "segment"])}
+    assert len(got) == len(groups)
+    errors = []
+    for row in got.itertuples():
+        values = groups[(row.order_date, row.segment)]
+        assert row.lo <= row.mean <= row.hi
+        if len(values) > 1:
+            lo, hi = _exact_bootstrap_limits(values)
+            errors.append(max(abs(row.lo - lo) / lo, abs(row.hi - hi) / hi))
+    assert max(errors) <= 0.05, (max(errors), np.mean(np.array(errors) > 0.05))
