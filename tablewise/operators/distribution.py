@@ -137,8 +137,8 @@ BOOTSTRAP_MIN_BATCHES = 16
 # A group whose exact distribution is too costly is resampled more than ``replicates`` times when it
 # has few distinct values (up to this many resamples, within this many cells per group): the tails
 # of skewed, multimodal small-group distributions need them, and the draws are cheap.
-BOOTSTRAP_MAX_RESAMPLES = 20_000
-BOOTSTRAP_RESAMPLE_CELLS = 20_000_000
+BOOTSTRAP_MAX_RESAMPLES = 10_000
+BOOTSTRAP_RESAMPLE_CELLS = 2_000_000
 # Cells of the weight matrix drawn at once (replicates x distinct values), bounding memory per task.
 BOOTSTRAP_BLOCK_CELLS = 4_000_000
 # The exact bootstrap distribution is computed directly when at most this many multisets of n draws
@@ -173,9 +173,14 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
         sx = np.empty(replicates)
         sw = np.empty(replicates)
         n = int(c.sum())
-        block = max(1, BOOTSTRAP_BLOCK_CELLS // max(1, len(x)))
+        block = max(1, BOOTSTRAP_BLOCK_CELLS // max(1, len(x), n if exact and n <= 4 * len(x) else 1))
         for start in range(0, replicates, block):
             stop = min(replicates, start + block)
+            if exact and n <= 4 * len(x):
+                picks = rng.choice(len(x), size=(stop - start, n), p=c / n)
+                sx[start:stop] = x[picks].sum(axis=1)
+                sw[start:stop] = n
+                continue
             if exact:
                 w = rng.multinomial(n, c / n, size=stop - start).astype(np.float64)
             else:

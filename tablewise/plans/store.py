@@ -156,17 +156,17 @@ def store_segment_category_means(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def store_segment_category_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bootstrap_mean_ci(_clean(spark, data_dir), ["segment", "category"], "sales")
+    return bootstrap_mean_ci(_clean_written(spark, data_dir), ["segment", "category"], "sales")
 
 
 def store_segment_trend_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    ci = bootstrap_mean_ci(_clean(spark, data_dir), ["order_date", "segment"], "sales")
+    ci = bootstrap_mean_ci(_clean_written(spark, data_dir), ["order_date", "segment"], "sales")
     return ci.withColumnRenamed("order_date", "date").orderBy("date", "segment")
 
 
 def store_ship_date_trend_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sale per ship date with a 95% bootstrap interval, the band around the ship-date line."""
-    ci = bootstrap_mean_ci(_clean(spark, data_dir), ["ship_date"], "sales")
+    ci = bootstrap_mean_ci(_clean_written(spark, data_dir), ["ship_date"], "sales")
     return ci.withColumnRenamed("ship_date", "date").orderBy("date")
 
 
