@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tablewise.session import job_dir, source_token
 
 # Bumped whenever the layout or meaning of saved stream state changes, so old state is not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 BATCH_COLUMN = "batch"
 

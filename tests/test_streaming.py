@@ -102,3 +102,14 @@ def test_store_stream_equals_batch_clean(spark, sf0001):
     expected = clean_store_of(spark.read.parquet(path))
     assert streamed.columns == expected.columns
     assert_rows_match(streamed.collect(), expected.collect())
+
+
+def test_store_stream_with_small_ranges_rewrites_only_later_ranges(spark, sf0001):
+    path = os.path.join(sf0001, "store_orders.parquet")
+
+    def job(source, root):
+        return clean_store_stream(source, root, rows_per_bucket=7, range_ids=40)
+
+    streamed = _stream_twice(spark, path, job, 6, n_chunks=8)
+    expected = clean_store_of(spark.read.parquet(path))
+    assert_rows_match(streamed.collect(), expected.collect())
