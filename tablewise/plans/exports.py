@@ -149,6 +149,20 @@ def trials_export_merge(spark: SparkSession, data_dir: str, table: str | None =
     return upsert_latest(spark, parse_registry_lines(_lines(spark, data_dir)), name)
 
 
+def registry_year_counts_of(merged: DataFrame) -> DataFrame:
+    """Current records per export year and status: (export_year, status, studies)."""
+    return merged.groupBy("export_year", "status").agg(F.count(F.lit(1)).alias("studies"))
+
+
+def trials_registry_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After merging all exports into one record per study, count records per export year and status.
+
+    Shows from which year's export each study's current record comes, and in which status.
+    """
+    merged = latest_records_of(parse_registry_lines(_lines(spark, data_dir)))
+    return registry_year_counts_of(merged).orderBy("export_year", "status")
+
+
 def trials_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every member of the zipped registry exports."""
     return archive_lines(load_table(spark, data_dir, "trial_archives"))
@@ -245,3 +259,8 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows, CAST({width} AS INT) AS columns FROM {name}"
     for name, width in [("trials", 14), ("trial_lines", 4), ("trial_archives", 4), ("penalty_lines", 4),
                         ("food_transactions", 10), ("store_orders", 20)])
+
+REGISTRY_YEAR_COUNTS_SQL = ("WITH merged AS (" + EXPORT_MERGE_SQL + """)
+SELECT export_year, status, count(*) AS studies FROM merged GROUP BY export_year, status
+ORDER BY export_year, status
+""")

@@ -24,7 +24,7 @@ from tablewise.operators.profile import (
     schema_profile,
 )
 from tablewise.operators.relate import flag_top, sort_by_measure
-from tablewise.operators.summarize import value_counts, value_shares
+from tablewise.operators.summarize import mean_series, value_counts, value_shares
 from tablewise.session import load_table
 from tablewise.sources.catalog import save_table
 from tablewise.sources.csv import read_csv_inferred
@@ -207,6 +207,12 @@ def food_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations_of(_clean(spark, data_dir))
 
 
+def food_item_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and count of the transaction amount per day and item type: (date, item_type, mean, n)."""
+    trend = mean_series(_clean(spark, data_dir), ["date", "item_type"], "transaction_amount")
+    return trend.orderBy("date", "item_type")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return, over tables named as in a data folder
 # ---------------------------------------------------------------------------------------------
@@ -335,3 +341,8 @@ banded AS (SELECT *, CAST(((rn - 1) * 100) // total + 1 AS INT) AS band FROM num
 """ + " UNION ALL ".join(
     f"SELECT band, '{c}' AS column_name, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_fraction "
     f"FROM banded GROUP BY band" for c in RAW_FOOD_COLUMNS)
+
+FOOD_ITEM_TYPE_TREND_SQL = "WITH " + FOOD_CLEAN_CTE + """
+SELECT date, item_type, avg(transaction_amount) AS mean, count(transaction_amount) AS n FROM food
+WHERE date IS NOT NULL AND item_type IS NOT NULL GROUP BY date, item_type ORDER BY date, item_type
+"""

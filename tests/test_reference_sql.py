@@ -33,6 +33,7 @@ CASES = [
     (exports.trials_table_copy, exports.INGEST_SQL, False),
     (exports.trials_export_merge, exports.EXPORT_MERGE_SQL, False),
     (exports.table_shapes, exports.TABLE_SHAPES_SQL, False),
+    (exports.trials_registry_year_counts, exports.REGISTRY_YEAR_COUNTS_SQL, True),
     (registry_stream.trials_completed_by_month_stream, registry_stream.STREAM_COMPLETED_BY_MONTH_SQL, True),
     (registry_stream.trials_stream_ingest, exports.INGEST_SQL, False),
     (food_stream.food_amount_stream_daily, food.FOOD_AMOUNT_TREND_SQL, True),
@@ -57,6 +58,7 @@ CASES = [
     (food.food_bulk_item, food.FOOD_BULK_ITEM_SQL, False),
     (food.food_items_for_recipient, food.FOOD_ITEMS_FOR_RECIPIENT_SQL, True),
     (food.food_correlations, food.FOOD_CORRELATIONS_SQL, False),
+    (food.food_item_type_trend, food.FOOD_ITEM_TYPE_TREND_SQL, True),
     (store.store_clean, store.STORE_CLEAN_SQL, False),
     (store.store_missing_profile, store.STORE_MISSING_PROFILE_SQL, False),
     (store.store_schema_profile, store.STORE_SCHEMA_PROFILE_SQL, True),
