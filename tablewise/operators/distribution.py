@@ -154,13 +154,14 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
 
     Rows are first collapsed to (keys, value, count), so a group costs its distinct values, not its
     rows. For a group with at most ``BOOTSTRAP_CHUNK_VALUES`` distinct values, the exact bootstrap
-    distribution of the mean is computed when its support stays small (small or grid-valued
-    groups, where 1,000 draws would land on the wrong atom); otherwise ``replicates`` resamples of
-    size n with replacement are drawn as multinomial counts. A larger group
-    is never gathered in one task: it is split into hash chunks and resampled with independent
-    Poisson(c) weights per value (the Poisson bootstrap, equivalent at such sizes), and the chunks'
-    weighted sums are added per replicate. lo and hi are the tail percentiles of the replicate
-    means, widened if needed to contain the mean; a group of one value gets lo = hi = mean.
+    distribution of the mean is computed when that is cheap (small or grid-valued groups, where a
+    thousand draws would land on the wrong atom); otherwise resamples of size n with replacement
+    are drawn: at least ``replicates``, and up to ``BOOTSTRAP_MAX_RESAMPLES`` for groups with few
+    distinct values, whose skewed tails need them. A larger group is never gathered in one task: it
+    is split into hash chunks and resampled with independent Poisson(c) weights per value (the
+    Poisson bootstrap, equivalent at such sizes), and the chunks' weighted sums are added per
+    replicate. lo and hi are the tail percentiles of the bootstrap means, widened if needed to
+    contain the mean; a group of one value gets lo = hi = mean.
     """
     # Helpers live inside the job so that executors receive them with the tasks.
     def _weighted_sums(x: np.ndarray, c: np.ndarray, replicates: int, seed: int, exact: bool):
