@@ -159,3 +159,9 @@ def test_store_dates_first_format_wins(spark):
 def test_scrub_makes_quoted_parent_and_sponsor_meet(spark):
     df = spark.createDataFrame([('"Acme, Inc."',), ("Acme, Inc.",)], "s string")
     assert {r.k for r in df.select(scrub(F.col("s")).alias("k")).collect()} == {"Acme Inc."}
+
+
+def test_crosstab_refuses_a_table_too_wide(spark):
+    df = spark.createDataFrame([("x", str(i)) for i in range(5)], "a string, b string")
+    with pytest.raises(Exception, match="wider than 3 columns"):
+        crosstab_long(df, "a", "b", max_columns=3).collect()
