@@ -169,7 +169,8 @@ def missing_map(df: DataFrame, order_col: str, bands: int = 100,
     b = F.col("band")
     lo = F.greatest(start + 1, _ceil_div((b - 1) * total, nb) + 1)
     hi = F.least(start + F.col("__m"), _ceil_div(b * total, nb))
-    spread = spread.withColumn("__rows", (hi - lo + 1).cast("double"))
+    # With fewer rows than bands some bands hold no rows; a key's span may pass over them.
+    spread = spread.withColumn("__rows", (hi - lo + 1).cast("double")).where(F.col("__rows") > 0)
 
     sums = spread.groupBy("band").agg(F.sum("__rows").alias("__rows"), *[
         F.sum(F.col("__rows") * F.col(f"__z{i}") / F.col("__m")).alias(f"__z{i}") for i in range(len(cols))

@@ -165,3 +165,12 @@ def test_crosstab_refuses_a_table_too_wide(spark):
     df = spark.createDataFrame([("x", str(i)) for i in range(5)], "a string, b string")
     with pytest.raises(Exception, match="wider than 3 columns"):
         crosstab_long(df, "a", "b", max_columns=3).collect()
+
+
+def test_missing_map_with_fewer_rows_than_bands(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (2, 5)], "k long, v long")
+    from tablewise.operators.profile import missing_map
+
+    rows = {(r.band, r.column_name): r.missing_fraction for r in missing_map(df, "k", bands=7).collect()}
+    # Rows 1-3 fall in bands floor((r - 1) * 7 / 3) + 1 = 1, 3 and 5.
+    assert rows == {(1, "k"): 0.0, (1, "v"): 1.0, (3, "k"): 0.0, (3, "v"): 1.0, (5, "k"): 0.0, (5, "v"): 0.0}
