@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablewise.functions.dates import read_mdy_strict
 from tablewise.operators.clean import fill_with_mode
@@ -24,7 +25,7 @@ from tablewise.operators.profile import (
     schema_profile,
 )
 from tablewise.operators.relate import flag_top, sort_by_measure
-from tablewise.operators.summarize import mean_series, value_counts, value_shares
+from tablewise.operators.summarize import crosstab_long, mean_series, value_counts, value_shares
 from tablewise.session import load_table
 from tablewise.sources.catalog import save_table
 from tablewise.sources.csv import read_csv_inferred
@@ -89,6 +90,18 @@ def item_by_time_of_sale_of(food: DataFrame, item: str = DEFAULT_ITEM) -> DataFr
     return sort_by_measure(value_counts(food.where(F.col("item_name") == F.lit(item)), "time_of_sale"), "n", "value")
 
 
+def payment_by_time_of_sale_of(food: DataFrame) -> DataFrame:
+    """Transactions per payment type and time of day, every pair listed (0 if none).
+
+    Returns (transaction_type, time_of_sale, n, pct), pct being the pair's share of that payment
+    type's transactions; rows missing either value are left out.
+    """
+    counts = crosstab_long(food, "transaction_type", "time_of_sale")
+    per_type = Window.partitionBy("transaction_type")
+    return (counts.withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(per_type))
+            .orderBy("transaction_type", "time_of_sale"))
+
+
 def bulk_item_of(food: DataFrame) -> DataFrame:
     """Total quantity per item, marking the largest: (item_name, quantity, is_top)."""
     totals = food.groupBy("item_name").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
@@ -195,6 +208,11 @@ def food_item_by_time_of_sale(spark: SparkSession, data_dir: str, item: str = DE
     return item_by_time_of_sale_of(_clean(spark, data_dir), item)
 
 
+def food_payment_by_time_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each payment type spreads over the times of day, after payment gaps are filled."""
+    return payment_by_time_of_sale_of(_clean(spark, data_dir))
+
+
 def food_bulk_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_item_of(_clean(spark, data_dir))
 
@@ -253,6 +271,21 @@ FOOD_PAYMENT_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="transaction_ty
 FOOD_RECIPIENT_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="received_by")
 FOOD_TIME_OF_SALE_SHARES_SQL = FOOD_SHARES_SQL_TEMPLATE.format(column="time_of_sale")
 
+FOOD_PAYMENT_BY_TIME_OF_SALE_SQL = "WITH " + FOOD_CLEAN_CTE + """,
+both_present AS (SELECT transaction_type, time_of_sale FROM food
+                 WHERE transaction_type IS NOT NULL AND time_of_sale IS NOT NULL),
+grid AS (SELECT t.transaction_type, s.time_of_sale
+         FROM (SELECT DISTINCT transaction_type FROM both_present) t,
+              (SELECT DISTINCT time_of_sale FROM both_present) s),
+counts AS (SELECT transaction_type, time_of_sale, count(*) AS n FROM both_present
+           GROUP BY transaction_type, time_of_sale),
+filled AS (SELECT g.transaction_type, g.time_of_sale, coalesce(c.n, 0) AS n
+           FROM grid g LEFT JOIN counts c USING (transaction_type, time_of_sale))
+SELECT transaction_type, time_of_sale, n,
+       n * 100.0 / sum(n) OVER (PARTITION BY transaction_type) AS pct
+FROM filled ORDER BY transaction_type, time_of_sale
+"""
+
 FOOD_PRICIEST_ITEM_SQL = "WITH " + FOOD_CLEAN_CTE + """,
 prices AS (SELECT item_name, max(item_price) AS max_price FROM food GROUP BY item_name),
 top AS (SELECT item_name FROM prices ORDER BY max_price DESC, item_name LIMIT 1)

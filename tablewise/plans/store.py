@@ -61,6 +61,19 @@ def sales_by_of(store: DataFrame, key: str) -> DataFrame:
     return sort_by_measure(group_sum(store, key, "sales", "value", "sales"), "sales", "value")
 
 
+def profit_by_of(store: DataFrame, key: str) -> DataFrame:
+    """Total profit and sales per value of ``key`` with the margin, most profitable first.
+
+    Returns (value, profit, sales, margin_pct); margin_pct is 100 * profit / sales, NULL where the
+    sales total is 0. One partial-then-final aggregation, so a hot key costs no more than any other.
+    """
+    totals = (store.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value"))
+              .agg(F.coalesce(F.sum("profit"), F.lit(0.0)).alias("profit"),
+                   F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")))
+    margin = F.when(F.col("sales") != 0, F.col("profit") * 100.0 / F.col("sales"))
+    return sort_by_measure(totals.withColumn("margin_pct", margin), "profit", "value")
+
+
 def daily_totals_of(store: DataFrame) -> DataFrame:
     """Sales and postal-code sums per order date, newest first: (date, sales, postal_code_sum)."""
     return (store.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("date"))
@@ -143,6 +156,11 @@ def store_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_of(_clean(spark, data_dir), "category")
 
 
+def store_profit_by_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit, sales and margin per sub-category: which product lines earn and which lose money."""
+    return profit_by_of(_clean(spark, data_dir), "sub_category")
+
+
 def store_ship_date_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_series(_clean(spark, data_dir), ["ship_date"], "sales", ["date"]).orderBy("date")
 
@@ -238,6 +256,15 @@ STORE_SALES_BY_SHIP_MODE_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "shi
 STORE_SALES_BY_SUB_CATEGORY_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "sub_category")
 STORE_SALES_BY_CATEGORY_SQL = STORE_SALES_BY_SQL_TEMPLATE.replace("{key}", "category")
 
+STORE_PROFIT_BY_SUB_CATEGORY_SQL = "WITH " + STORE_CLEAN_CTE + """,
+totals AS (
+  SELECT sub_category AS value, coalesce(sum(profit), 0.0) AS profit, coalesce(sum(sales), 0.0) AS sales
+  FROM store WHERE sub_category IS NOT NULL GROUP BY sub_category
+)
+SELECT value, profit, sales, CASE WHEN sales <> 0 THEN profit * 100.0 / sales END AS margin_pct
+FROM totals ORDER BY profit DESC, value
+"""
+
 STORE_SHIP_DATE_TREND_SQL = "WITH " + STORE_CLEAN_CTE + """
 SELECT ship_date AS date, avg(sales) AS mean, count(sales) AS n FROM store WHERE ship_date IS NOT NULL
 GROUP BY ship_date ORDER BY date

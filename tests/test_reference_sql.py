@@ -55,6 +55,7 @@ CASES = [
     (food.food_priciest_item, food.FOOD_PRICIEST_ITEM_SQL, False),
     (food.food_item_by_month, food.FOOD_ITEM_BY_MONTH_SQL, True),
     (food.food_item_by_time_of_sale, food.FOOD_ITEM_BY_TIME_OF_SALE_SQL, True),
+    (food.food_payment_by_time_of_sale, food.FOOD_PAYMENT_BY_TIME_OF_SALE_SQL, True),
     (food.food_bulk_item, food.FOOD_BULK_ITEM_SQL, False),
     (food.food_items_for_recipient, food.FOOD_ITEMS_FOR_RECIPIENT_SQL, True),
     (food.food_correlations, food.FOOD_CORRELATIONS_SQL, False),
@@ -71,6 +72,7 @@ CASES = [
     (store.store_sales_by_region, store.STORE_SALES_BY_REGION_SQL, True),
     (store.store_sales_by_ship_mode, store.STORE_SALES_BY_SHIP_MODE_SQL, True),
     (store.store_sales_by_sub_category, store.STORE_SALES_BY_SUB_CATEGORY_SQL, True),
+    (store.store_profit_by_sub_category, store.STORE_PROFIT_BY_SUB_CATEGORY_SQL, True),
     (store.store_sales_by_category, store.STORE_SALES_BY_CATEGORY_SQL, True),
     (store.store_ship_date_trend, store.STORE_SHIP_DATE_TREND_SQL, True),
     (store.store_segment_trend, store.STORE_SEGMENT_TREND_SQL, True),
