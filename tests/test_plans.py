@@ -18,6 +18,7 @@ JVM_ONLY = [
     food.food_item_by_month, food.food_payment_shares, store.store_postal_distribution, store.store_postal_density,
     store.store_numeric_pairs, store.store_category_by_ship_mode, store.store_sales_by_region,
     store.store_daily_totals, store.store_sales_quartiles_approx, store.store_missing_profile,
+    store.store_profit_by_sub_category, food.food_payment_by_time_of_sale,
 ]
 
 
@@ -51,6 +52,12 @@ def test_store_totals_fill_only_the_columns_they_use(spark, sf0001, capsys):
     assert "product_name" not in plan
 
 
+def test_profit_margin_fills_only_the_columns_it_uses(spark, sf0001, capsys):
+    plan = _plan(store.store_profit_by_sub_category(spark, sf0001), capsys)
+    assert "ReadSchema: struct<row_id:bigint,sub_category:string,sales:double,profit:double>" in plan
+    assert "product_name" not in plan
+
+
 def test_preview_cuts_each_file_before_the_shuffle(spark, sf0001, capsys):
     plan = _plan(exports.raw_file_preview(spark, sf0001), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
