@@ -249,8 +249,10 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
     for k in keys:
         present = present.where(F.col(k).isNotNull())
     x = F.col(value).cast("double")
-    exact = present.groupBy(*keys).agg(F.avg(x).alias("mean"), F.count(x).alias("n"))
     compact = present.groupBy(*keys, x.alias("__x")).agg(F.count(F.lit(1)).cast("double").alias("__c"))
+    # Mean and count come from the compact rows, so the input is aggregated once for every branch.
+    exact = compact.groupBy(*keys).agg((F.sum(F.col("__x") * F.col("__c")) / F.sum("__c")).alias("mean"),
+                                       F.sum("__c").cast("bigint").alias("n"))
     sizes = compact.groupBy(*keys).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BOOTSTRAP_CHUNK_VALUES))).cast("int").alias("__chunks"))
     chunked = (join_bounded(compact, sizes, keys, "inner", bound_by=present.select(*keys).distinct())
