@@ -2,16 +2,16 @@
 
 A text is cut into pre-tokens, and each of them starts as single bytes. The two neighbours whose union has
 the lowest rank merge first, the leftmost of equals. A pre-token can be as long as its text, so the next merge
-must be found without a scan: every rank has a bucket of positions in a linked list, and a bitmap in three
-levels of 64-bit words marks the ranks with a bucket. Three find-first-set steps give the lowest rank; an
+must be found without a scan: every rank has a bucket of positions in a linked list, and a bitmap in two
+levels of 256-bit words marks the ranks with a bucket. Two find-first-set steps give the lowest rank; an
 entry whose neighbours have merged since is stale and skipped.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: How texts are cut into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pre-tokens that a worker remembers; about 200 bytes each.
-REMEMBERED = 400_000
+#: Encoded pre-tokens that a worker remembers; about 180 bytes each.
+REMEMBERED = 1_000_000
 
 
 def parse_ranks(lines: str) -> dict[bytes, int]:
@@ -30,67 +30,52 @@ def parse_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines.splitlines() if line.strip())}
 
 
-class RankQueue:
-    """Positions by rank, taken lowest rank first and leftmost first within a rank."""
-
-    def __init__(self) -> None:
-        self.top, self.middle, self.low = 0, {}, {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heapq.heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word, group = rank >> 6, rank >> 12
-        self.low[word] = self.low.get(word, 0) | 1 << (rank & 63)
-        self.middle[group] = self.middle.get(group, 0) | 1 << (word & 63)
-        self.top |= 1 << group
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.top:
-            return None
-        group = (self.top & -self.top).bit_length() - 1
-        bits = self.middle[group]
-        word = group << 6 | (bits & -bits).bit_length() - 1
-        bits = self.low[word]
-        rank = word << 6 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[word] ^= 1 << (rank & 63)
-            if not self.low[word]:
-                self.middle[group] ^= 1 << (word & 63)
-                if not self.middle[group]:
-                    self.top ^= 1 << group
-        return rank, position
-
-
 def merge_bytes(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one pre-token."""
     if (whole := ranks.get(token)) is not None:
         return [whole]
     n = len(token)
-    end = list(range(1, n + 1))  # of the part that starts here; 0 once it has merged into the one before
+    end = list(range(1, n + 1))  # where the part that starts here ends
     before = list(range(-1, n))
-    queue = RankQueue()
-    for i in range(n - 1):
-        if (rank := ranks.get(token[i:i + 2])) is not None:
-            queue.push(rank, i)
-    while (entry := queue.pop()) is not None:
-        rank, at = entry
-        middle = end[at]
-        if not middle or middle == n or ranks.get(token[at:end[middle]]) != rank:
+    pair = [-1] * n  # rank of this part and the next together; -1 if they never merge
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    top = 0
+
+    fresh = [(i, ranks.get(token[i:i + 2], -1)) for i in range(n - 1)]
+    while True:
+        for at, rank in fresh:
+            pair[at] = rank
+            if rank in buckets:
+                heappush(buckets[rank], at)
+            elif rank >= 0:
+                buckets[rank] = [at]
+                word = rank >> 8
+                words[word] = words.get(word, 0) | 1 << (rank & 255)
+                top |= 1 << word
+        if not top:
+            break
+        word = (top & -top).bit_length() - 1
+        bits = words[word]
+        rank = word << 8 | (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        at = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            words[word] = bits = bits & (bits - 1)
+            if not bits:
+                top &= top - 1
+        if pair[at] != rank:  # stale
+            fresh = ()
             continue
+        middle = end[at]
         last = end[at] = end[middle]
-        end[middle] = 0
-        before[last] = at
-        if last < n and (rank := ranks.get(token[at:end[last]])) is not None:
-            queue.push(rank, at)
-        if at and (rank := ranks.get(token[before[at]:last])) is not None:
-            queue.push(rank, before[at])
+        pair[middle] = -1
+        fresh = [(at, ranks.get(token[at:end[last]], -1) if last < n else -1)]
+        if last < n:
+            before[last] = at
+        if at:
+            fresh.append((before[at], ranks.get(token[before[at]:last], -1)))
     ids, at = [], 0
     while at < n:
         ids.append(ranks[token[at:end[at]]])
@@ -98,32 +83,31 @@ def merge_bytes(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder:
-    """Encodes texts and remembers the ids of frequent pre-tokens."""
+class Encoder(dict):
+    """Encodes texts; as a dictionary, it holds the ids of pre-tokens seen before, four bytes each."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.ranks, self.cut, self.known = ranks, regex.compile(pattern).findall, {}
-
-    def encode(self, text: str) -> list[int]:
-        ids, known = [], self.known
-        for part in self.cut(text):
-            found = known.get(part)
-            if found is None:
-                found = merge_bytes(part.encode(), self.ranks)
-                if len(part) < 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[part] = found
-            ids += found
+        super().__init__()
+        self.ranks, self.cut = ranks, regex.compile(pattern).findall
+
+    def __missing__(self, part: str) -> bytes:
+        ids = np.array(merge_bytes(part.encode(), self.ranks), np.int32).tobytes()
+        if len(part) < 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = ids
         return ids
 
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.cut(text))), np.int32)
+
 
 _encoders: dict[int, Encoder] = {}
 
 
-def _read_ranks(docs: DataFrame, path: str) -> str:
-    """A rank file's lines; read by Spark, so it may lie in any store. Its size is that of one vocabulary."""
-    return "\n".join(r.value for r in docs.sparkSession.read.text(path).collect())
+def _read_ranks(path: str) -> str:
+    with open(path, encoding="ascii") as lines:
+        return lines.read()
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -132,7 +116,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text:
     Special tokens in a text are ordinary text. Null and empty texts have no tokens; repeated rows are each
     encoded; other columns are left out.
     """
-    lines = docs.sparkSession.sparkContext.broadcast(_read_ranks(docs, ranks_path))
+    lines = docs.sparkSession.sparkContext.broadcast(_read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash((lines.value, pattern))
@@ -143,7 +127,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [np.array(encode(t), np.int32) if t else np.zeros(0, np.int32) for t in part.column(1).to_pylist()]
+                ids = [encode(t or "") for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], names=["id", "tokens"])
 
@@ -157,14 +141,16 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", t
 
     An id outside the vocabulary fails the job.
     """
-    lines = encoded.sparkSession.sparkContext.broadcast(_read_ranks(encoded, ranks_path))
+    lines = encoded.sparkSession.sparkContext.broadcast(_read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = {rank: token for token, rank in parse_ranks(lines.value).items()}
+        ranks = parse_ranks(lines.value)
+        by_id = np.full(max(ranks.values(), default=0) + 1, None, object)
+        by_id[list(ranks.values())] = list(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [b"".join(map(by_id.__getitem__, ids or ())) for ids in part.column(1).to_pylist()]
+                texts = [b"".join(by_id[ids.values.to_numpy()].tolist()) if ids.is_valid else b"" for ids in part.column(1)]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.binary())], names=["id", "tokens", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()

@@ -11,11 +11,13 @@ near the edge of the document are dropped, and the rest must match in every word
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.operators.relate import has_at_most
-from tablewise.session import materialize
+from tablewise.session import materialize, temporary_tables
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,7 +42,7 @@ def _hash_of(words: int) -> Column:
     return F.xxhash64("first", *[F.get("h", F.col("at") + k) for k in range(1, words)])
 
 
-def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text",
+def find_items(docs: DataFrame, items: DataFrame, keep: Callable[[DataFrame], DataFrame], id_col: str = "doc_id", text: str = "text",
                item_col: str = "item_id", item_text: str = "text", size: int = 10, shingle: int = 4) -> DataFrame:
     """Every occurrence of an item's window: ``id_col``, item, start (word position from 0) and words (its length).
 
@@ -60,8 +62,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
     part = F.coalesce(*[F.when(F.least("m", F.lit(shingle)) == w, _hash_of(w)) for w in widths])
     parts = runs.where(F.col("at") + F.least("m", F.lit(shingle)) <= F.col("n")).select(
         F.col("item").alias("__item"), "at", F.least("m", F.lit(shingle)).alias("width"), part.alias("part"))
-    windows = materialize(windows, "item_windows")
-    parts = materialize(parts, "item_shingles")
+    windows = keep(windows)
+    parts = keep(parts)
 
     # All places in documents that hold a shingle of some item, with the hashes of what starts there.
     known = parts.select("width", "part").distinct()
@@ -77,7 +79,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text:
         places = placed.join(F.broadcast(known), ["width", "part"], "left_semi").select(*columns, *whole)
     else:  # rows that move between machines must not carry the whole text
         places = placed.select(*columns, *whole).join(known, ["width", "part"], "left_semi")
-    places = materialize(places, "item_places")
+    places = keep(places)
 
     # The rarest shingle of each window stands for it.
     seen = places.groupBy("width", "part").agg(F.count("*").alias("seen"))
@@ -111,7 +113,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     Documents without words, or without an item, have n_hit 0 and no items. Ids are taken to be unique.
     """
-    found = find_items(docs, items, id_col, text, **options)
+    with temporary_tables(docs.sparkSession, "decontaminate") as keep:
+        found = materialize(find_items(docs, items, keep, id_col, text, **options), "decontaminate")
     each = found.groupBy(F.col(id_col).alias("__id")).agg(
         F.sort_array(F.collect_set(F.struct("start", "words"))).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
     each = each.select("__id", _covered(F.col("spans")).cast("long").alias("n_hit"), "items", "spans")

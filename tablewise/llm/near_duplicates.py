@@ -14,7 +14,7 @@ nearly all other pairs. All candidates are confirmed on full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablewise.llm.components import connected_components
 from tablewise.llm.textbytes import column_bytes, mix, word_hashes
 from tablewise.operators.relate import has_at_most
-from tablewise.session import materialize
+from tablewise.session import materialize, temporary_tables
 
 SHINGLE = 5
 SKETCH = 32
@@ -34,6 +34,7 @@ LEADER_ROUNDS = 3
 #: Ids of texts to compare are sent to every executor up to this number, at 8 bytes each.
 BROADCAST_IDS = 1_000_000
 
+Keep = Callable[[DataFrame], DataFrame]
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -113,7 +114,7 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 LINKED = "100 * common >= 75 * `all`"
 
 
-def _by_leaders(lists: DataFrame, sets: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+def _by_leaders(lists: DataFrame, sets: DataFrame, keep: Keep) -> tuple[list[DataFrame], list[DataFrame]]:
     """Links and further candidates of long lists (value, id, n)."""
     links, candidates = [], []
     for _ in range(LEADER_ROUNDS):
@@ -121,10 +122,10 @@ def _by_leaders(lists: DataFrame, sets: DataFrame) -> tuple[list[DataFrame], lis
             break
         leaders = lists.groupBy("value").agg(F.min("id").alias("leader"))
         led = lists.join(leaders, "value").where("id <> leader")
-        measured = materialize(_measure(led.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), sets), "near_leaders")
+        measured = keep(_measure(led.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), sets))
         links.append(measured.where(LINKED).select("a", "b"))
         distance = measured.select(F.col("a").alias("leader"), F.col("b").alias("id"), (1 - F.col("common") / F.col("all")).alias("d"))
-        led = materialize(led.join(distance, ["leader", "id"]), "near_lists")
+        led = keep(led.join(distance, ["leader", "id"]))
         # A text linked with the leader can only have a link to one that is within half of the leader.
         inner = led.where("d <= 0.25").select("value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("d").alias("da"))
         outer = led.where("d > 0.25 and d <= 0.5").select("value", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("d").alias("db"))
@@ -144,13 +145,18 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     links of their class to texts with other sets. Ids must be integers without repeats or nulls.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    texts = materialize(plain.mapInArrow(_sketch, "id long, n long, print long, check long, sketch array<long>"), "near_sketches")
+    with temporary_tables(docs.sparkSession, "near_duplicates") as keep:
+        return materialize(_linked(plain, keep), "near_duplicates").withColumnRenamed("id", id_col)
+
+
+def _linked(plain: DataFrame, keep: Keep) -> DataFrame:
+    texts = keep(plain.mapInArrow(_sketch, "id long, n long, print long, check long, sketch array<long>"))
     classes = texts.where("n > 0").groupBy("n", "print", "check").agg(F.min("id").alias("class"))
-    firsts = materialize(texts.join(classes.select("class"), F.col("id") == F.col("class")).select("id", "n", "sketch"), "near_classes")
+    firsts = keep(texts.join(classes.select("class"), F.col("id") == F.col("class")).select("id", "n", "sketch"))
 
     postings = firsts.select("id", "n", F.explode("sketch").alias("value"))
     shared = F.least(F.lit(SHARED), F.ceil(F.col("n") * 0.75).cast("int"))
-    rare = materialize(_rarest(postings, F.least(F.col("n"), F.lit(SKETCH)).cast("int") - shared + 1), "near_postings")
+    rare = keep(_rarest(postings, F.least(F.col("n"), F.lit(SKETCH)).cast("int") - shared + 1))
     candidates = _pairs(rare.where(F.col("texts") <= LONG_LIST))
     # The sketch of the union estimates how similar two texts are.
     left = firsts.select(F.col("id").alias("a"), F.col("sketch").alias("sa"))
@@ -158,27 +164,27 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     smallest = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, SKETCH)
     common = F.size(F.array_intersect(smallest, F.array_intersect("sa", "sb")))
     enough = common >= F.least(F.lit(SHARED), F.ceil(F.size(smallest) * 0.75))
-    candidates = materialize(candidates.join(left, "a").join(right, "b").where(enough).select("a", "b"), "near_pairs")
+    candidates = keep(candidates.join(left, "a").join(right, "b").where(enough).select("a", "b"))
 
     common_matter = rare.where(F.col("texts") > LONG_LIST).select("id").distinct()
-    wanted = materialize(candidates.select(F.explode(F.array("a", "b")).alias("id")).union(common_matter).distinct(), "near_wanted")
+    wanted = keep(candidates.select(F.explode(F.array("a", "b")).alias("id")).union(common_matter).distinct())
     wanted = F.broadcast(wanted) if has_at_most(wanted, BROADCAST_IDS) else wanted
-    sets = materialize(plain.join(wanted, "id", "left_semi").mapInArrow(_full, "id long, shingles array<long>"), "near_sets")
+    sets = keep(plain.join(wanted, "id", "left_semi").mapInArrow(_full, "id long, shingles array<long>"))
 
     heavy = sets.join(common_matter, "id", "left_semi").select("id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("value"))
-    rest = materialize(_rarest(heavy, (F.col("n") - F.ceil(F.col("n") * 0.75) + 1).cast("int")), "near_heavy")
-    links, more = _by_leaders(rest.where(F.col("texts") > LONG_LIST).select("value", "id", "n"), sets)
+    rest = keep(_rarest(heavy, (F.col("n") - F.ceil(F.col("n") * 0.75) + 1).cast("int")))
+    links, more = _by_leaders(rest.where(F.col("texts") > LONG_LIST).select("value", "id", "n"), sets, keep)
     for part in (_pairs(rest.where(F.col("texts") <= LONG_LIST)), *more):
         candidates = candidates.union(part)
     found = _measure(candidates.distinct(), sets).where(LINKED).select("a", "b")
     for part in links:
         found = found.union(part.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    found = materialize(found.distinct(), "near_links")
+    found = keep(found.distinct())
 
     degree = found.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("n_links"))
-    groups = connected_components(found).withColumnRenamed("id", "class")
+    groups = connected_components(found, keep).withColumnRenamed("id", "class")
     classes = classes.join(groups, "class", "left").join(degree, "class", "left")
     classes = classes.select("n", "print", "check", F.coalesce("component", "class").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return texts.join(classes, ["n", "print", "check"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"),
+        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

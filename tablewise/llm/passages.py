@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from tablewise.llm.anchors import GRAM, find_anchors
 from tablewise.llm.suffix_order import Text, common, suffix_order
 from tablewise.llm.textbytes import column_bytes
 from tablewise.operators.relate import has_at_most
-from tablewise.session import materialize
+from tablewise.session import materialize, temporary_tables
 
 LONG_LIST = 500
 PARTS = 8
@@ -142,20 +142,20 @@ def _split(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Spans (id, start, end) in bytes that cover every repeated string; spans of an id may overlap."""
-    rows = materialize(docs.mapInArrow(_anchor_rows(length), "id long, at long, key long, context long, before int, after int"), "anchors")
-    kinds = materialize(rows.groupBy("key", "context").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first")), "anchor_kinds")
+    rows = keep(docs.mapInArrow(_anchor_rows(length), "id long, at long, key long, context long, before int, after int"))
+    kinds = keep(rows.groupBy("key", "context").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first")))
     spans = rows.join(kinds.where("n > 1").select("key", "context"), ["key", "context"]).select(
         "id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
 
     several = kinds.groupBy(F.col("key").alias("list")).agg(F.count("*").alias("members")).where("members > 1")
     lists = kinds.select("first.*", F.col("key").alias("list"), F.lit(0).cast("long").alias("low"), F.lit(length - GRAM).cast("long").alias("high"))
-    lists = materialize(lists.join(several, "list"), "anchor_lists")
+    lists = keep(lists.join(several, "list"))
     places = lists.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("places"))
     places = F.broadcast(places) if has_at_most(lists, BROADCAST_PLACES) else places
     around = docs.join(places, "id").select("id", "text", "places").mapInArrow(_surroundings(length), "id long, at long, left binary, right binary")
-    around = materialize(around, "anchor_surroundings")
+    around = keep(around)
 
     while True:
         short = lists.where(F.col("members") <= LONG_LIST).select("list", "id", "at").join(around, ["id", "at"])
@@ -164,12 +164,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         if crowded.isEmpty():
             return spans
         parts = crowded.select("id", "at", "low", "high").join(around, ["id", "at"]).select("id", "at", "low", "high", "left", "right")
-        parts = materialize(parts.mapInArrow(_split(length), "id long, at long, low long, high long, list long, reach long, start long, end long"), "anchor_parts")
+        parts = keep(parts.mapInArrow(_split(length), "id long, at long, low long, high long, list long, reach long, start long, end long"))
         alike = parts.groupBy("list", "reach").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "low", "high")).alias("first"))
-        alike = materialize(alike, "anchor_alike")
+        alike = keep(alike)
         spans = spans.union(parts.join(alike.where("n > 1").select("list", "reach"), ["list", "reach"]).select("id", "start", "end"))
         several = alike.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
-        lists = materialize(alike.select("list", "first.*").join(several, "list").select("id", "at", "list", "low", "high", "members"), "anchor_lists")
+        lists = keep(alike.select("list", "first.*").join(several, "list").select("id", "at", "list", "low", "high", "members"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +204,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     stays null. Ids must be integers without repeats or nulls; ``length`` must exceed that of an anchor.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    spans = repeated_spans(plain, length).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    with temporary_tables(docs.sparkSession, "passages") as keep:
+        spans = repeated_spans(plain, length, keep).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = materialize(spans, "passages")
     out = plain.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
         _cut, "id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return out.withColumnRenamed("id", id_col)
