@@ -9,6 +9,8 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(spark, "materialized", name, uuid.uuid4().hex)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that works like ``materialize``, and remove all it wrote when the block ends.
+
+    For steps whose intermediate results are large: write the outcome with ``materialize`` before the
+    block ends. The folder is new and belongs to this block alone.
+    """
+    folder = job_dir(spark, "temporary", name, uuid.uuid4().hex)
+    written = 0
+
+    def keep(df: DataFrame) -> DataFrame:
+        nonlocal written
+        written += 1
+        path = posixpath.join(folder, str(written))
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
