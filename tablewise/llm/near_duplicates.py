@@ -114,35 +114,45 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 LINKED = "100 * common >= 75 * `all`"
 
 
-def _by_leaders(lists: DataFrame, sets: DataFrame, keep: Keep) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Links and further candidates of long lists (value, id, n)."""
-    links, candidates = [], []
+def _by_leaders(lists: DataFrame, sets: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """From long lists (value, id, n), links to leaders and the distances (leader, id, n, d) to them.
+
+    The last texts that no leader is linked with form lists of their own, which come back as the pairs in them.
+    """
+    links = distances = None
     for _ in range(LEADER_ROUNDS):
         if lists.isEmpty():
             break
         leaders = lists.groupBy("value").agg(F.min("id").alias("leader"))
         led = lists.join(leaders, "value").where("id <> leader")
-        measured = keep(_measure(led.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), sets))
-        links.append(measured.where(LINKED).select("a", "b"))
-        distance = measured.select(F.col("a").alias("leader"), F.col("b").alias("id"), (1 - F.col("common") / F.col("all")).alias("d"))
-        led = keep(led.join(distance, ["leader", "id"]))
-        # A text linked with the leader can only have a link to one that is within half of the leader.
-        inner = led.where("d <= 0.25").select("value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("d").alias("da"))
-        outer = led.where("d > 0.25 and d <= 0.5").select("value", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("d").alias("db"))
-        near = inner.join(outer, "value").where("db - da <= 0.25000001 and 4 * least(na, nb) >= 3 * greatest(na, nb)")
-        candidates.append(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        lists = led.where("d > 0.25").select("value", "id", "n")
-    candidates.append(_pairs(lists))
-    return links, candidates
+        measured = _measure(led.select(F.col("leader").alias("a"), F.col("id").alias("b"), "n").distinct(), sets)
+        measured = keep(measured.select(F.col("a").alias("leader"), F.col("b").alias("id"), "n", (1 - F.col("common") / F.col("all")).alias("d"),
+                                        F.expr(LINKED).alias("linked")))
+        lists = keep(led.join(measured.where("not linked").select("leader", "id"), ["leader", "id"]).select("value", "id", "n"))
+        links = measured if links is None else links.union(measured)
+    return links, lists
+
+
+def _beyond_leaders(measured: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that may still join two groups: a text linked with a leader, and one near that leader in another group.
+
+    Texts within a quarter of each other differ by at most a quarter in their distance to any leader.
+    """
+    group = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+    inner = measured.where("linked").select("leader", F.col("id").alias("a"), F.col("n").alias("na"), F.col("d").alias("da"))
+    outer = measured.where("not linked and d <= 0.5000001").join(group("leader"), "leader", "left").join(group("id"), "id", "left")
+    outer = outer.where("coalesce(leader_group, leader) <> coalesce(id_group, id)")
+    outer = outer.select("leader", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("d").alias("db"))
+    near = inner.join(outer, "leader").where("db - da <= 0.2500001 and 4 * least(na, nb) >= 3 * greatest(na, nb)")
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text: id, n_shingles, component (smallest id reachable over links) and n_links.
+    """One row per text: id, n_shingles and component (the smallest id reachable over links).
 
     A link joins two texts whose sets of distinct five-word shingles agree in 75 per cent of their union or
     more; A-Z count as a-z. A text of fewer than five words is one shingle. Null and empty texts have no
-    shingles and no links. Texts with equal sets form a class: they share a component, and n_links counts the
-    links of their class to texts with other sets. Ids must be integers without repeats or nulls.
+    shingles and no links. Texts with equal sets share a component. Ids must be integers without repeats or nulls.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     with temporary_tables(docs.sparkSession, "near_duplicates") as keep:
@@ -173,18 +183,15 @@ def _linked(plain: DataFrame, keep: Keep) -> DataFrame:
 
     heavy = sets.join(common_matter, "id", "left_semi").select("id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("value"))
     rest = keep(_rarest(heavy, (F.col("n") - F.ceil(F.col("n") * 0.75) + 1).cast("int")))
-    links, more = _by_leaders(rest.where(F.col("texts") > LONG_LIST).select("value", "id", "n"), sets, keep)
-    for part in (_pairs(rest.where(F.col("texts") <= LONG_LIST)), *more):
-        candidates = candidates.union(part)
+    measured, last = _by_leaders(rest.where(F.col("texts") > LONG_LIST).select("value", "id", "n"), sets, keep)
+    candidates = candidates.union(_pairs(rest.where(F.col("texts") <= LONG_LIST))).union(_pairs(last))
     found = _measure(candidates.distinct(), sets).where(LINKED).select("a", "b")
-    for part in links:
-        found = found.union(part.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    found = keep(found.distinct())
+    if measured is not None:
+        found = keep(found.union(measured.where("linked").select("leader", "id")).distinct())
+        further = _beyond_leaders(measured, connected_components(found, keep))
+        found = found.union(_measure(further, sets).where(LINKED).select("a", "b"))
 
-    degree = found.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("n_links"))
     groups = connected_components(found, keep).withColumnRenamed("id", "class")
-    classes = classes.join(groups, "class", "left").join(degree, "class", "left")
-    classes = classes.select("n", "print", "check", F.coalesce("component", "class").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = classes.join(groups, "class", "left").select("n", "print", "check", F.coalesce("component", "class").alias("component"))
     return texts.join(classes, ["n", "print", "check"], "left").select(
-        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))

@@ -62,7 +62,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document; the one with the smallest id is kept."""
     linked = near_duplicates.link_near_duplicates(load_table(spark, data_dir, "documents"))
-    return linked.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"), "n_links")
+    return linked.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
