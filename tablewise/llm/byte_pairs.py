@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How texts are cut into pre-tokens.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How texts are cut into pre-tokens. Words come first: no other part can start with a letter, so the order is free.
+PATTERN = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 #: Encoded pre-tokens that a worker remembers; about 180 bytes each.
 REMEMBERED = 1_000_000
 
@@ -42,40 +42,52 @@ def merge_bytes(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     words: dict[int, int] = {}
     top = 0
 
-    fresh = [(i, ranks.get(token[i:i + 2], -1)) for i in range(n - 1)]
-    while True:
-        for at, rank in fresh:
-            pair[at] = rank
+    get = ranks.get
+    for i in range(n - 1):
+        if (rank := get(token[i:i + 2])) is not None:
+            pair[i] = rank
             if rank in buckets:
-                heappush(buckets[rank], at)
-            elif rank >= 0:
-                buckets[rank] = [at]
-                word = rank >> 8
-                words[word] = words.get(word, 0) | 1 << (rank & 255)
-                top |= 1 << word
-        if not top:
-            break
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+    for word in words:
+        top |= 1 << word
+    while top:
         word = (top & -top).bit_length() - 1
         bits = words[word]
         rank = word << 8 | (bits & -bits).bit_length() - 1
         bucket = buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
+        if len(bucket) > 1:
+            at = heappop(bucket)
+        else:
+            at = bucket[0]
             del buckets[rank]
             words[word] = bits = bits & (bits - 1)
             if not bits:
                 top &= top - 1
         if pair[at] != rank:  # stale
-            fresh = ()
             continue
         middle = end[at]
         last = end[at] = end[middle]
-        pair[middle] = -1
-        fresh = [(at, ranks.get(token[at:end[last]], -1) if last < n else -1)]
+        pair[middle] = pair[at] = -1
         if last < n:
             before[last] = at
-        if at:
-            fresh.append((before[at], ranks.get(token[before[at]:last], -1)))
+        for i, stop in ((at, end[last] if last < n else 0), (before[at], last)):
+            if i < 0 or not stop:
+                continue
+            rank = get(token[i:stop])
+            if rank is None:
+                pair[i] = -1
+            elif rank != pair[i]:
+                pair[i] = rank
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    word = rank >> 8
+                    words[word] = words.get(word, 0) | 1 << (rank & 255)
+                    top |= 1 << word
     ids, at = [], 0
     while at < n:
         ids.append(ranks[token[at:end[at]]])
