@@ -6,6 +6,7 @@ they are tried, so the result cannot depend on which row happens to come first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +43,17 @@ def valid_month_numbers() -> list[str]:
     return [f"{i:02d}" for i in range(1, 13)]
 
 
+def _try_read(c: Column, fmt: str) -> Column:
+    """Read text that has exactly the digits a format names: one or two for M and d, four for yyyy."""
+    digits = {"M": "[0-9]{1,2}", "d": "[0-9]{1,2}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "yyyy": "[0-9]{4}"}
+    form = re.sub(r"[A-Za-z]+", lambda m: digits[m[0]], fmt)
+    return F.when(c.rlike(rf"\A{form}\z"), F.try_to_date(c, fmt))
+
+
 def read_mdy_strict(col: Column | str) -> Column:
     """Read month-day-year text ('/' or '-' separated) as a date; unreadable text fails the job."""
     c = _c(col)
-    parsed = F.try_to_date(F.replace(c, F.lit("/"), F.lit("-")), "M-d-yyyy")
+    parsed = _try_read(F.replace(c, F.lit("/"), F.lit("-")), "M-d-yyyy")
     return F.when(c.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("unreadable date: "), c))).otherwise(parsed)
 
@@ -53,7 +61,7 @@ def read_mdy_strict(col: Column | str) -> Column:
 def read_date_formats(col: Column | str, formats: Sequence[str] = STORE_DATE_FORMATS) -> Column:
     """Read text with the first format that yields a real date; anything else becomes NULL."""
     c = _c(col)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    return F.coalesce(*[_try_read(c, fmt) for fmt in formats])
 
 
 def read_date_cast(col: Column | str) -> Column:
@@ -61,7 +69,8 @@ def read_date_cast(col: Column | str) -> Column:
 
     A missing month or day means the first, so a year alone reads as 1 January.
     """
-    return _c(col).try_cast("date")
+    form = r"(?s)\A\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*\z"
+    return F.when(_c(col).rlike(form), _c(col).try_cast("date"))
 
 
 def midnight_seconds(col: Column | str) -> Column:

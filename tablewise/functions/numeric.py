@@ -11,9 +11,14 @@ def _c(col: Column | str) -> Column:
 
 
 def percent_half_up(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
-    """100 * part / whole, rounded half up on the exact decimal ratio; NULL when whole is 0."""
-    ratio = F.try_divide(_c(part).cast("decimal(38,0)") * F.lit(100), _c(whole).cast("decimal(38,0)"))
-    return F.round(ratio, digits).cast("double")
+    """100 * part / whole, rounded half up once, by whole-number arithmetic; NULL when whole is 0.
+
+    ``part`` is 0 or more and ``whole`` is not negative.
+    """
+    twice = _c(whole).cast("decimal(20,0)") * F.lit(2)
+    steps = _c(part).cast("decimal(20,0)") * F.lit(200 * 10**digits) + _c(whole).cast("decimal(20,0)")
+    whole_steps = F.try_divide(steps - F.try_mod(steps, twice), twice)
+    return (whole_steps.cast("double") / F.lit(float(10**digits)))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

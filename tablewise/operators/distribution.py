@@ -144,6 +144,7 @@ BOOTSTRAP_BLOCK_CELLS = 4_000_000
 # The exact bootstrap distribution is computed directly when at most this many multisets of n draws
 # exist, or else by FFT when the sums lie on a decimal grid of at most this many points. Beyond both
 # the distribution has so many atoms that it is close to continuous and resamples describe it well.
+FEW_DRAWS = 200
 EXACT_BOOTSTRAP_SUMS = 20_000
 EXACT_BOOTSTRAP_POINTS = 1 << 16
 
@@ -193,24 +194,15 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
     def _exact_limits(x: np.ndarray, c: np.ndarray, level: float):
         """Tail percentiles of the exact bootstrap distribution of the mean, or None if too costly.
 
-        When few distinct sums are possible, the n-fold convolution is done directly with equal sums
-        merged. Otherwise, on a decimal grid, the distribution of the sum of n draws is one FFT power
-        of the value distribution. The tails are read by the inverse CDF.
+        On a decimal grid, the distribution of the sum of n draws is one FFT power of the value
+        distribution. Off the grid, the n-fold convolution is done directly if n is small and few
+        distinct sums are possible. The tails are read by the inverse CDF.
         """
         n = int(c.sum())
         if len(x) == 1:
             return float(x[0]), float(x[0])
         p = c / n
         tail = (1.0 - level) / 2.0
-        if math.comb(n + len(x) - 1, n) <= EXACT_BOOTSTRAP_SUMS:
-            sums, probs = x.copy(), p.copy()
-            for _ in range(n - 1):
-                sums, inverse = np.unique(np.add.outer(sums, x).ravel(), return_inverse=True)
-                probs = np.bincount(inverse, weights=np.outer(probs, p).ravel())
-            cdf = np.cumsum(probs)
-            lo = sums[min(len(sums) - 1, int(np.searchsorted(cdf, tail - 1e-12)))]
-            hi = sums[min(len(sums) - 1, int(np.searchsorted(cdf, 1.0 - tail - 1e-12)))]
-            return float(lo) / n, float(hi) / n
         for k in range(5):
             scaled = x * 10.0 ** k
             if np.all(np.abs(scaled - np.round(scaled)) < 1e-6) and np.abs(scaled).max() * n < 2.0 ** 52:
@@ -221,7 +213,7 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
                 idx = steps // g
                 points = n * int(idx.max()) + 1
                 if points > EXACT_BOOTSTRAP_POINTS:
-                    return None
+                    break
                 pmf = np.zeros(int(idx.max()) + 1)
                 np.add.at(pmf, idx, p)
                 size = 1 << (points - 1).bit_length()
@@ -232,6 +224,15 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
                 hi_k = int(np.searchsorted(cdf, 1.0 - tail - 1e-9))
                 unit = 10.0 ** k
                 return (base * n + g * lo_k) / (n * unit), (base * n + g * hi_k) / (n * unit)
+        if n <= FEW_DRAWS and math.comb(n + len(x) - 1, n) <= EXACT_BOOTSTRAP_SUMS:
+            sums, probs = x.copy(), p.copy()
+            for _ in range(n - 1):
+                sums, inverse = np.unique(np.round(np.add.outer(sums, x).ravel(), 9), return_inverse=True)
+                probs = np.bincount(inverse, weights=np.outer(probs, p).ravel())
+            cdf = np.cumsum(probs)
+            lo = sums[min(len(sums) - 1, int(np.searchsorted(cdf, tail - 1e-12)))]
+            hi = sums[min(len(sums) - 1, int(np.searchsorted(cdf, 1.0 - tail - 1e-12)))]
+            return float(lo) / n, float(hi) / n
         return None
 
     def _interval(sx: np.ndarray, sw: np.ndarray, level: float):

@@ -72,20 +72,16 @@ def group_extremes(df: DataFrame, key: str, measures: Sequence[str]) -> DataFram
     return grouped.select(F.col(key), F.inline(rows))
 
 
-def crosstab_long(df: DataFrame, row: str, col: str, max_columns: int = 10_000) -> DataFrame:
+def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Two-way counts in long form with every (row value, column value) pair listed, 0 if empty.
 
     Rows with a NULL in either column are left out. The distinct column values are gathered into
-    one sorted array (their number is the width of the table, refused beyond ``max_columns``) and
-    exploded per row value, so no cross join is planned.
+    one sorted array, taken from the counts, and exploded per row value, so no cross join is planned.
     """
     both = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     counts = both.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
-    gathered = both.select(col).distinct().agg(F.sort_array(F.collect_list(col)).alias("v"))
-    col_values = gathered.select(
-        F.when(F.size("v") <= F.lit(max_columns), F.col("v"))
-        .otherwise(F.raise_error(F.lit(f"cross-tabulation wider than {max_columns} columns")))).scalar()
-    grid = (both.select(row).distinct()
+    col_values = counts.agg(F.sort_array(F.collect_set(col))).scalar()
+    grid = (counts.select(row).distinct()
             .select(F.col(row), F.explode(col_values).alias(col)))
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))

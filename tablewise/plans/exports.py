@@ -7,13 +7,12 @@ current record per study, and report the shape, the token widths and the first l
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.relate import first_rows_per_group
-from tablewise.session import load_table
+from tablewise.session import load_table, source_token
 from tablewise.sources.archives import archive_lines
 from tablewise.sources.catalog import copy_table, list_databases, list_tables, save_table
 from tablewise.sources.delimited import (
@@ -143,9 +142,9 @@ def trials_table_copy(spark: SparkSession, data_dir: str, table: str = "trials_2
 def trials_export_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the registry exports of all years into one current record per study id (an upsert).
 
-    Without a table name, a fresh registry table is used, so the job gives the merge of all input.
+    Without a table name, each data folder has one registry table, which later runs update.
     """
-    name = table or f"registry_current_{uuid.uuid4().hex[:8]}"
+    name = table or f"registry_current_{source_token(data_dir)}"
     return upsert_latest(spark, parse_registry_lines(_lines(spark, data_dir)), name)
 
 

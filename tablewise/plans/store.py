@@ -108,6 +108,19 @@ def store_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_before_after_of(_raw(spark, data_dir))
 
 
+def discount_profit_of(clean: DataFrame) -> DataFrame:
+    """Mean profit and margin per discount and category; rows without either are left out."""
+    known = clean.where(F.col("discount").isNotNull() & F.col("category").isNotNull())
+    totals = known.groupBy("discount", "category").agg(
+        F.count("*").alias("n"), F.avg("profit").alias("mean_profit"), F.try_divide(F.sum("profit"), F.sum("sales")).alias("margin"))
+    return totals.withColumn("is_loss", F.col("mean_profit") < 0).orderBy("category", "discount")
+
+
+def store_discount_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which discount the sales of each category turn into losses."""
+    return discount_profit_of(_clean(spark, data_dir))
+
+
 def store_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile(_clean(spark, data_dir))
 

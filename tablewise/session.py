@@ -54,6 +54,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file``, or None if nothing is there, in whatever store the path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    return "folder" if files.getFileStatus(path).isDirectory() else "file"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and return a DataFrame reading it.
 

@@ -29,8 +29,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, named by the header; quoted fields may hold commas and doubled quotes."""
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    """Every field as text, named by the header; quoted fields may hold commas, doubled quotes and line breaks.
+
+    A quoted line break means that a file cannot be cut at lines, so each file is read by one task.
+    """
+    return (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
             .option("inferSchema", False).option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

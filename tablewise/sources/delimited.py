@@ -47,7 +47,7 @@ PENALTY_FIELDS = [field_name(h) for h in PENALTY_HEADER]
 # One comma-separated field: either quoted (inner quotes doubled) or free of quotes and commas.
 # Possessive quantifiers keep the JVM matcher linear on kilobyte-long quoted descriptions.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-CSV_LINE_PATTERN = "^" + _CSV_FIELD + "(?:," + _CSV_FIELD + ")*+$"
+CSV_LINE_PATTERN = "^" + _CSV_FIELD + "(?:," + _CSV_FIELD + r")*+\z"
 CSV_FIELD_PATTERN = "," + "(" + _CSV_FIELD + ")"
 
 # Largest number of files whose header rows are broadcast to the line scan.

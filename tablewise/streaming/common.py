@@ -11,18 +11,20 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewise.session import job_dir, source_token
+from tablewise.session import job_dir, path_kind, source_token, table_path
 
 # Bumped whenever the layout or meaning of saved stream state changes, so old state is not reused.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 BATCH_COLUMN = "batch"
 
+# Files count however old they are; by default Spark skips those a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def state_root(spark: SparkSession, job: str, *inputs: str) -> str:
     """The folder holding one streaming job's checkpoint and state for the given inputs."""
@@ -32,7 +34,7 @@ def state_root(spark: SparkSession, job: str, *inputs: str) -> str:
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream (optionally only names matching a glob)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -40,6 +42,15 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_pa
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A named table of a data folder as a stream, be it one Parquet file or a folder of part files."""
+    path = table_path(data_dir, name)
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(path)
+    return stream_files(spark, path, schema) if kind == "folder" else stream_files(spark, data_dir, schema, f"{name}.parquet")
+
+
 def run_until_caught_up(stream_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop. Resumes from ``checkpoint``."""
@@ -61,10 +72,9 @@ def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType
                  upto: int | None = None, before: int | None = None) -> DataFrame:
     """All batches of ``part`` (optionally those up to or before a batch id), with a ``batch`` column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(posixpath.join(root, part))
-    except AnalysisException:
+    if path_kind(spark, posixpath.join(root, part)) is None:
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(posixpath.join(root, part))
     if upto is not None:
         df = df.where(F.col(BATCH_COLUMN) <= F.lit(int(upto)))
     if before is not None:

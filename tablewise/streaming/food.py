@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tablewise.functions.dates import read_mdy_strict
 from tablewise.session import table_path
-from tablewise.streaming.common import mark_done, read_latest, run_until_caught_up, state_root, stream_files, write_batch
+from tablewise.streaming.common import mark_done, read_latest, run_until_caught_up, state_root, stream_table, write_batch
 
 DAILY_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("mean", T.DoubleType()),
                              T.StructField("n", T.LongType())])
@@ -41,5 +41,5 @@ def food_amount_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean transaction amount over the food log read as a stream, resuming saved progress."""
     path = table_path(data_dir, "food_transactions")
     schema = spark.read.parquet(path).schema
-    source = stream_files(spark, data_dir, schema, "food_transactions.parquet")
+    source = stream_table(spark, data_dir, "food_transactions", schema)
     return daily_amount_stream(source, state_root(spark, "food_amount_daily", path))

@@ -31,7 +31,7 @@ from tablewise.streaming.common import (
     read_latest,
     run_until_caught_up,
     state_root,
-    stream_files,
+    stream_table,
     write_batch,
 )
 
@@ -109,7 +109,7 @@ def monthly_counts_stream(source: DataFrame, root: str, statuses=COMPLETED, year
 
 def _lines_source(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, "trial_lines")).schema
-    return stream_files(spark, data_dir, schema, "trial_lines.parquet")
+    return stream_table(spark, data_dir, "trial_lines", schema)
 
 
 def trials_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,15 +17,14 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.operators.clean import DEFAULT_ROWS_PER_BUCKET, forward_fill
 from tablewise.plans.store import ORDER_COLUMN, read_store_dates
-from tablewise.session import table_path
-from tablewise.streaming.common import batch_path, mark_done, run_until_caught_up, state_root, stream_files
+from tablewise.session import path_kind, table_path
+from tablewise.streaming.common import batch_path, latest_done, mark_done, run_until_caught_up, state_root, stream_table
 
 # Width of a state range in row_id units; a batch rewrites the ranges from its smallest row_id on.
 STATE_RANGE_IDS = 1_000_000
@@ -34,10 +33,9 @@ RANGE_COLUMN = "__range"
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, partitions: list[T.StructField]) -> DataFrame:
     full = T.StructType(list(schema.fields) + partitions)
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    if path_kind(spark, path) is None:
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def clean_store_stream(source: DataFrame, root: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -53,6 +51,12 @@ def clean_store_stream(source: DataFrame, root: str, rows_per_bucket: int = DEFA
     def range_of(col):
         return F.floor(col / F.lit(range_ids)).cast("long")
 
+    def state_before(batch_id: int) -> DataFrame:
+        """The log as finished batches before ``batch_id`` left it: of each range, its last version."""
+        versions = _read(spark, state_path, schema, [batch_field, range_field]).where(F.col("batch") < F.lit(batch_id))
+        last = versions.groupBy(RANGE_COLUMN).agg(F.max("batch").alias("batch"))
+        return versions.join(last, [RANGE_COLUMN, "batch"], "left_semi").select(*schema.names, RANGE_COLUMN)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
@@ -61,17 +65,14 @@ def clean_store_stream(source: DataFrame, root: str, rows_per_bucket: int = DEFA
                 (rows.withColumn(RANGE_COLUMN, range_of(F.col(key))).write.mode("overwrite")
                  .partitionBy(RANGE_COLUMN).parquet(batch_path(root, "raw", batch_id)))
                 start = first // range_ids
-                state = _read(spark, state_path, schema, [range_field])
+                state = state_before(batch_id)
                 before = state.where(F.col(key) < F.lit(first))
                 carry_key = before.agg(F.max(key)).first()[0]
-                # Rows of the first rewritten range that keep their fill, and the row that carries
-                # values into m, are set aside first: the state cannot be read while it is overwritten.
+                # Rows of the first rewritten range that keep their fill, and the row that carries values on.
                 keep = before.where(F.col(RANGE_COLUMN) == F.lit(start))
                 if carry_key is not None:
                     keep = keep.unionByName(before.where(F.col(key) == F.lit(carry_key))).dropDuplicates([key])
-                keep_path = batch_path(root, "kept", batch_id)
-                keep.drop(RANGE_COLUMN).write.mode("overwrite").parquet(keep_path)
-                kept = spark.read.schema(schema).parquet(keep_path)
+                kept = keep.drop(RANGE_COLUMN)
                 arrived = (_read(spark, raw_path, schema, [batch_field, range_field])
                            .where((F.col("batch") <= F.lit(batch_id)) & (F.col(RANGE_COLUMN) >= F.lit(start))
                                   & (F.col(key) >= F.lit(first)))
@@ -79,13 +80,14 @@ def clean_store_stream(source: DataFrame, root: str, rows_per_bucket: int = DEFA
                 refilled = forward_fill(kept.unionByName(arrived), key, rows_per_bucket=rows_per_bucket)
                 updated = refilled.where(range_of(F.col(key)) >= F.lit(start))
                 (updated.withColumn(RANGE_COLUMN, range_of(F.col(key))).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(RANGE_COLUMN).parquet(state_path))
+                 .partitionBy(RANGE_COLUMN).parquet(batch_path(root, "state", batch_id)))
             mark_done(spark, root, batch_id)
         finally:
             rows.unpersist()
 
     run_until_caught_up(source, handle, f"{root}/checkpoint")
-    state = _read(spark, state_path, schema, [range_field]).drop(RANGE_COLUMN)
+    done = latest_done(spark, root)
+    state = state_before(-1 if done is None else done + 1).drop(RANGE_COLUMN)
     return read_store_dates(state)
 
 
@@ -93,5 +95,5 @@ def store_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the store log read as a stream, resuming saved progress."""
     path = table_path(data_dir, "store_orders")
     schema = spark.read.parquet(path).schema
-    source = stream_files(spark, data_dir, schema, "store_orders.parquet")
+    source = stream_table(spark, data_dir, "store_orders", schema)
     return clean_store_stream(source, state_root(spark, "store_clean", path))

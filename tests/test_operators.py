@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablewise.functions.dates import read_date_formats, read_mdy_strict
+from tablewise.functions.dates import read_date_cast, read_date_formats, read_mdy_strict
+from tablewise.functions.numeric import percent_half_up
 from tablewise.functions.text import scrub, split_literal, strip_one_cr
 from tablewise.operators.clean import fill_with_mode, forward_fill, subtract_values
 from tablewise.operators.distribution import stacked_histogram
@@ -161,10 +162,24 @@ def test_scrub_makes_quoted_parent_and_sponsor_meet(spark):
     assert {r.k for r in df.select(scrub(F.col("s")).alias("k")).collect()} == {"Acme Inc."}
 
 
-def test_crosstab_refuses_a_table_too_wide(spark):
-    df = spark.createDataFrame([("x", str(i)) for i in range(5)], "a string, b string")
-    with pytest.raises(Exception, match="wider than 3 columns"):
-        crosstab_long(df, "a", "b", max_columns=3).collect()
+def test_crosstab_lists_every_pair_of_a_wide_table(spark):
+    df = spark.range(12_000).select((F.col("id") % 2).alias("a"), F.col("id").alias("b"))
+    out = crosstab_long(df, "a", "b")
+    assert out.count() == 24_000 and out.agg(F.sum("n")).first()[0] == 12_000
+
+
+def test_shares_are_rounded_once(spark):
+    df = spark.createDataFrame([(100, 200_001), (1, 8), (1, 0)], "n long, total long")
+    assert [r[0] for r in df.select(percent_half_up("n", "total")).collect()] == [0.0, 12.5, None]
+
+
+def test_dates_have_exactly_the_named_digits(spark):
+    df = spark.createDataFrame([("001/02/2020",), ("1/2/+12020",), ("1/2/2020",), ("2020-01-02",)], "s string")
+    assert [r.d for r in df.select(read_date_formats("s").alias("d")).collect()] == [None, None, dt.date(2020, 1, 2), dt.date(2020, 1, 2)]
+    df = spark.createDataFrame([("002023-07-01",), ("+2023-07-01",), (" 2023-7-1",), ("2023",)], "s string")
+    assert [r.d for r in df.select(read_date_cast("s").alias("d")).collect()] == [None, None, dt.date(2023, 7, 1), dt.date(2023, 1, 1)]
+    with pytest.raises(Exception, match="unreadable date"):
+        spark.createDataFrame([("008-03-2022",)], "s string").select(read_mdy_strict("s")).collect()
 
 
 def test_missing_map_with_fewer_rows_than_bands(spark):
