@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tablewise.llm import byte_pairs, token_counts
 from tablewise.llm.chats import render_conversations
 from tablewise.llm.quality import judge_quality
-from tablewise.llm.scoring import score_texts
+from tablewise.llm.scoring import PART, Subwords, score_texts, training_parts
 from tablewise.llm.shards import assign_shards
 from tablewise.llm.urls import judge_urls
 
@@ -118,3 +118,15 @@ def test_scores_of_texts(spark, docs, texts):
         i: (len(ws), sum(known[w] > 0 for w in ws), sum(known.values())) for i, ws in words.items()}
     assert all(r.score < 0 and r.base_score < 0 for r in got.values())
     assert score_texts(docs.limit(0), RANKS, F.lit(False)).count() == 0
+
+
+def test_scores_learn_from_whole_texts_and_more_of_them_from_more(spark):
+    with open(RANKS) as file:
+        lines = spark.sparkContext.broadcast(file.read())
+    subwords = Subwords(lines.value)
+    text = " ".join(f"w{k % 77:03}" for k in range(8 * PART // 5))
+    docs = spark.createDataFrame([(i, text) for i in range(400)], "id long, text string").repartition(4)
+    whole = training_parts(docs.where("id = 3"), lines, 1.0, 1).collect()
+    assert sum(len(r.ids) for r in whole) == len(subwords.of(text)) + 1  # and the end before it
+    few, many = (training_parts(docs.where(f"id < {n}"), lines, 0.125, 3).count() for n in (100, 400))
+    assert 60 < few < 140 and 320 < many < 480
