@@ -49,8 +49,9 @@ def find_items(docs: DataFrame, items: DataFrame, keep: Callable[[DataFrame], Da
     Null and empty texts and items have no words and match nothing. An item without an id is searched for, and
     its occurrences have a null item. Equal windows of several items give a row for each item.
     """
-    words = items.select(F.col(item_col).cast("string").alias("item"), _words(item_text).alias("__words")).distinct()
-    words = words.withColumn("n", F.size("__words")).where("n > 0")
+    # Ids may be null or repeat, so each distinct text goes by a hash of its words; ids come back at the end.
+    named = items.select(F.col(item_col).cast("string").alias("item"), _words(item_text).alias("__words")).withColumn("key", F.xxhash64("__words"))
+    words = named.select("key", "__words").distinct().withColumn("n", F.size("__words")).where("n > 0")
     lengths = [r.m for r in words.select(F.least("n", F.lit(size)).alias("m")).distinct().orderBy("m").collect()]
     if not lengths:
         return docs.select(F.col(id_col), F.lit(None).cast("string").alias("item"), F.lit(0).alias("start"), F.lit(0).alias("words")).limit(0)
@@ -58,10 +59,10 @@ def find_items(docs: DataFrame, items: DataFrame, keep: Callable[[DataFrame], Da
 
     runs = _runs(words).withColumn("m", F.least("n", F.lit(size)))
     whole = F.coalesce(*[F.when(F.col("m") == m, _hash_of(m)) for m in lengths])
-    windows = runs.where("at + m <= n").select("item", F.col("at").alias("k"), "m", whole.alias("window"))
+    windows = runs.where("at + m <= n").select("key", F.col("at").alias("k"), "m", whole.alias("window"))
     part = F.coalesce(*[F.when(F.least("m", F.lit(shingle)) == w, _hash_of(w)) for w in widths])
     parts = runs.where(F.col("at") + F.least("m", F.lit(shingle)) <= F.col("n")).select(
-        F.col("item").alias("__item"), "at", F.least("m", F.lit(shingle)).alias("width"), part.alias("part"))
+        F.col("key").alias("__key"), "at", F.least("m", F.lit(shingle)).alias("width"), part.alias("part"))
     windows = keep(windows)
     parts = keep(parts)
 
@@ -83,11 +84,12 @@ def find_items(docs: DataFrame, items: DataFrame, keep: Callable[[DataFrame], Da
 
     # The rarest shingle of each window stands for it.
     seen = places.groupBy("width", "part").agg(F.count("*").alias("seen"))
-    inside = (F.col("item").eqNullSafe(F.col("__item")) & (F.col("at") >= F.col("k"))
+    inside = ((F.col("key") == F.col("__key")) & (F.col("at") >= F.col("k"))
               & (F.col("at") + F.col("width") <= F.col("k") + F.col("m")))
     rarest = (parts.join(seen, ["width", "part"]).join(windows, inside)
-              .groupBy("item", "k", "m", "window")
+              .groupBy("key", "k", "m", "window")
               .agg(F.min_by(F.struct("width", "part", (F.col("at") - F.col("k")).alias("offset")), F.struct("seen", "at")).alias("rare")))
+    rarest = rarest.join(named.select("key", "item").distinct(), "key")
     rarest = rarest.groupBy("rare.width", "rare.part", "rare.offset", "m", "window").agg(F.collect_set(F.coalesce("item", F.lit("\0"))).alias("items"))
     starts = (places.select("doc", "size", "at", "width", "part").join(rarest, ["width", "part"])
               .withColumn("start", F.col("at") - F.col("offset"))

@@ -112,6 +112,17 @@ def test_items_equal_brute_force(spark, docs, texts):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(str(x) for x in found if x is not None)), i
 
 
+def test_items_that_share_an_id_are_all_found(spark):
+    # The second item's shingles are rarer, at the same places in the item.
+    first, second = (" ".join(f"{c}{k}" for k in range(10)) for c in "ab")
+    docs = spark.createDataFrame([(1, first), (2, "x " + first), (3, second), (4, "a0 a1 a2")], "doc_id long, text string")
+    for item in (7, None):
+        items = spark.createDataFrame([(item, first), (item, second)], "item_id long, text string")
+        got = {r.doc_id: (r.contaminated, r["items"]) for r in contamination(docs, items).collect()}
+        names = [] if item is None else ["7"]
+        assert got == {1: (True, names), 2: (True, names), 3: (True, names), 4: (False, [])}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
