@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import byte_pairs, chats, decontaminate, near_duplicates, passages, quality, scoring, shards, token_counts, urls
+from tablewise.llm import byte_pairs, chats, decontaminate, infill, licenses, near_duplicates, passages, quality, scoring, shards, token_counts, urls
 from tablewise.session import load_table
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+LICENSE_PHRASES = [licenses.Template("mit", "under the mit license"), licenses.Template("apache-2", "apache license version 2"),
+                   licenses.Template("cc-by-nc", "cc by nc")]
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +76,21 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; a fifth of them, by a checksum of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return scoring.score_texts(load_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), held_out)
+
+
+def make_infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    made = infill.infill_examples(load_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored_text(), 256).alias("restored_sha256"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document: places of the phrases that name a license outright, and all licenses found."""
+    scanned = licenses.scan_licenses(load_table(spark, data_dir, "documents"), LICENSE_PHRASES + licenses.NOTICES)
+    named = F.filter("notices", lambda n: n["template"] < len(LICENSE_PHRASES))
+    listed = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    return scanned.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min("named.start").cast("long").alias("first_word"),
+        F.array_max("named.start").cast("long").alias("last_word"),
+        listed("named").alias("base_labels"), listed("notices").alias("labels"), F.coalesce(F.array_max("notices.share"), F.lit(0.0)).alias("score"))

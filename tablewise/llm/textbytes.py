@@ -26,6 +26,9 @@ FOLDED[ord("A"):ord("Z") + 1] = FOLDED[ord("a"):ord("z") + 1]
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: All of ASCII but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -68,15 +71,15 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of about BLOCK bytes that end at white space or at the end of a text."""
+def _blocks(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about BLOCK bytes that end between words or at the end of a text."""
     at, n = 0, len(data)
     while at < n:
         end = min(at + BLOCK, n)
         if end < n:
             limit = int(offsets[np.searchsorted(offsets, end)])
             while end < limit:
-                gaps = np.flatnonzero(SPACE[data[end:min(end + 4096, limit)]])
+                gaps = np.flatnonzero(between[data[end:min(end + 4096, limit)]])
                 if len(gaps):
                     end += int(gaps[0])
                     break
@@ -85,16 +88,16 @@ def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, A-Z taken as a-z, and how many words lie before each text.
 
-    The second array has one entry more than there are texts: words of text i are
+    ``between`` tells for each byte whether it separates words; only ASCII may. The second array has one entry more than there are texts: words of text i are
     ``hashes[first[i]:first[i + 1]]``.
     """
     hashes, starts = [], []
-    for at, end in _blocks(data, offsets):
+    for at, end in _blocks(data, offsets, between):
         block = data[at:end]
-        inside = ~SPACE[block]
+        inside = ~between[block]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
         closes = inside.copy()
