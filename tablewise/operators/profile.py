@@ -7,19 +7,16 @@ gathered on the driver beyond the schema, which Spark already holds there.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tablewise.functions.dates import midnight_seconds, seconds_to_local_datetime
 from tablewise.functions.numeric import pearson, percent
 from tablewise.operators.clean import DEFAULT_ROWS_PER_BUCKET, order_buckets
-
-QUARTILES = [0.25, 0.5, 0.75]
-
-
-def _session(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+from tablewise.operators.quantiles import QUARTILES, exact_quantiles
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -53,27 +50,78 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Integer, decimal and floating-point columns in table order, keys included unless excluded."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    """Text columns in table order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def stacked(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """All values of the columns in one: (column_name, value), with ``value`` cast to ``kind``."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast(kind).alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*pairs) if pairs else F.array().cast(f"array<struct<column_name:string,value:{kind}>>")))
+
+
+def summarize_numbers(values: DataFrame, key: str = "column_name") -> DataFrame:
+    """Per key of (key, value): count, mean, std (sample), min, q25, q50, q75 and max; all but count NULL without values."""
+    moments = values.groupBy(key).agg(F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                                      F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = exact_quantiles(values, key, "value").select(key, *[F.get("quantiles", F.lit(i)).alias(q) for i, q in enumerate(("q25", "q50", "q75"))])
+    return moments.join(quartiles, key, "left").select(key, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+def summarize_texts(values: DataFrame, key: str = "column_name") -> DataFrame:
+    """Per key of (key, value): count, unique, top (most frequent; ties to the smallest) and freq; keys without values are left out.
+
+    Values are counted on the map side first, so only distinct ones cross the shuffle.
+    """
+    counts = values.where(F.col("value").isNotNull()).groupBy(key, "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(key).agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
+                                   F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("top"), F.max("n").alias("freq"))
+
+
+def _in_order(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The summary with a row for each column, in the given order."""
+    names = summary.sparkSession.createDataFrame(list(enumerate(columns)), "__pos int, column_name string")
+    return names.join(summary, "column_name", "left").orderBy("__pos").drop("__pos").withColumn("count", F.coalesce("count", F.lit(0).cast("bigint")))
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, std (sample), min, q25, q50, q75 and max of each column, one pass for all.
+    """Per column: count, mean, std (sample), min, q25, q50, q75 and max, with exact quartiles at any size."""
+    return _in_order(summarize_numbers(stacked(df, columns, "double")), columns)
+
 
-    Quartiles interpolate linearly between neighbours, as ``percentile`` does. That aggregate keeps
-    one counter per distinct value, so it suits the low-cardinality measures profiled here.
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column, with the statistics that suit the column's type.
+
+    Returns table_name, column_name and count (non-NULL values) for all; unique, top and freq for text; mean, std, min,
+    q25, q50, q75 and max for numbers. What does not apply is NULL; unique is 0 for text without values. The
+    values of all tables are summarised together, so the number of Spark jobs does not grow with the tables.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"__c{i}"), F.avg(x).alias(f"__mean{i}"),
-                 F.stddev_samp(x).alias(f"__std{i}"), F.min(x).alias(f"__min{i}"),
-                 F.max(x).alias(f"__max{i}"), F.percentile(x, QUARTILES).alias(f"__q{i}")]
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__c{i}").alias("count"),
-                 F.col(f"__mean{i}").alias("mean"), F.col(f"__std{i}").alias("std"),
-                 F.col(f"__min{i}").alias("min"), F.col(f"__q{i}")[0].alias("q25"),
-                 F.col(f"__q{i}")[1].alias("q50"), F.col(f"__q{i}")[2].alias("q75"),
-                 F.col(f"__max{i}").alias("max"))
-        for i, c in enumerate(columns)
-    ])
-    return df.agg(*aggs).select(F.inline(rows))
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(t, c, c in text_columns(df)) for t, df in tables.items() for c in df.columns]
+    key = F.concat_ws("\0", "table_name", "column_name")
+
+    def together(choose, kind: str) -> DataFrame:
+        parts = [stacked(df, choose(df), kind).withColumn("table_name", F.lit(t)) for t, df in tables.items()]
+        return reduce(DataFrame.unionByName, parts).select(key.alias("key"), "value")
+
+    def others(df: DataFrame) -> list[str]:
+        return [c for c in df.columns if c not in numeric_columns(df) + text_columns(df)]
+
+    present = [df.select(*[F.col(f"`{c}`").isNotNull().cast("int").alias(c) for c in others(df)] or [F.lit(0).alias("__none")]) for df in tables.values()]
+    rest = reduce(DataFrame.unionByName, [stacked(p, others(df), "int").withColumn("table_name", F.lit(t)) for (t, df), p in zip(tables.items(), present)])
+    rest = rest.groupBy(key.alias("key")).agg(F.sum("value").alias("count"))
+    found = (summarize_numbers(together(numeric_columns, "double"), "key")
+             .unionByName(summarize_texts(together(text_columns, "string"), "key"), allowMissingColumns=True).unionByName(rest, allowMissingColumns=True))
+    names = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean").withColumn("key", key)
+    unique = F.coalesce("unique", F.when(F.col("is_text"), F.lit(0)))
+    return names.join(found, "key", "left").select("table_name", "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), unique.cast("bigint").alias("unique"),
+                                                   "top", "freq", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_temporal(df: DataFrame, column: str) -> DataFrame:
@@ -83,7 +131,7 @@ def describe_temporal(df: DataFrame, column: str) -> DataFrame:
     """
     s = midnight_seconds(column)
     stats = df.agg(F.count(F.col(column)).alias("count"), F.avg(s).alias("mean"),
-                   F.min(s).alias("min"), F.percentile(s, QUARTILES).alias("q"), F.max(s).alias("max"))
+                   F.min(s).alias("min"), F.percentile(s, list(QUARTILES)).alias("q"), F.max(s).alias("max"))
 
     def as_time(c):
         return seconds_to_local_datetime(F.round(c, 0))
@@ -94,23 +142,8 @@ def describe_temporal(df: DataFrame, column: str) -> DataFrame:
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column: count, unique, top (most frequent; ties to the smallest) and freq.
-
-    The columns are unpivoted and counted per (column, value) with map-side combining, so only
-    distinct values cross the shuffle.
-    """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in columns])
-    counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    summary = counts.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("unique"),
-        F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("top"),
-        F.max("n").cast("bigint").alias("freq"))
-    names = _session(df).createDataFrame([(i, c) for i, c in enumerate(columns)], "__pos int, column_name string")
-    return (names.join(F.broadcast(summary), "column_name", "left").orderBy("__pos")
-            .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                    F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"), "top", "freq"))
+    """Per text column: count, unique, top (most frequent; ties to the smallest) and freq."""
+    return _in_order(summarize_texts(stacked(df, columns, "string")), columns).withColumn("unique", F.coalesce("unique", F.lit(0).cast("bigint")))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,11 +7,15 @@ current record per study, and report the shape, the token widths and the first l
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.dates import MONTH_LABELS, month_text, year_text
+from tablewise.operators.profile import profile_tables
 from tablewise.operators.relate import first_rows_per_group
+from tablewise.plans.registry import COMPLETED, NOT_YET_RECRUITING, RECRUITING, TERMINATED
 from tablewise.session import load_table, source_token
 from tablewise.sources.archives import archive_lines
 from tablewise.sources.catalog import copy_table, list_databases, list_tables, save_table
@@ -24,11 +28,14 @@ from tablewise.sources.delimited import (
     parse_registry_lines_ragged,
     registry_body_text,
     registry_width_profile,
+    rejected_registry_lines,
 )
 
 RAW_TABLES = ["trials", "trial_lines", "trial_archives", "penalty_lines", "food_transactions", "store_orders"]
 REGISTRY_TABLE = "registry_trials"
 PENALTY_TABLE = "pharma_penalties"
+QUARANTINE_TABLE = "registry_quarantine"
+REPORTS = {"completed": COMPLETED, "recruiting": RECRUITING, "not_yet_recruiting": NOT_YET_RECRUITING, "terminated": TERMINATED}
 MERGED_COLUMNS = ["id", *REGISTRY_FIELDS[1:], "export_year", "file_name", "line_no"]
 
 
@@ -72,6 +79,37 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataF
     return save_table(latest_records_of(merged_input), table)
 
 
+def quarantine_of(lines: DataFrame) -> DataFrame:
+    """Rejected export lines with ``lost``: whether the line names a study that no accepted record has.
+
+    Only the ids of rejected lines are looked up among the records, so the large side is read for one column.
+    """
+    rejected = rejected_registry_lines(lines)
+    named = rejected.where(F.col("id") != "").select("id").distinct()
+    lost = named.join(parse_registry_lines(lines).select("id"), "id", "left_anti").withColumn("lost", F.lit(True))
+    return rejected.join(lost, "id", "left").select("file_name", "line_no", "line", "fields", "reason", "id", F.coalesce("lost", F.lit(False)).alias("lost"))
+
+
+def monthly_reports_of(records: DataFrame, statuses: Mapping[str, Sequence[str]] = REPORTS, years: Sequence[int] | None = None) -> DataFrame:
+    """Records per export year, report and completion month of that same year, every month listed.
+
+    ``statuses`` gives each report's spellings, matched exactly; ``years`` limits the export years. One pass counts all
+    reports; the calendar is only joined to the counts.
+    """
+    records = records.withColumn("export_year", export_year()).where(F.col("export_year").isNotNull())
+    if years is not None:
+        records = records.where(F.col("export_year").isin(list(years)))
+    reports = F.array(*[F.struct(F.lit(name).alias("report"), F.col("status").isin(list(spelled)).alias("listed")) for name, spelled in statuses.items()])
+    in_year = year_text("completion") == F.format_string("%04d", "export_year")
+    counts = (records.where(in_year).select("export_year", month_text("completion").alias("month_num"), F.inline(reports)).where("listed")
+              .groupBy("export_year", "report", "month_num").agg(F.count(F.lit(1)).alias("studies")))
+    months = F.array(*[F.struct(F.lit(f"{i + 1:02d}").alias("month_num"), F.lit(label).alias("month_name")) for i, label in enumerate(MONTH_LABELS)])
+    calendar = (records.select("export_year").distinct().withColumn("report", F.explode(F.array(*map(F.lit, statuses))))
+                .select("export_year", "report", F.inline(months)))
+    return (calendar.join(counts, ["export_year", "report", "month_num"], "left")
+            .select("export_year", "report", "month_num", "month_name", F.coalesce("studies", F.lit(0)).cast("bigint").alias("studies")))
+
+
 def raw_file_preview_of(lines: DataFrame, n: int = 5) -> DataFrame:
     """The n first lines (smallest line_no) of every file: (file_name, line_no, line)."""
     first = first_rows_per_group(lines.select("file_name", "line_no", "line"), "file_name", "line_no", n)
@@ -102,6 +140,16 @@ def trials_ingest(spark: SparkSession, data_dir: str, table: str = REGISTRY_TABL
     return save_table(parse_registry_lines(_lines(spark, data_dir)), table)
 
 
+def trials_quarantine(spark: SparkSession, data_dir: str, table: str = QUARANTINE_TABLE) -> DataFrame:
+    """Save the lines that ingest drops as a table of their own, replacing an earlier one, to be mended or asked about."""
+    return save_table(quarantine_of(_lines(spark, data_dir)), table)
+
+
+def trials_reports_by_export_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four monthly status reports for every yearly export, each counted in its own year."""
+    return monthly_reports_of(parse_registry_lines(_lines(spark, data_dir)))
+
+
 def trials_ingest_ragged(spark: SparkSession, data_dir: str, min_tokens: int = 11) -> DataFrame:
     """Parse registry lines keeping lines with at least ``min_tokens`` tokens, missing fields NULL."""
     return parse_registry_lines_ragged(_lines(spark, data_dir), min_tokens)
@@ -172,6 +220,11 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_shapes_of({name: load_table(spark, data_dir, name) for name in RAW_TABLES})
 
 
+def tables_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every column of every raw table: the first look at data that nobody has described."""
+    return profile_tables({name: load_table(spark, data_dir, name) for name in RAW_TABLES})
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return, over tables named as in a data folder
 # ---------------------------------------------------------------------------------------------
@@ -211,6 +264,26 @@ INGEST_SQL = ("WITH " + REGISTRY_LINES_CTE + "SELECT file_name, line_no,\n
 INGEST_RAGGED_SQL = ("WITH " + REGISTRY_LINES_CTE + "SELECT file_name, line_no, CAST(len(tok) AS INT) AS tokens,\n       "
                      + REGISTRY_FIELDS_SQL + "\nFROM body WHERE text <> header AND len(tok) >= 11")
 
+QUARANTINE_SQL = ("WITH " + REGISTRY_LINES_CTE + """,
+kept AS (SELECT replace(replace(tok[list_position(names, 'Id')], ',', ''), '"', '') AS id FROM body WHERE text <> header AND len(tok) = 14),
+rejected AS (SELECT *, replace(replace(tok[list_position(names, 'Id')], ',', ''), '"', '') AS id FROM body WHERE text <> header AND len(tok) <> 14)
+SELECT file_name, line_no, line, CAST(len(tok) AS INT) AS fields,
+       CASE WHEN text = '' THEN 'blank' WHEN len(tok) < 14 THEN 'short' ELSE 'long' END AS reason, id,
+       coalesce(id <> '' AND id NOT IN (SELECT id FROM kept WHERE id IS NOT NULL), false) AS lost
+FROM rejected JOIN trial_lines USING (file_name, line_no)
+""")
+
+REPORTS_BY_EXPORT_YEAR_SQL = ("WITH " + REGISTRY_LINES_CTE + """,
+records AS (SELECT file_name, """ + REGISTRY_FIELDS_SQL + """ FROM body WHERE text <> header AND len(tok) = 14),
+dated AS (SELECT *, substring(file_name, strpos(file_name, 'exports/') + 8, 4) AS year FROM records),
+spelled(report, status) AS (VALUES """ + ", ".join(f"('{name}', '{s}')" for name, spelled in REPORTS.items() for s in spelled) + """),
+months(month_num, month_name) AS (VALUES """ + ", ".join(f"('{i + 1:02d}', '{m}')" for i, m in enumerate(MONTH_LABELS)) + """),
+counts AS (SELECT year, report, lpad(substring(completion, 6, 2), 2, '0') AS month_num, count(*) AS n
+           FROM dated JOIN spelled USING (status) WHERE substring(completion, 1, 4) = year GROUP BY ALL)
+SELECT CAST(year AS INT) AS export_year, report, month_num, month_name, CAST(coalesce(n, 0) AS BIGINT) AS studies
+FROM (SELECT DISTINCT year FROM dated) CROSS JOIN (SELECT DISTINCT report FROM spelled) CROSS JOIN months LEFT JOIN counts USING (year, report, month_num)
+""")
+
 WIDTH_PROFILE_SQL = ("WITH " + REGISTRY_LINES_CTE + """
 SELECT file_name, CAST(len(tok) AS INT) AS fields, count(*) AS lines,
        count(*) FILTER (WHERE text = header) AS headers, len(tok) = 14 AS kept
@@ -259,6 +332,29 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
     for name, width in [("trials", 14), ("trial_lines", 4), ("trial_archives", 4), ("penalty_lines", 4),
                         ("food_transactions", 10), ("store_orders", 20)])
 
+PROFILED_TEXTS = {
+    "trials": ["id", "study_title", "acronym", "status", "conditions", "interventions", "sponsor", "collaborators", "enrollment",
+               "funder_type", "study_type", "study_design", "start_date", "completion_date"],
+    "trial_lines": ["file_name", "line"], "trial_archives": ["path"], "penalty_lines": ["file_name", "line"],
+    "food_transactions": ["date", "item_name", "item_type", "transaction_type", "received_by", "time_of_sale"],
+    "store_orders": ["order_id", "order_date", "ship_date", "ship_mode", "customer_id", "segment", "country", "city", "state", "region", "product_id",
+                     "category", "sub_category", "product_name"],
+}
+PROFILED_NUMBERS = {
+    "trial_lines": ["line_id", "line_no"], "trial_archives": ["length"], "penalty_lines": ["line_id", "line_no"],
+    "food_transactions": ["order_id", "item_price", "quantity", "transaction_amount"],
+    "store_orders": ["row_id", "postal_code", "sales", "quantity", "discount", "profit"],
+}
+_NO_NUMBERS = ", ".join(f"CAST(NULL AS DOUBLE) AS {c}" for c in ("mean", "std", "min", "q25", "q50", "q75", "max"))
+TABLES_PROFILE_SQL = " UNION ALL ".join(
+    [f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS count, count(*) AS unique,
+        arg_min(value, (-n, value)) AS top, max(n) AS freq, {_NO_NUMBERS}
+        FROM (SELECT {c} AS value, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c})""" for t, cs in PROFILED_TEXTS.items() for c in cs]
+    + [f"""SELECT '{t}', '{c}', count({c}), NULL, NULL, NULL, avg({c}), stddev_samp({c}), min({c}), quantile_cont(CAST({c} AS DOUBLE), 0.25),
+        quantile_cont(CAST({c} AS DOUBLE), 0.5), quantile_cont(CAST({c} AS DOUBLE), 0.75), max({c}) FROM {t}""" for t, cs in PROFILED_NUMBERS.items() for c in cs]
+    + [f"SELECT 'trial_archives', '{c}', count({c}), NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM trial_archives"
+       for c in ("modification_time", "content")])
+
 REGISTRY_YEAR_COUNTS_SQL = ("WITH merged AS (" + EXPORT_MERGE_SQL + """)
 SELECT export_year, status, count(*) AS studies FROM merged GROUP BY export_year, status
 ORDER BY export_year, status

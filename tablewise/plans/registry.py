@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import MONTH_LABELS, month_spine, month_text, read_date_cast, valid_month_numbers, year_text
@@ -19,7 +19,7 @@ from tablewise.operators.profile import schema_profile
 from tablewise.operators.relate import exclude_keys, sort_by_measure, spine_join, top_k
 from tablewise.operators.summarize import value_shares
 from tablewise.session import load_table
-from tablewise.sources.delimited import parse_penalty_lines
+from tablewise.sources.delimited import PENALTY_FIELDS, parse_penalty_lines
 
 # Status spellings each monthly report counts, matched exactly.
 COMPLETED = ["COMPLETED", "Completed"]
@@ -59,6 +59,41 @@ def top_conditions_of(trials: DataFrame, k: int = 5, conditions_col: str = "cond
     return top_k(counts, "frequency", "conditions", k)
 
 
+def condition_pairs_of(trials: DataFrame, id_col: str = "id", conditions_col: str = "conditions") -> DataFrame:
+    """Conditions that are studied together: (condition_a, condition_b, studies, studies_a, studies_b, lift).
+
+    Conditions are the ``|``-separated parts, without outer blanks and in lower case; a study has those of all its rows. lift
+    is how much more often the two meet than if they were independent. Studies with the same conditions are
+    counted as one set first, so pairs are made once for each set and not for each study.
+    """
+    part = F.explode(F.split(conditions_col, "[|]"))
+    parts = trials.select(F.col(id_col).alias("id"), part.alias("part")).select("id", F.lower(F.trim("part")).alias("part")).where("part <> ''")
+    sets = parts.groupBy("id").agg(F.sort_array(F.collect_set("part")).alias("parts")).groupBy("parts").agg(F.count(F.lit(1)).alias("n"))
+    total = sets.agg(F.sum("n")).scalar()
+    single = sets.select(F.explode("parts").alias("part"), "n").groupBy("part").agg(F.sum("n").alias("studies"))
+    later = F.slice("parts", F.col("at") + 2, F.size("parts"))
+    pairs = (sets.select("parts", "n", F.posexplode("parts").alias("at", "condition_a")).select("condition_a", F.explode(later).alias("condition_b"), "n")
+             .groupBy("condition_a", "condition_b").agg(F.sum("n").alias("studies")))
+    known = pairs.join(single.toDF("condition_a", "studies_a"), "condition_a").join(single.toDF("condition_b", "studies_b"), "condition_b")
+    lift = F.col("studies").cast("double") * total / (F.col("studies_a").cast("double") * F.col("studies_b"))
+    return sort_by_measure(known.select("condition_a", "condition_b", "studies", "studies_a", "studies_b", lift.alias("lift")), "studies", ["condition_a", "condition_b"])
+
+
+def penalties_by_parent_of(penalties: DataFrame) -> DataFrame:
+    """Penalty money per parent company and offense group: (parent_company, offense_group, penalties, unreadable, amount, share).
+
+    Equal records count once. An amount is plain digits after an optional ``$``; other text counts as unreadable. share is the
+    group's part of the parent company's money.
+    """
+    money = F.regexp_replace("penalty_amount_adjusted_for_eliminating_multiple_counting", r"^[$]", "")
+    amount = F.when(money.rlike(r"^[0-9]+([.][0-9]+)?\z"), money.cast("double"))
+    totals = penalties.select(*PENALTY_FIELDS).distinct().groupBy("parent_company", "offense_group").agg(
+        F.count(F.lit(1)).alias("penalties"), F.count_if(amount.isNull()).alias("unreadable"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("amount"))
+    whole = F.sum("amount").over(Window.partitionBy("parent_company"))
+    shares = totals.withColumn("share", F.when(whole > 0, F.col("amount") / whole))
+    return sort_by_measure(shares, "amount", ["parent_company", "offense_group"])
+
+
 def sponsor_key(col: str = "sponsor"):
     """A sponsor's join key: commas and quotes deleted, NULL read as ''."""
     return scrub(F.coalesce(F.col(col), F.lit("")))
@@ -164,6 +199,16 @@ def trials_top_conditions(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return top_conditions_of(_trials(spark, data_dir), k)
 
 
+def trials_condition_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which conditions are studied together, how often, and how much more often than chance."""
+    return condition_pairs_of(_trials(spark, data_dir))
+
+
+def penalties_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who paid most in penalties, and for which kinds of offenses."""
+    return penalties_by_parent_of(_penalties(spark, data_dir))
+
+
 def trials_top_non_pharma_sponsors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten biggest sponsors that are not a parent company in the penalty tracker."""
     return top_non_pharma_sponsors_of(_trials(spark, data_dir), _penalties(spark, data_dir), k)
@@ -337,3 +382,30 @@ SELECT c.sponsor, c.trials, CAST(coalesce(r.penalty_records, 0) AS BIGINT) AS pe
        coalesce(r.penalty_records, 0) > 0 AS is_pharma
 FROM counts c LEFT JOIN records r USING (sponsor)
 """
+
+CONDITION_PAIRS_SQL = """
+WITH parts AS (
+  SELECT DISTINCT id, lower(trim(unnest(string_split(conditions, '|')), ' ')) AS part FROM trials
+),
+held AS (SELECT * FROM parts WHERE part <> ''),
+single AS (SELECT part, count(*) AS n FROM held GROUP BY part),
+pairs AS (SELECT a.part AS a, b.part AS b, count(*) AS n FROM held a JOIN held b ON a.id = b.id AND a.part < b.part GROUP BY ALL)
+SELECT a AS condition_a, b AS condition_b, pairs.n AS studies, x.n AS studies_a, y.n AS studies_b,
+       CAST(pairs.n AS DOUBLE) * (SELECT count(DISTINCT id) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN single x ON x.part = a JOIN single y ON y.part = b
+ORDER BY studies DESC, condition_a, condition_b
+"""
+
+PENALTIES_BY_PARENT_SQL = "WITH " + PENALTY_PARENTS_CTE + """,
+records AS (SELECT DISTINCT list_transform(f, lambda x: replace(replace(x, ',', ''), '"', '')) AS f FROM penalty_fields WHERE len(f) = 34),
+priced AS (
+  SELECT f[2] AS parent_company, f[8] AS offense_group,
+         CASE WHEN regexp_full_match(f[5], '[$]?[0-9]+([.][0-9]+)?') THEN CAST(ltrim(f[5], '$') AS DOUBLE) END AS amount FROM records
+),
+totals AS (
+  SELECT parent_company, offense_group, count(*) AS penalties, count(*) - count(amount) AS unreadable, coalesce(sum(amount), 0.0) AS amount
+  FROM priced GROUP BY ALL
+)
+SELECT *, amount / nullif(sum(amount) OVER (PARTITION BY parent_company), 0) AS share FROM totals
+ORDER BY amount DESC, parent_company, offense_group
+"""

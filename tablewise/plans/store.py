@@ -6,10 +6,14 @@ only then reads the order and ship dates, so text that is no date stays missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import STORE_DATE_FORMATS, read_date_formats
+from tablewise.functions.numeric import pearson
 from tablewise.operators.clean import DEFAULT_ROWS_PER_BUCKET, forward_fill
 from tablewise.operators.distribution import (
     approx_quartiles,
@@ -19,11 +23,12 @@ from tablewise.operators.distribution import (
     pair_bins,
     stacked_histogram,
 )
-from tablewise.operators.profile import missing_profile, schema_profile
+from tablewise.operators.profile import missing_profile, numeric_columns, schema_profile
 from tablewise.operators.relate import sort_by_measure
 from tablewise.operators.summarize import crosstab_long, group_extremes, group_sum, mean_series, value_counts, value_shares
 from tablewise.session import load_table, materialize
 from tablewise.sources.catalog import save_table
+from tablewise.sources.csv import read_csv_inferred
 
 ORDER_COLUMN = "row_id"
 MEASURES = ["postal_code", "sales", "quantity", "discount", "profit"]
@@ -74,6 +79,32 @@ def profit_by_of(store: DataFrame, key: str) -> DataFrame:
     return sort_by_measure(totals.withColumn("margin_pct", margin), "profit", "value")
 
 
+def measure_correlations_of(clean: DataFrame, key: str = "category", exclude: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
+    """Pearson r of every pair of numeric columns per value of ``key``: (key, col_a, col_b, n, r).
+
+    The columns are chosen by their type. n counts the rows with both values. One partial-then-final aggregate has all pairs.
+    """
+    pairs = list(combinations(numeric_columns(clean, exclude), 2))
+    sums = clean.where(F.col(key).isNotNull()).groupBy(key).agg(*[x for i, (a, b) in enumerate(pairs) for x in (
+        F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"__n{i}"), pearson(a, b).alias(f"__r{i}"))])
+    return sums.select(key, F.inline(F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"__n{i}").alias("n"), F.col(f"__r{i}").alias("r"))
+                                               for i, (a, b) in enumerate(pairs)])))
+
+
+def ship_delay_of(raw: DataFrame) -> DataFrame:
+    """Days from order to shipment per ship mode: (ship_mode, days, n, share_within).
+
+    Reads the log as stored: a date filled from another row would give a delay that never was. Counts are taken before the
+    running share, so its window sees a row for each number of days only.
+    """
+    days = F.date_diff(F.col("ship_date"), F.col("order_date"))
+    counts = (read_store_dates(raw.select("ship_mode", "order_date", "ship_date")).select("ship_mode", days.alias("days"))
+              .dropna().groupBy("ship_mode", "days").agg(F.count(F.lit(1)).alias("n")))
+    mode = Window.partitionBy("ship_mode")
+    within = F.sum("n").over(mode.orderBy("days")) / F.sum("n").over(mode)
+    return counts.withColumn("share_within", within).orderBy("ship_mode", "days")
+
+
 def daily_totals_of(store: DataFrame) -> DataFrame:
     """Sales and postal-code sums per order date, newest first: (date, sales, postal_code_sum)."""
     return (store.where(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("date"))
@@ -99,6 +130,11 @@ def _clean_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_clean(spark, data_dir), "store_clean")
 
 
+def read_store_csv(spark: SparkSession, path: str, types_if_empty: Mapping[str, str] | None = None) -> DataFrame:
+    """The order log from a header CSV: measures and keys as numbers, dates still as text."""
+    return read_csv_inferred(spark, path, types_if_empty=types_if_empty)
+
+
 def store_clean(spark: SparkSession, data_dir: str, table: str = CLEAN_TABLE) -> DataFrame:
     """Clean the store log and save it as a table, replacing an earlier one; returns the saved rows."""
     return save_table(_clean(spark, data_dir), table)
@@ -149,6 +185,16 @@ def store_category_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame
     return crosstab_long(_clean(spark, data_dir), "category", "ship_mode")
 
 
+def store_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the store's measures move together within each product category."""
+    return measure_correlations_of(_clean(spark, data_dir))
+
+
+def store_ship_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ship mode takes, and what share is on its way within so many days."""
+    return ship_delay_of(_raw(spark, data_dir))
+
+
 def store_sales_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quartiles(_clean(spark, data_dir), "category", "sales")
 
@@ -368,3 +414,18 @@ dens AS (
 )
 SELECT category, point, gx AS x, density, density * n * (hi - lo) / 30 AS scaled FROM dens, b
 """
+
+STORE_CORRELATIONS_SQL = "WITH " + STORE_CLEAN_CTE + " " + " UNION ALL ".join(
+    f"""SELECT category, '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+        CASE WHEN regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 THEN corr({a}, {b}) END AS r FROM store WHERE category IS NOT NULL GROUP BY category"""
+    for a, b in combinations(["postal_code", "sales", "quantity", "discount", "profit"], 2))
+
+STORE_SHIP_DELAY_SQL = f"""
+WITH dated AS (SELECT ship_mode, {_store_date_sql("order_date")}, {_store_date_sql("ship_date")} FROM store_orders),
+counts AS (
+  SELECT ship_mode, CAST(date_diff('day', order_date, ship_date) AS INT) AS days, count(*) AS n FROM dated
+  WHERE ship_mode IS NOT NULL AND order_date IS NOT NULL AND ship_date IS NOT NULL GROUP BY ALL
+)
+SELECT ship_mode, days, n, sum(n) OVER (PARTITION BY ship_mode ORDER BY days) / sum(n) OVER (PARTITION BY ship_mode) AS share_within
+FROM counts ORDER BY ship_mode, days
+"""

@@ -1,7 +1,7 @@
 """Zip archives of text exports, read as lines on the executors.
 
 A zip cannot be split, so each archive is read by one task; parallelism comes from the number of
-archives. Members are streamed line by line and emitted in bounded batches, never extracted to
+archives, which are dealt out evenly first, since many small ones can lie in one file. Members are streamed line by line and emitted in bounded batches, never extracted to
 disk and never held whole as text.
 """
 
@@ -13,6 +13,8 @@ ARCHIVE_LINE_SCHEMA = "archive string, member string, line_no bigint, line strin
 
 # Lines emitted per Arrow batch.
 LINES_PER_BATCH = 50_000
+# Most tasks that archives are dealt to.
+MOST_TASKS = 20_000
 
 
 def archive_lines(archives: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
@@ -53,4 +55,6 @@ def archive_lines(archives: DataFrame, path_col: str = "path", content_col: str
         if rows:
             yield emit(rows)
 
-    return archives.select(path_col, content_col).mapInPandas(read_members, ARCHIVE_LINE_SCHEMA)
+    # Archives of a few kB give as many lines as files a hundred times their size, so Spark must not merge the tasks again.
+    tasks = min(max(archives.count(), 1), MOST_TASKS)
+    return archives.select(path_col, content_col).repartition(tasks).mapInPandas(read_members, ARCHIVE_LINE_SCHEMA)

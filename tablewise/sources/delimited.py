@@ -116,6 +116,26 @@ def parse_registry_lines(lines: DataFrame, headers: DataFrame | None = None) ->
     ])
 
 
+def rejected_registry_lines(lines: DataFrame, width: int = len(REGISTRY_FIELDS)) -> DataFrame:
+    """The lines that ``parse_registry_lines`` leaves out, other than headers: what they are and why.
+
+    Returns file_name, line_no, line, fields (tokens), reason (``blank``, ``short`` or ``long``) and id, the token where the
+    file's header has the study id, if the line reaches that far.
+    """
+    rejected = registry_lines_with_fields(lines).where(F.col("__n") != width)
+    reason = F.when(F.col("__text") == "", "blank").when(F.col("__n") < width, "short").otherwise("long")
+    return rejected.select("file_name", "line_no", "line", F.col("__n").cast("int").alias("fields"), reason.alias("reason"),
+                           _field_value(F.col(f"__pos_{REGISTRY_FIELDS[0]}")).alias("id"))
+
+
+def complete_headers(lines: DataFrame) -> DataFrame:
+    """Headers (file_name, __header) of the files whose first line has every field name of a registry export."""
+    headers = file_headers(with_text(lines))
+    # Scrubbed as a whole: what the scrub deletes is no delimiter.
+    missing = F.array_except(F.array(*map(F.lit, REGISTRY_HEADER)), registry_tokens(F.col("file_name"), scrub("__header")))
+    return headers.where(F.size(missing) == 0)
+
+
 def parse_registry_lines_ragged(lines: DataFrame, min_tokens: int = 11) -> DataFrame:
     """Registry records with at least ``min_tokens`` tokens; missing trailing fields are NULL.
 

@@ -5,17 +5,20 @@ All organisation names, ids and texts below are made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import io
 import os
+import random
 import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewise.plans.exports import latest_records_of, upsert_latest
 from tablewise.sources.archives import archive_lines
 from tablewise.sources.catalog import copy_table, list_tables, save_table
-from tablewise.sources.csv import read_csv_inferred
+from tablewise.sources.csv import files_with_broken_lines, read_csv_inferred
 from tablewise.sources.delimited import (
     PENALTY_FIELDS,
     REGISTRY_FIELDS,
@@ -238,6 +241,36 @@ def test_csv_reader_nulls_tokens_and_infers_integers(spark):
                     (5, "tail ", 3, None)]
 
 
+def test_csv_reader_infers_decimals_and_keeps_types_of_empty_columns(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "a b.csv")
+    rows = [("1", "1", "1.5", "12", "", ""), ("-2", "1e3", "-.5", "1x", "", "NA"), ("99999999999999999999", "2.", "NaN", "1\n", "", "")]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("big,sci,dec,text,none,gone\n" + "".join(",".join(f'"{v}"' if "\n" in v else v for v in r) + "\n" for r in rows))
+    df = read_csv_inferred(spark, path, types_if_empty={"gone": "double", "dec": "string"})
+    assert df.dtypes == [("big", "double"), ("sci", "double"), ("dec", "double"), ("text", "string"), ("none", "string"), ("gone", "double")]
+    assert sorted(map(tuple, df.collect())) == [(-2.0, 1000.0, -0.5, "1x", None, None), (1.0, 1.0, 1.5, "12", None, None), (1e20, 2.0, None, "1\n", None, None)]
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    r = random.Random(4)
+    values = [(k, r.gauss(0, 1e6), f'text "{k}", more') for k in range(30_000)]
+    for name, extra in (("plain.csv", "quoted"), ("broken.csv", "over\ntwo lines")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            csv.writer(fh, lineterminator="\n").writerows([("k", "x", "t"), *values, (-1, 0.5, extra)])
+    broken, plain = files_with_broken_lines(spark, folder)
+    assert [os.path.basename(p) for p in broken + plain] == ["broken.csv", "plain.csv"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        df = read_csv_inferred(spark, os.path.join(folder, "plain.csv"))
+        assert df.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(map(tuple, df.collect())) == [(-1, 0.5, "quoted"), *values]  # decimals come back equal
+        assert read_csv_inferred(spark, folder).groupBy("k").count().where("count <> 2").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def _record(spark, rows):
     cols = ["file_name", "line_no", *REGISTRY_FIELDS]
     data = [(f, n, rid, *[f"{tag}"] * (len(REGISTRY_FIELDS) - 1)) for f, n, rid, tag in rows]

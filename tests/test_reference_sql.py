@@ -32,6 +32,13 @@ CASES = [
     (exports.penalties_ingest, exports.PENALTIES_INGEST_SQL, False),
     (exports.trials_table_copy, exports.INGEST_SQL, False),
     (exports.trials_export_merge, exports.EXPORT_MERGE_SQL, False),
+    (exports.trials_quarantine, exports.QUARANTINE_SQL, False),
+    (exports.trials_reports_by_export_year, exports.REPORTS_BY_EXPORT_YEAR_SQL, False),
+    (registry.trials_condition_pairs, registry.CONDITION_PAIRS_SQL, True),
+    (registry.penalties_by_parent, registry.PENALTIES_BY_PARENT_SQL, True),
+    (store.store_correlations, store.STORE_CORRELATIONS_SQL, False),
+    (store.store_ship_delay, store.STORE_SHIP_DELAY_SQL, True),
+    (exports.tables_profile, exports.TABLES_PROFILE_SQL, False),
     (exports.table_shapes, exports.TABLE_SHAPES_SQL, False),
     (exports.trials_registry_year_counts, exports.REGISTRY_YEAR_COUNTS_SQL, True),
     (registry_stream.trials_completed_by_month_stream, registry_stream.STREAM_COMPLETED_BY_MONTH_SQL, True),
