@@ -29,19 +29,20 @@ def fill_with_mode(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.coalesce(F.col(column), mode))
 
 
-def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """Bucket number of each row: equal-width ranges of ``order_col``, monotone in it.
+def with_order_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+    """Add ``__bucket``, which rises with ``order_col``, and return the number of buckets with it.
 
-    Bounds come from the data (minimum, maximum and count) as one scalar subquery, so with a unique,
-    roughly dense key every bucket holds about ``rows_per_bucket`` rows and no bucket can be skewed
-    by a hot key.
+    Buckets are cut at approximate quantiles of the key, so each holds about ``rows_per_bucket`` rows wherever the keys lie; a
+    few far ones do not push all others together. Rows that share a key share a bucket.
     """
-    o = F.col(order_col)
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(rows_per_bucket))))
-    span = (F.max(o) - F.min(o) + F.lit(1)).cast("double")
-    stats = df.agg(F.struct(F.min(o).alias("lo"),
-                            F.greatest(F.lit(1), F.ceil(span / n_buckets)).alias("width"))).scalar()
-    return F.floor((o - stats["lo"]) / stats["width"]).cast("long")
+    buckets = -(-df.count() // rows_per_bucket)
+    if buckets <= 1:
+        return df.withColumn("__bucket", F.lit(0)), 1
+    cuts = df.agg(F.percentile_approx(order_col, [k / buckets for k in range(1, buckets)], 20 * buckets)).scalar()
+    # Binary search for the number of cuts that are not beyond the key.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range((buckets - 1).bit_length()))])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("__cuts", at + step - 1) <= F.col(order_col), at + step).otherwise(at))
+    return df.withColumn("__cuts", cuts).withColumn("__bucket", place).drop("__cuts"), buckets
 
 
 def forward_fill(
@@ -54,37 +55,24 @@ def forward_fill(
 
     Distributed without ever moving the table into one partition:
 
-    1. rows fall into buckets that are monotone in the order key (``order_buckets``);
-    2. one window pass, partitioned by bucket and ordered by the key, fills each bucket from its
-       own rows and marks each bucket's last row, which then holds the bucket's last present value
-       of every column;
-    3. those last rows (one per bucket) are carried across earlier buckets by a window over that
-       small table and joined back by bucket. The window output is already partitioned and sorted
-       by bucket, so the join moves only the small table.
+    1. rows fall into buckets of even size that rise with the order key (``with_order_bucket``);
+    2. one aggregate finds each bucket's last present value of every column, and a window over that table of a row for
+       each bucket carries them on to later buckets;
+    3. a window by bucket fills each bucket from its own rows. Its output is already dealt out by bucket, so joining the
+       carried values moves only the small table.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c != order_col]
-    tagged = df.withColumn("__bucket", order_buckets(df, order_col, rows_per_bucket))
-    ordered = Window.partitionBy("__bucket").orderBy(order_col)
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    filled = tagged.select(*[
-        F.last(F.col(c), ignorenulls=True).over(running).alias(c) if c in cols else F.col(c)
-        for c in df.columns
-    ], "__bucket", F.lead(F.lit(1)).over(ordered).isNull().alias("__last"))
+    tagged, buckets = with_order_bucket(df, order_col, rows_per_bucket)
+    running = Window.partitionBy("__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    filled = tagged.select("__bucket", *[F.last(c, ignorenulls=True).over(running).alias(c) if c in cols else F.col(c) for c in df.columns])
+    if buckets == 1:
+        return filled.drop("__bucket")
 
+    last = tagged.groupBy("__bucket").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in cols])
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = filled.where(F.col("__last")).select("__bucket", *[
-        F.last(F.col(c), ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols
-    ])
-    joined = filled.join(carry, "__bucket", "left")
-    return joined.select(*[
-        F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in cols else F.col(c)
-        for c in df.columns
-    ])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove repeated whole records."""
-    return df.distinct()
+    carried = last.select("__bucket", *[F.last(c, ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols])
+    joined = filled.join(carried, "__bucket", "left")
+    return joined.select(*[F.coalesce(c, f"__carry_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def subtract_values(df: DataFrame, other: DataFrame, column: str) -> DataFrame:

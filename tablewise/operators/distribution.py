@@ -159,37 +159,28 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
     thousand draws would land on the wrong atom); otherwise resamples of size n with replacement
     are drawn: at least ``replicates``, and up to ``BOOTSTRAP_MAX_RESAMPLES`` for groups with few
     distinct values, whose skewed tails need them. A larger group is never gathered in one task: it
-    is split into hash chunks and resampled with independent Poisson(c) weights per value (the
-    Poisson bootstrap, equivalent at such sizes), and the chunks' weighted sums are added per
-    replicate. lo and hi are the tail percentiles of the bootstrap means, widened if needed to
-    contain the mean; a group of one value gets lo = hi = mean.
+    is split into hash chunks. Each resample's n draws are dealt to the chunks first, by the rows
+    that they hold, and then drawn within each chunk, which is the same resampling in two steps;
+    the chunks' sums are added per replicate. lo and hi are the tail percentiles of the bootstrap
+    means, widened if needed to contain the mean; a group of one value gets lo = hi = mean.
     """
     # Helpers live inside the job so that executors receive them with the tasks.
-    def _weighted_sums(x: np.ndarray, c: np.ndarray, replicates: int, seed: int, exact: bool):
-        """Sum of w*x and of w per replicate.
-
-        ``exact``: w ~ Multinomial(n, c/n), a resample of size n with replacement. Otherwise
-        w ~ Poisson(c) independently per value, which lets a group be split across chunks.
-        """
+    def _resampled_sums(x: np.ndarray, c: np.ndarray, draws: np.ndarray, seed: int):
+        """Sum of each resample: ``draws[i]`` values drawn with replacement from x, which occur c times."""
         rng = np.random.default_rng(seed)
-        sx = np.empty(replicates)
-        sw = np.empty(replicates)
-        n = int(c.sum())
-        block = max(1, BOOTSTRAP_BLOCK_CELLS // max(1, len(x), n if exact and n <= 4 * len(x) else 1))
-        for start in range(0, replicates, block):
-            stop = min(replicates, start + block)
-            if exact and n <= 4 * len(x):
-                picks = rng.choice(len(x), size=(stop - start, n), p=c / n)
-                sx[start:stop] = x[picks].sum(axis=1)
-                sw[start:stop] = n
-                continue
-            if exact:
-                w = rng.multinomial(n, c / n, size=stop - start).astype(np.float64)
+        sums = np.empty(len(draws))
+        rows, most = int(c.sum()), int(draws.max())
+        equal = bool((draws == most).all())
+        few = equal and most <= 4 * len(x)
+        block = max(1, BOOTSTRAP_BLOCK_CELLS // max(1, len(x), most if few else 1))
+        for start in range(0, len(draws), block):
+            part = draws[start:start + block]
+            if few:
+                sums[start:start + block] = x[rng.choice(len(x), size=(len(part), most), p=c / rows)].sum(axis=1)
             else:
-                w = rng.poisson(c[None, :], size=(stop - start, len(x))).astype(np.float64)
-            sx[start:stop] = w @ x
-            sw[start:stop] = w.sum(axis=1)
-        return sx, sw
+                weights = rng.multinomial(most, c / rows, size=len(part)) if equal else rng.multinomial(part, c / rows)
+                sums[start:start + block] = weights.astype(np.float64) @ x
+        return sums
 
     def _exact_limits(x: np.ndarray, c: np.ndarray, level: float):
         """Tail percentiles of the exact bootstrap distribution of the mean, or None if too costly.
@@ -235,13 +226,9 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
             return float(lo) / n, float(hi) / n
         return None
 
-    def _interval(sx: np.ndarray, sw: np.ndarray, level: float):
-        keep = sw > 0
-        if not keep.any():
-            return None, None
-        means = sx[keep] / sw[keep]
+    def _interval(sums: np.ndarray, n: int, level: float):
         tail = (1.0 - level) / 2.0 * 100.0
-        lo, hi = np.percentile(means, [tail, 100.0 - tail])
+        lo, hi = np.percentile(sums / n, [tail, 100.0 - tail])
         return float(lo), float(hi)
 
     keys = list(keys)
@@ -262,8 +249,7 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
     key_fields = [df.schema[k] for k in keys]
     single_schema = T.StructType(key_fields + [T.StructField("lo", T.DoubleType()),
                                                T.StructField("hi", T.DoubleType())])
-    partial_schema = T.StructType(key_fields + [T.StructField("__sx", T.ArrayType(T.DoubleType())),
-                                                T.StructField("__sw", T.ArrayType(T.DoubleType()))])
+    partial_schema = T.StructType(key_fields + [T.StructField("__sums", T.ArrayType(T.DoubleType())), T.StructField("__n", T.LongType())])
 
     def seed_of(key_values, chunk: int) -> int:
         material = repr([*key_values, int(chunk), base_seed])
@@ -271,31 +257,31 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
 
     def whole_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for key_values, g in pdf.groupby(keys, sort=False, dropna=False):
+        # In order of value, so that a seed gives the same draws however the rows arrive.
+        for key_values, g in pdf.sort_values("__x").groupby(keys, sort=False, dropna=False):
             key_values = key_values if isinstance(key_values, tuple) else (key_values,)
             x, c = g["__x"].to_numpy(np.float64), g["__c"].to_numpy(np.float64)
             limits = _exact_limits(x, c, level)
             if limits is None:
                 draws = max(replicates, min(BOOTSTRAP_MAX_RESAMPLES, BOOTSTRAP_RESAMPLE_CELLS // len(x)))
-                limits = _interval(*_weighted_sums(x, c, draws, seed_of(key_values, 0), True), level)
+                n = int(c.sum())
+                limits = _interval(_resampled_sums(x, c, np.full(draws, n), seed_of(key_values, 0)), n, level)
             rows.append((*key_values, *limits))
         return pd.DataFrame(rows, columns=[*keys, "lo", "hi"])
 
-    def chunk_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        key_values = tuple(pdf[k].iloc[0] for k in keys)
-        sx, sw = _weighted_sums(pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64),
-                                replicates, seed_of(key_values, pdf["__chunk"].iloc[0]), False)
-        out = {k: [v] for k, v in zip(keys, key_values)}
-        out.update(__sx=[sx.tolist()], __sw=[sw.tolist()])
-        return pd.DataFrame(out)
+    def chunk_sums(pdf: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        key_values, chunk = tuple(group[k].iloc[0] for k in keys), int(group["__chunk"].iloc[0])
+        held = np.array(group["__held"].iloc[0])
+        # All chunks of a group deal out the same draws.
+        dealt = np.random.default_rng(seed_of(key_values, -1)).multinomial(held.sum(), held / held.sum(), size=replicates)
+        place = list(group["__chunks"].iloc[0]).index(chunk)
+        pdf = pdf.sort_values("__x")
+        sums = _resampled_sums(pdf["__x"].to_numpy(np.float64), pdf["__c"].to_numpy(np.float64), dealt[:, place], seed_of(key_values, chunk))
+        return pd.DataFrame({k: [v] for k, v in zip(keys, key_values)} | {"__sums": [sums.tolist()], "__n": [int(held[place])]})
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        sx = np.sum(np.stack(pdf["__sx"].to_list()), axis=0)
-        sw = np.sum(np.stack(pdf["__sw"].to_list()), axis=0)
-        lo, hi = _interval(sx, sw, level)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(lo=[lo], hi=[hi])
-        return pd.DataFrame(out)
+        lo, hi = _interval(np.sum(np.stack(pdf["__sums"].to_list()), axis=0), int(pdf["__n"].sum()), level)
+        return pd.DataFrame({k: [pdf[k].iloc[0]] for k in keys} | {"lo": [lo], "hi": [hi]})
 
     # Small groups travel together: each Python call handles a batch of whole groups, and the
     # number of batches grows with the data so that a batch stays near BOOTSTRAP_BATCH_VALUES rows.
@@ -309,8 +295,11 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
               .withColumn("__batch", F.pmod(F.xxhash64(*keys), batches))
               .repartition(parallel, "__batch")
               .groupBy("__batch").applyInPandas(whole_groups, single_schema))
-    multi = (chunked.where(F.col("__chunks") > 1).select(*cols)
-             .groupBy(*keys, "__chunk").applyInPandas(chunk_sums, partial_schema)
+    large = chunked.where(F.col("__chunks") > 1).select(*cols)
+    held = F.sort_array(F.collect_list(F.struct("__chunk", "__held")))
+    shares = (large.groupBy(*keys, "__chunk").agg(F.sum("__c").cast("bigint").alias("__held")).groupBy(*keys).agg(held.alias("__all"))
+              .select(*[F.col(k).alias(k) for k in keys], F.explode("__all.__chunk").alias("__chunk"), F.col("__all.__chunk").alias("__chunks"), F.col("__all.__held").alias("__held")))
+    multi = (large.groupBy(*keys, "__chunk").cogroup(shares.groupBy(*keys, "__chunk")).applyInPandas(chunk_sums, partial_schema)
              .groupBy(*keys).applyInPandas(combine, single_schema))
     bands = single.unionByName(multi)
     return (exact.join(bands, keys, "inner")

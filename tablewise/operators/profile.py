@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tablewise.functions.dates import midnight_seconds, seconds_to_local_datetime
 from tablewise.functions.numeric import pearson, percent
-from tablewise.operators.clean import DEFAULT_ROWS_PER_BUCKET, order_buckets
+from tablewise.operators.clean import DEFAULT_ROWS_PER_BUCKET, with_order_bucket
 from tablewise.operators.quantiles import QUARTILES, exact_quantiles
 
 
@@ -185,7 +185,7 @@ def missing_map(df: DataFrame, order_col: str, bands: int = 100,
     per_key = df.groupBy(order_col).agg(F.count(F.lit(1)).alias("__m"), *[
         F.sum(F.col(f"`{c}`").isNull().cast("long")).alias(f"__z{i}") for i, c in enumerate(cols)
     ])
-    keyed = per_key.withColumn("__bucket", order_buckets(per_key, order_col, rows_per_bucket))
+    keyed, _ = with_order_bucket(per_key, order_col, rows_per_bucket)
     before_bucket = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (keyed.groupBy("__bucket").agg(F.sum("__m").alias("__bm"))
                .select("__bucket", F.coalesce(F.sum("__bm").over(before_bucket), F.lit(0)).alias("__off")))

@@ -72,17 +72,16 @@ def group_extremes(df: DataFrame, key: str, measures: Sequence[str]) -> DataFram
     return grouped.select(F.col(key), F.inline(rows))
 
 
-def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
+def crosstab_long(df: DataFrame, row: str, col: str, blocks: int = 32) -> DataFrame:
     """Two-way counts in long form with every (row value, column value) pair listed, 0 if empty.
 
-    Rows with a NULL in either column are left out. The distinct column values are gathered into
-    one sorted array, taken from the counts, and exploded per row value, so no cross join is planned.
+    Rows with a NULL in either column are left out. The distinct column values are dealt to numbered blocks, and each row
+    value meets them block by block, so neither a task nor the driver ever holds them all.
     """
     both = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     counts = both.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
-    col_values = counts.agg(F.sort_array(F.collect_set(col))).scalar()
-    grid = (counts.select(row).distinct()
-            .select(F.col(row), F.explode(col_values).alias(col)))
+    dealt = counts.select(col).distinct().withColumn("__block", F.pmod(F.xxhash64(col), F.lit(blocks)).cast("int"))
+    grid = counts.select(row).distinct().withColumn("__block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(dealt, "__block")
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.dates import read_date_cast, read_date_formats, read_mdy_strict
 from tablewise.functions.numeric import percent_half_up
 from tablewise.functions.text import scrub, split_literal, strip_one_cr
-from tablewise.operators.clean import fill_with_mode, forward_fill, subtract_values
+from tablewise.operators.clean import fill_with_mode, forward_fill, subtract_values, with_order_bucket
 from tablewise.operators.distribution import stacked_histogram
 from tablewise.operators.profile import correlation_matrix, describe_numeric, duplicate_count, schema_profile
 from tablewise.operators.relate import flag_top, top_k
@@ -31,6 +32,17 @@ def test_forward_fill_keeps_leading_gaps_and_blank_text(spark):
     assert [(r.s, r.t) for r in out] == [(None, None), ("", "x"), ("", "x"), ("b", "x")]
 
 
+def test_one_far_key_does_not_crowd_the_buckets(spark):
+    rows = [(k, k if k % 3 else None) for k in range(10_000)] + [(10**15, None)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    tagged, buckets = with_order_bucket(df, "k", rows_per_bucket=500)
+    sizes = [r["count"] for r in tagged.groupBy("__bucket").count().collect()]
+    assert buckets == 21 and max(sizes) < 600 and sum(sizes) == 10_001
+    assert tagged.groupBy("__bucket").agg(F.min("k").alias("a"), F.max("k").alias("b")).orderBy("a").where("b - a > 600 and b < 10000").count() == 0
+    filled = {r.k: r.v for r in forward_fill(df, "k", rows_per_bucket=500).collect()}
+    assert filled == {k: None if k == 0 else v if v is not None else min(k - 1, 9998) for k, v in rows}
+
+
 def test_forward_fill_does_not_depend_on_bucket_size(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/store_orders.parquet")
     one = forward_fill(raw, "row_id", rows_per_bucket=10_000_000).collect()
@@ -189,3 +201,10 @@ def test_missing_map_with_fewer_rows_than_bands(spark):
     rows = {(r.band, r.column_name): r.missing_fraction for r in missing_map(df, "k", bands=7).collect()}
     # Rows 1-3 fall in bands floor((r - 1) * 7 / 3) + 1 = 1, 3 and 5.
     assert rows == {(1, "k"): 0.0, (1, "v"): 1.0, (3, "k"): 0.0, (3, "v"): 1.0, (5, "k"): 0.0, (5, "v"): 0.0}
+
+
+def test_crosstab_in_blocks_lists_every_pair(spark):
+    df = spark.range(300).select((F.col("id") % 7).alias("a"), F.concat(F.lit("c"), F.col("id") % 50).alias("b"))
+    got = crosstab_long(df, "a", "b").collect()
+    want = Counter((i % 7, f"c{i % 50}") for i in range(300))
+    assert len(got) == 350 and {(r.a, r.b): r.n for r in got} == {(a, f"c{b}"): want[a, f"c{b}"] for a in range(7) for b in range(50)}
