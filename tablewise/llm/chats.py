@@ -15,7 +15,8 @@ from tablewise.session import materialize
 
 def longest_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, n_turns and copies of the conversations that no other continues; of equal ones the smallest id stays."""
-    content = F.struct("role", "text")
+    # Spark's hash skips nulls, so a flag tells where one stands.
+    content = F.struct(F.col("role").isNull(), "role", F.col("text").isNull(), "text")
     rows = turns.select("conv_id", "turn", F.xxhash64(content).alias("a"), F.xxhash64(F.lit(1), content).alias("b")).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "a", "b")
     rows = rows.withColumn("k", F.row_number().over(order))

@@ -31,7 +31,7 @@ from tablewise.session import materialize, temporary_tables
 
 LONG_LIST = 500
 PARTS = 8
-#: Places to read in texts are sent to every executor up to this number, at about 24 bytes each.
+#: Places to read in texts are sent to every executor up to this number, at about 40 bytes each.
 BROADCAST_PLACES = 1_000_000
 
 
@@ -54,22 +54,33 @@ def _anchor_rows(length: int):
     return run
 
 
+AROUND = "list long, id long, at long, low long, high long, left binary, right binary"
+
+
 def _surroundings(length: int):
-    """From (id, text, places) the bytes around each place, those before it read backwards."""
+    """From (id, text, places) a row for each place (list, at, low, high) with the bytes around it, those before it read backwards."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 data = batch.column(1)[row].as_py().encode()
-                places = batch.column(2)[row].as_py()
+                places = batch.column(2)[row].values
                 for k in range(0, len(places), 5000):
-                    some = places[k:k + 5000]
+                    some = places.slice(k, 5000)
+                    at = some.field("at").to_pylist()
                     yield pa.record_batch(
-                        [pa.array([batch.column(0)[row].as_py()] * len(some), pa.int64()), pa.array(some, pa.int64()),
-                         pa.array([data[max(0, p - length + GRAM):p][::-1] for p in some], pa.binary()),
-                         pa.array([data[p:p + length] for p in some], pa.binary())], names=["id", "at", "left", "right"])
+                        [some.field("list"), pa.array([batch.column(0)[row].as_py()] * len(some), pa.int64()), some.field("at"), some.field("low"), some.field("high"),
+                         pa.array([data[max(0, p - length + GRAM):p][::-1] for p in at], pa.binary()), pa.array([data[p:p + length] for p in at], pa.binary())],
+                        names=["list", "id", "at", "low", "high", "left", "right"])
     return run
 
 
+def _around(docs: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+    """The members of lists with their surroundings, read from the texts when they are needed and never stored."""
+    places = lists.groupBy("id").agg(F.collect_list(F.struct("list", "at", "low", "high")).alias("places"))
+    places = F.broadcast(places) if has_at_most(lists, BROADCAST_PLACES) else places
+    return docs.join(places, "id").select("id", "text", "places").mapInArrow(_surroundings(length), AROUND)
+
+
 def _shared_strings(length: int):
     """From one list (id, at, left, right) the span around each anchor that other members share."""
     def run(table: pa.Table) -> pa.Table:
@@ -152,18 +163,14 @@ def repeated_spans(docs: DataFrame, length: int, keep: Callable[[DataFrame], Dat
     several = kinds.groupBy(F.col("key").alias("list")).agg(F.count("*").alias("members")).where("members > 1")
     lists = kinds.select("first.*", F.col("key").alias("list"), F.lit(0).cast("long").alias("low"), F.lit(length - GRAM).cast("long").alias("high"))
     lists = keep(lists.join(several, "list"))
-    places = lists.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("places"))
-    places = F.broadcast(places) if has_at_most(lists, BROADCAST_PLACES) else places
-    around = docs.join(places, "id").select("id", "text", "places").mapInArrow(_surroundings(length), "id long, at long, left binary, right binary")
-    around = keep(around)
 
     while True:
-        short = lists.where(F.col("members") <= LONG_LIST).select("list", "id", "at").join(around, ["id", "at"])
+        short = _around(docs, lists.where(F.col("members") <= LONG_LIST), length).select("list", "id", "at", "left", "right")
         spans = spans.union(short.groupBy("list").applyInArrow(_shared_strings(length), "id long, start long, end long"))
         crowded = lists.where(F.col("members") > LONG_LIST)
         if crowded.isEmpty():
             return spans
-        parts = crowded.select("id", "at", "low", "high").join(around, ["id", "at"]).select("id", "at", "low", "high", "left", "right")
+        parts = _around(docs, crowded, length).select("id", "at", "low", "high", "left", "right")
         parts = keep(parts.mapInArrow(_split(length), "id long, at long, low long, high long, list long, reach long, start long, end long"))
         alike = parts.groupBy("list", "reach").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "low", "high")).alias("first"))
         alike = keep(alike)

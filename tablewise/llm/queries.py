@@ -41,8 +41,8 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when strings of 400 bytes that repeat anywhere are removed."""
-    return passages.remove_repeated_passages(load_table(spark, data_dir, "documents")).drop("text")
+    """What each document loses when strings of 400 bytes that repeat anywhere are removed, and the text that is left."""
+    return passages.remove_repeated_passages(load_table(spark, data_dir, "documents"))
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 The best segmentation of a word is the one whose pieces have the highest total score. An Aho-Corasick
 automaton names all pieces that end at each character; dynamic programming carries the best score and the
 number of pieces that gave it. Ties go to the longer last piece. A character that no piece covers costs ten
-more than the worst piece and counts as its bytes. Pieces never cross a space, so words count on their own.
+more than the worst piece and counts as its bytes. No piece has a space after another character, so each word
+counts on its own, together with all spaces before it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -29,7 +31,7 @@ def read_pieces(model_path: str) -> list[tuple[str, float]]:
 
 
 class WordCounts(dict):
-    """Number of tokens by word, worked out when a word is first asked for."""
+    """Number of tokens by word, worked out when a word is first asked for; one space before it is understood."""
 
     def __init__(self, pieces: list[tuple[str, float]]):
         super().__init__()
@@ -40,7 +42,7 @@ class WordCounts(dict):
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
-        text = "\u2581" + word
+        text = "\u2581" + word.replace(" ", "\u2581")
         n = len(text)
         ending: list[list[tuple[int, float]]] = [[] for _ in range(n)]
         for last, piece in self.automaton.iter(text):
@@ -68,7 +70,10 @@ class WordCounts(dict):
     def of(self, text: str | None) -> int:
         if not text:
             return 0
-        return sum(map(self.__getitem__, text.removeprefix(" ").split(" ")))
+        text = text.removeprefix(" ")
+        if "  " not in text and text[-1:] not in ("", " ") and text[:1] != " ":
+            return sum(map(self.__getitem__, text.split(" ")))
+        return sum(self[part[1:]] for part in re.findall(" +[^ ]*", " " + text))
 
 
 _counters: dict[int, WordCounts] = {}

@@ -38,8 +38,9 @@ def docs(spark, texts):
 
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(docs, texts):
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # of the vocabulary's own library
     with open(RANKS) as lines:
-        encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.parse_ranks(lines.read()), special_tokens={})
+        encoding = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=byte_pairs.parse_ranks(lines.read()), special_tokens={})
     coded = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, RANKS), RANKS)
     got = {r.doc_id: (r.tokens, bytes(r.decoded)) for r in coded.collect()}
     assert got == {i: (encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts}
@@ -51,9 +52,10 @@ def test_counts_equal_those_of_the_library(docs, texts):
     low = min(s for _, s in pieces)
     model = models.Unigram([("<unk>", low), *pieces, *((f"<0x{i:02X}>", low) for i in range(256))], unk_id=0, byte_fallback=True)
     library = Tokenizer(model)
-    library.pre_tokenizer = pre_tokenizers.Metaspace(replacement="\u2581", prepend_scheme="always", split=True)
+    library.pre_tokenizer = pre_tokenizers.Metaspace(replacement="\u2581", prepend_scheme="always", split=False)
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, PIECES).collect()}
     assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in texts}
+    assert token_counts.WordCounts(pieces).of("a    b") == 3
 
 
 def test_quality_counts_and_verdicts(spark):
@@ -96,6 +98,13 @@ def test_only_the_longest_snapshot_of_a_chat_is_rendered(spark):
     assert render_conversations(turns.limit(0)).count() == 0
 
 
+def test_a_missing_role_is_not_a_missing_text(spark):
+    # Turns are made up for the test.
+    rows = [(1, 0, None, "user"), (2, 0, "user", None), (2, 1, "assistant", "hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r.conv_id for r in render_conversations(turns).collect()} == {1, 2}
+
+
 def test_rules_decide_and_trees_learn_from_them(spark):
     urls = [None, "", "no address", "http://A.com", "http://a.com/x?y", "https://m.example.com/en/1", "http://www.EXAMPLE.com/en/2#z", "x://b.net/fr/", "x://bnet/fr/"]
     urls += [f"http://s{i}.example.com/{'en' if i % 2 else 'de'}/{i}" for i in range(60)] + [f"http://t{i}.org/en/{i}" for i in range(9)]
