@@ -16,6 +16,10 @@ from tablewise.llm.queries import tokenizer_file
 from tablewise.session import load_table, materialize
 
 
+#: Bytes from which a repeated passage goes: less than fifty words of most languages take.
+PASSAGE = 240
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(kept.select("row_key"), "row_key", "left_semi").select(*docs.columns)
 
@@ -38,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that repeat; ``n_chars`` follows the text."""
     others = docs.drop("text", "n_chars")
-    cut = passages.remove_repeated_passages(docs, "row_key").select("row_key", "text", F.char_length("text").cast("long").alias("n_chars"))
+    cut = passages.remove_repeated_passages(docs, "row_key", length=PASSAGE).select("row_key", "text", F.char_length("text").cast("long").alias("n_chars"))
     return others.join(cut, "row_key").select(*docs.columns)
 
 
