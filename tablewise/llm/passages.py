@@ -31,8 +31,8 @@ from tablewise.session import materialize, temporary_tables
 
 LONG_LIST = 500
 PARTS = 8
-#: Places to read in texts are sent to every executor up to this number, at about 40 bytes each.
-BROADCAST_PLACES = 1_000_000
+#: Places to read in texts are sent to every executor up to this number, at about 100 bytes each.
+BROADCAST_PLACES = 200_000
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -166,7 +166,8 @@ def repeated_spans(docs: DataFrame, length: int, keep: Callable[[DataFrame], Dat
 
     while True:
         short = _around(docs, lists.where(F.col("members") <= LONG_LIST), length).select("list", "id", "at", "left", "right")
-        spans = spans.union(short.groupBy("list").applyInArrow(_shared_strings(length), "id long, start long, end long"))
+        # Written in each round, so that an executor holds the places of one round only.
+        spans = spans.union(keep(short.groupBy("list").applyInArrow(_shared_strings(length), "id long, start long, end long")))
         crowded = lists.where(F.col("members") > LONG_LIST)
         if crowded.isEmpty():
             return spans
