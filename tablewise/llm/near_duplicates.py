@@ -8,8 +8,9 @@ Candidates come from inverted lists, value to texts. Each text enters only the l
 so many that two texts with ``SHARED`` common values must meet in one of them. A line or passage found in
 a great many texts therefore brings no pairs, unless texts consist mostly of such matter. Those few are
 searched again by their whole sets, with the same prefix rule and exact bounds. In long lists that are left,
-texts are compared with a leader first; Jaccard distance obeys the triangle inequality, which rules out
-nearly all other pairs. All candidates are confirmed on full sets.
+texts are compared with a leader first; Jaccard distance obeys the triangle inequality, and texts that are
+closer to each other than to the leader share many of their differences from it. Both rule out nearly all
+other pairs. All candidates are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -133,17 +134,47 @@ def _by_leaders(lists: DataFrame, sets: DataFrame, keep: Keep) -> tuple[DataFram
     return links, lists
 
 
-def _beyond_leaders(measured: DataFrame, groups: DataFrame) -> DataFrame:
+def _differences(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (leader, id, n, d) once for each shingle that only the text or only its leader has.
+
+    ``differ`` is the number of these shingles and ``led`` the leader's number of shingles.
+    """
+    own = sets.select("id", F.col("shingles").alias("own"))
+    led = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("others"))
+    both = rows.join(own, "id").join(led, "leader")
+    values = F.concat(F.array_except("own", "others"), F.array_except("others", "own"))
+    both = both.select("leader", "id", "n", "d", F.size("others").alias("led"), values.alias("values"))
+    return both.select("leader", "id", "n", "d", "led", F.size("values").alias("differ"), F.explode("values").alias("value"))
+
+
+def _without_commonest(differences: DataFrame, lists: DataFrame, spare: str) -> DataFrame:
+    """Each text's differences that occur in ``lists``, less the ``spare`` commonest of them."""
+    counted = differences.join(lists, ["leader", "value"]).withColumn("spare", F.expr(spare).cast("int"))
+    ranked = counted.groupBy("leader", "id", "n", "d", "spare").agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("values"))
+    first = F.slice("values", F.lit(1), F.greatest(F.size("values") - F.col("spare"), F.lit(0)))
+    return ranked.select("leader", "id", "n", "d", F.explode(first).alias("v")).select("leader", "id", "n", "d", "v.value")
+
+
+def _beyond_leaders(measured: DataFrame, groups: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
     """Pairs that may still join two groups: a text linked with a leader, and one near that leader in another group.
 
-    Texts within a quarter of each other differ by at most a quarter in their distance to any leader.
+    Texts within a quarter of each other differ by at most a quarter in their distance to any leader. They also
+    share differences from it. Sets of sizes A and B are linked if at most (A + B) / 7 shingles are in only one of
+    them. So if B differs from the leader's L by more than (B + L) / 7 and A in x shingles, a linked pair shares more than
+    (7x + L - A) / 14 of these differences; seen from B with y, at least (7y - L - B) / 14. Each side therefore looks up
+    its rarest differences only and can spare that many less one: mostly those words that a text alone has changed remain.
     """
     group = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
-    inner = measured.where("linked").select("leader", F.col("id").alias("a"), F.col("n").alias("na"), F.col("d").alias("da"))
     outer = measured.where("not linked and d <= 0.5000001").join(group("leader"), "leader", "left").join(group("id"), "id", "left")
-    outer = outer.where("coalesce(leader_group, leader) <> coalesce(id_group, id)")
-    outer = outer.select("leader", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("d").alias("db"))
-    near = inner.join(outer, "leader").where("db - da <= 0.2500001 and 4 * least(na, nb) >= 3 * greatest(na, nb)")
+    outer = outer.where("coalesce(leader_group, leader) <> coalesce(id_group, id)").select("leader", "id", "n", "d")
+    outer = keep(_differences(outer, sets))
+    lists = keep(outer.groupBy("leader", "value").agg(F.count("*").alias("texts")))
+    inner = measured.where("linked").select("leader", "id", "n", "d").join(lists.select("leader").distinct(), "leader", "left_semi")
+    inner = _without_commonest(_differences(inner, sets), lists, "floor((7 * differ + led - n) / 14)")
+    outer = _without_commonest(outer, lists, "greatest(ceil((7 * differ - led - n) / 14) - 1, 0)")
+    inner = inner.select("leader", "value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("d").alias("da"))
+    outer = outer.select("leader", "value", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("d").alias("db"))
+    near = inner.join(outer, ["leader", "value"]).where("db - da <= 0.2500001 and 4 * least(na, nb) >= 3 * greatest(na, nb)")
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -188,7 +219,7 @@ def _linked(plain: DataFrame, keep: Keep) -> DataFrame:
     found = _measure(candidates.distinct(), sets).where(LINKED).select("a", "b")
     if measured is not None:
         found = keep(found.union(measured.where("linked").select("leader", "id")).distinct())
-        further = _beyond_leaders(measured, connected_components(found, keep))
+        further = _beyond_leaders(measured, connected_components(found, keep), sets, keep)
         found = found.union(_measure(further, sets).where(LINKED).select("a", "b"))
 
     groups = connected_components(found, keep).withColumnRenamed("id", "class")
