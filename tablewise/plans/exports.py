@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.dates import MONTH_LABELS, month_text, year_text
@@ -127,6 +127,36 @@ def table_shapes_of(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def export_changes_of(records: DataFrame) -> DataFrame:
+    """What each yearly export changed against the one before: (export_year, id, field, change, old_value, new_value).
+
+    A study only in the later export is ``new``, one only in the earlier is ``gone``; in both, every field whose value differs
+    is ``changed``. Exports join lists differently, so spaces and ``|`` do not count. Each record goes once to its own year and
+    once to the next, where one grouping puts both states of a study side by side; the exports are never joined.
+    """
+    fields = REGISTRY_FIELDS[1:]
+    records = records.withColumn("export_year", export_year()).where(F.col("export_year").isNotNull())
+    latest = (records.groupBy("export_year", "id").agg(F.max_by(F.struct(*fields), F.struct("file_name", "line_no")).alias("record")))
+    years = records.select("export_year").distinct()
+    order = Window.orderBy("export_year")
+    years = years.select("export_year", F.lag("export_year").over(order).alias("before"), F.lead("export_year").over(order).alias("after"))
+    sides = F.array(F.struct(F.when(F.col("before").isNotNull(), F.col("export_year")).alias("year"), F.lit(True).alias("later")),
+                    F.struct(F.col("after").alias("year"), F.lit(False).alias("later")))
+    states = latest.join(years, "export_year").select("id", "record", F.inline(sides)).where("year IS NOT NULL")
+    both = states.groupBy("year", "id").agg(F.max(F.when(~F.col("later"), F.col("record"))).alias("old"), F.max(F.when(F.col("later"), F.col("record"))).alias("new"))
+
+    def difference(field, change, old, new):
+        return F.struct(F.lit(field).alias("field"), F.lit(change).alias("change"), old.alias("old_value"), new.alias("new_value"))
+
+    none = F.lit(None).cast("string")
+    differences = F.array(*[difference(f, "changed", F.col(f"old.{f}"), F.col(f"new.{f}")) for f in fields])
+    plain = lambda value: F.translate(value, "| ", "")
+    changed = F.filter(differences, lambda d: ~plain(d["old_value"]).eqNullSafe(plain(d["new_value"])))
+    found = (F.when(F.col("old").isNull(), F.array(difference("id", "new", none, F.col("id"))))
+             .when(F.col("new").isNull(), F.array(difference("id", "gone", F.col("id"), none))).otherwise(changed))
+    return both.select(F.col("year").alias("export_year"), "id", F.inline(found))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------------------------
@@ -150,6 +180,11 @@ def trials_reports_by_export_year(spark: SparkSession, data_dir: str) -> DataFra
     return monthly_reports_of(parse_registry_lines(_lines(spark, data_dir)))
 
 
+def trials_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, gone and changed studies of every yearly registry export."""
+    return export_changes_of(parse_registry_lines(_lines(spark, data_dir)))
+
+
 def trials_ingest_ragged(spark: SparkSession, data_dir: str, min_tokens: int = 11) -> DataFrame:
     """Parse registry lines keeping lines with at least ``min_tokens`` tokens, missing fields NULL."""
     return parse_registry_lines_ragged(_lines(spark, data_dir), min_tokens)
@@ -359,3 +394,20 @@ REGISTRY_YEAR_COUNTS_SQL = ("WITH merged AS (" + EXPORT_MERGE_SQL + """)
 SELECT export_year, status, count(*) AS studies FROM merged GROUP BY export_year, status
 ORDER BY export_year, status
 """)
+
+EXPORT_CHANGES_SQL = ("WITH " + REGISTRY_LINES_CTE + """,
+records AS (SELECT file_name, line_no, """ + REGISTRY_FIELDS_SQL + """ FROM body WHERE text <> header AND len(tok) = 14),
+dated AS (SELECT *, CAST(substring(file_name, strpos(file_name, 'exports/') + 8, 4) AS INT) AS year FROM records),
+latest AS (SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY year, id ORDER BY file_name DESC, line_no DESC) = 1),
+years AS (SELECT year, lag(year) OVER (ORDER BY year) AS before FROM (SELECT DISTINCT year FROM dated)),
+later AS (SELECT l.*, before FROM latest l JOIN years USING (year) WHERE before IS NOT NULL),
+earlier AS (SELECT l.* REPLACE (y.year AS year) FROM latest l JOIN years y ON l.year = y.before)
+SELECT year AS export_year, id, 'id' AS field, 'new' AS change, NULL AS old_value, id AS new_value
+FROM later n WHERE NOT EXISTS (SELECT 1 FROM earlier o WHERE o.year = n.year AND o.id IS NOT DISTINCT FROM n.id)
+UNION ALL
+SELECT year, id, 'id', 'gone', id, NULL FROM earlier o
+WHERE NOT EXISTS (SELECT 1 FROM later n WHERE o.year = n.year AND o.id IS NOT DISTINCT FROM n.id)
+""" + "".join(f"""UNION ALL
+SELECT n.year, n.id, '{f}', 'changed', o.{f}, n.{f} FROM later n JOIN earlier o ON o.year = n.year AND o.id IS NOT DISTINCT FROM n.id
+WHERE translate(o.{f}, '| ', '') IS DISTINCT FROM translate(n.{f}, '| ', '')
+""" for f in REGISTRY_FIELDS[1:]))

@@ -167,6 +167,33 @@ def status_values_of(trials: DataFrame, status_col: str = "status") -> DataFrame
     return sort_by_measure(value_shares(trials, status_col), "n", "value")
 
 
+def running_studies_of(trials: DataFrame, id_col: str = "id", start_col: str = "start_date", end_col: str = "completion_date") -> DataFrame:
+    """Studies under way in each month, both ends included: (month, running, starting, ending).
+
+    A study runs from the earliest start to the latest completion that its rows name. Only starts and ends are counted,
+    never the months between: the running sum over at most one row a month gives the rest, however long studies last.
+    """
+    def number(date_col: str):
+        named = F.col(date_col).rlike("^[0-9]{4}-(0[1-9]|1[0-2])")
+        return F.when(named, F.substring(date_col, 1, 4).cast("int") * 12 + F.substring(date_col, 6, 2).cast("int") - 1)
+
+    studies = trials.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(number(start_col)).alias("first"), F.max(number(end_col)).alias("last"))
+    ends = F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("stops")),
+                   F.struct(F.col("last").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("stops")))
+    months = (studies.where("first <= last").select(F.inline(ends)).groupBy("at")
+              .agg(F.sum("starts").alias("starting"), F.sum("stops").alias("ending")))
+    order = Window.orderBy("at")
+    months = months.select("at", "starting", "ending", F.sum(F.col("starting") - F.col("ending")).over(order).alias("staying"),
+                           F.lead("at").over(order).alias("next"))
+    # Months in which nothing starts or ends, but studies go on, follow the month before them.
+    until = F.when(F.col("staying") > 0, F.col("next") - 1).otherwise(F.col("at"))
+    months = months.select("*", F.explode(F.sequence("at", until)).alias("month"))
+    own = F.col("month") == F.col("at")
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return months.select(name.alias("month"), (F.col("staying") + F.when(own, F.col("ending")).otherwise(0)).alias("running"),
+                         F.when(own, F.col("starting")).otherwise(0).alias("starting"), F.when(own, F.col("ending")).otherwise(0).alias("ending")).orderBy("month")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------------------------
@@ -244,6 +271,11 @@ def trials_completed_by_month_cast(spark: SparkSession, data_dir: str) -> DataFr
     return monthly_status_counts_cast_of(_trials(spark, data_dir), COMPLETED)
 
 
+def trials_running_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies under way, starting and ending in every month."""
+    return running_studies_of(_trials(spark, data_dir))
+
+
 def trials_status_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per raw status, completion year and month, over all years."""
     return status_calendar_of(_trials(spark, data_dir))
@@ -409,3 +441,18 @@ totals AS (
 SELECT *, amount / nullif(sum(amount) OVER (PARTITION BY parent_company), 0) AS share FROM totals
 ORDER BY amount DESC, parent_company, offense_group
 """
+
+RUNNING_BY_MONTH_SQL = """
+WITH named AS (
+  SELECT id, CASE WHEN regexp_matches(start_date, '^[0-9]{4}-(0[1-9]|1[0-2])') THEN substring(start_date, 1, 7) END AS s,
+         CASE WHEN regexp_matches(completion_date, '^[0-9]{4}-(0[1-9]|1[0-2])') THEN substring(completion_date, 1, 7) END AS e
+  FROM trials WHERE id IS NOT NULL
+),
+studies AS (SELECT id, min(s) AS s, max(e) AS e FROM named GROUP BY id HAVING min(s) <= max(e)),
+running AS (
+  SELECT s, e, strftime(unnest(generate_series(CAST(s || '-01' AS TIMESTAMP), CAST(e || '-01' AS TIMESTAMP), INTERVAL 1 MONTH)), '%Y-%m') AS month
+  FROM studies
+)
+SELECT month, count(*) AS running, count(*) FILTER (WHERE month = s) AS starting, count(*) FILTER (WHERE month = e) AS ending
+FROM running GROUP BY month ORDER BY month
+"""

@@ -33,6 +33,13 @@ from tablewise.sources.csv import read_csv_inferred
 ORDER_COLUMN = "row_id"
 MEASURES = ["postal_code", "sales", "quantity", "discount", "profit"]
 CLEAN_TABLE = "store_orders_clean"
+REPAIRED_TABLE = "store_orders_repaired"
+#: Columns that an order, a city and a product fix, in the order in which gaps are filled.
+PROVEN_BY = {
+    "order_id": ["order_date", "ship_date", "ship_mode", "customer_id", "segment", "country", "city", "state", "postal_code", "region"],
+    "city": ["state", "postal_code", "region"],
+    "product_id": ["category", "sub_category", "product_name"],
+}
 
 
 # ---------------------------------------------------------------------------------------------
@@ -113,6 +120,39 @@ def daily_totals_of(store: DataFrame) -> DataFrame:
             .orderBy(F.desc("date")))
 
 
+def customer_retention_of(clean: DataFrame) -> DataFrame:
+    """What each month's new customers do later: (cohort, months_later, customers, active, retention, sales).
+
+    Orders are first summed per customer and month, so a customer with a great many orders is a few rows when its first
+    month is looked up.
+    """
+    month = F.trunc("order_date", "month")
+    active = (clean.where("customer_id IS NOT NULL AND order_date IS NOT NULL").groupBy("customer_id", month.alias("month"))
+              .agg(F.sum("sales").alias("sales")).withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id"))))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = (active.groupBy("cohort", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales")))
+    customers = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("customers", customers)
+            .select("cohort", "months_later", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"), "sales")
+            .orderBy("cohort", "months_later"))
+
+
+def repair_store_of(raw: DataFrame, proofs: Mapping[str, Sequence[str]] = PROVEN_BY) -> DataFrame:
+    """Fill gaps only with what other rows prove; present values stay, and row order does not matter.
+
+    ``proofs`` names, for each key in turn, the columns that it fixes. A gap takes the one value that the rows of its key hold;
+    where they differ or hold none, it stays. A step sees what earlier ones filled.
+    """
+    store = read_store_dates(raw)
+    for key, columns in proofs.items():
+        agreed = [F.when(F.min(c) == F.max(c), F.min(c)).alias(f"proven_{c}") for c in columns]
+        known = store.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("proven_key")).agg(*agreed)
+        store = store.join(known, F.col(key) == F.col("proven_key"), "left").select(
+            *[F.coalesce(c, f"proven_{c}").alias(c) if c in columns else c for c in raw.columns])
+    return store
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------------------------
@@ -195,6 +235,16 @@ def store_ship_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ship_delay_of(_raw(spark, data_dir))
 
 
+def store_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in later months, and what they spend."""
+    return customer_retention_of(_clean(spark, data_dir))
+
+
+def store_repair(spark: SparkSession, data_dir: str, table: str = REPAIRED_TABLE) -> DataFrame:
+    """Save the log with its provable gaps filled, replacing an earlier table; returns the saved rows."""
+    return save_table(repair_store_of(_raw(spark, data_dir)), table)
+
+
 def store_sales_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quartiles(_clean(spark, data_dir), "category", "sales")
 
@@ -429,3 +479,26 @@ counts AS (
 SELECT ship_mode, days, n, sum(n) OVER (PARTITION BY ship_mode ORDER BY days) / sum(n) OVER (PARTITION BY ship_mode) AS share_within
 FROM counts ORDER BY ship_mode, days
 """
+
+STORE_CUSTOMER_RETENTION_SQL = "WITH " + STORE_CLEAN_CTE + """,
+kept AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, sales FROM store WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM kept GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_later, customers, count(DISTINCT customer_id) AS active,
+       count(DISTINCT customer_id) / customers AS retention, coalesce(sum(sales), 0.0) AS sales
+FROM kept JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, months_later, customers ORDER BY cohort, months_later
+"""
+
+
+def _repair_sql() -> str:
+    steps, last = [], "dated"
+    for key, columns in PROVEN_BY.items():
+        agreed = ", ".join(f"CASE WHEN count(DISTINCT {c}) = 1 THEN min({c}) END AS {c}" for c in columns)
+        filled = ", ".join(f"coalesce(s.{c}, k.{c}) AS {c}" if c in columns else f"s.{c}" for c in STORE_COLUMNS)
+        steps.append(f"by_{key} AS (SELECT {filled} FROM {last} s LEFT JOIN (SELECT {key}, {agreed} FROM {last} GROUP BY {key}) k ON s.{key} = k.{key})")
+        last = f"by_{key}"
+    dated = ", ".join(_store_date_sql(c) if c in ("order_date", "ship_date") else c for c in STORE_COLUMNS)
+    return f"WITH dated AS (SELECT {dated} FROM store_orders),\n" + ",\n".join(steps) + f"\nSELECT * FROM {last}"
+
+
+STORE_REPAIR_SQL = _repair_sql()

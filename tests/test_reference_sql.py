@@ -36,6 +36,10 @@ CASES = [
     (exports.trials_reports_by_export_year, exports.REPORTS_BY_EXPORT_YEAR_SQL, False),
     (registry.trials_condition_pairs, registry.CONDITION_PAIRS_SQL, True),
     (registry.penalties_by_parent, registry.PENALTIES_BY_PARENT_SQL, True),
+    (registry.trials_running_by_month, registry.RUNNING_BY_MONTH_SQL, True),
+    (exports.trials_export_changes, exports.EXPORT_CHANGES_SQL, False),
+    (store.store_customer_retention, store.STORE_CUSTOMER_RETENTION_SQL, True),
+    (store.store_repair, store.STORE_REPAIR_SQL, False),
     (store.store_correlations, store.STORE_CORRELATIONS_SQL, False),
     (store.store_ship_delay, store.STORE_SHIP_DELAY_SQL, True),
     (exports.tables_profile, exports.TABLES_PROFILE_SQL, False),
