@@ -118,6 +118,46 @@ def correlations_of(food: DataFrame) -> DataFrame:
     return correlation_matrix(food, NUMERIC_COLUMNS)
 
 
+def demand_forecast_of(food: DataFrame, horizon: int = 28) -> DataFrame:
+    """Units of each item sold a day, forecast for the log's last days and the days after: (item_name, date, actual, forecast).
+
+    Each of the two spans of ``horizon`` days is forecast from the days before it, so the first one tests the method. A
+    forecast lies between the item's mean and its mean on that day of the week. How near the latter depends on how much more
+    the days of the week differ than chance would have it: not at all for chance alone, fully if every week is the same. Days
+    without sales count as 0. An item without earlier sales has a forecast of 0.
+    """
+    daily = food.where("item_name IS NOT NULL AND date IS NOT NULL").groupBy("item_name", "date").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("demand"))
+    log = daily.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+    first, last = log["first"], log["last"]
+    tested = F.greatest(first, F.date_add(last, 1 - horizon))
+    spans = F.array(F.struct(tested.alias("start"), last.alias("stop")),
+                    F.struct(F.date_add(last, 1).alias("start"), F.date_add(last, horizon).alias("stop")))
+    day = lambda date: F.date_diff(date, first)
+    known = F.col("date") < F.col("start")
+    sums = daily.select("*", F.inline(spans)).groupBy("item_name", "start", "stop").agg(
+        F.coalesce(F.sum(F.when(known, F.col("demand").cast("double") ** 2)), F.lit(0.0)).alias("squares"),
+        *[F.coalesce(F.sum(F.when(known & (day(F.col("date")) % 7 == k), F.col("demand"))), F.lit(0)).cast("double").alias(f"sum{k}") for k in range(7)])
+
+    days = day(F.col("start"))
+    counts = [F.floor((days + 6 - k) / 7) for k in range(7)]
+    means = [F.coalesce(F.try_divide(F.col(f"sum{k}"), n), F.lit(0.0)) for k, n in enumerate(counts)]
+    total = sum((F.col(f"sum{k}") for k in range(1, 7)), F.col("sum0"))
+    models = sums.select("item_name", "start", "stop", "squares", days.alias("days"), F.array(*counts).alias("n"), F.array(*means).alias("means"),
+                         F.coalesce(F.try_divide(total, days), F.lit(0.0)).alias("mean"))
+    explained = sum((F.col("n")[k] * (F.col("means")[k] - F.col("mean")) ** 2 for k in range(7)), F.lit(0.0))
+    within = F.greatest(F.col("squares") - F.col("days") * F.col("mean") ** 2 - F.col("explained"), F.lit(0.0))
+    chance = F.try_divide(within / (F.col("days") - 7), F.col("explained") / 6)
+    weight = F.when(F.col("days") > 7, F.greatest(1 - F.coalesce(chance, F.lit(1.0)), F.lit(0.0))).otherwise(0.0)
+    models = models.withColumn("explained", explained).withColumn("weight", weight)
+
+    dates = models.select("*", F.explode(F.sequence("start", "stop")).alias("date"))
+    usual = F.element_at("means", (day(F.col("date")) % 7 + 1).cast("int"))
+    forecast = F.greatest(F.col("mean") + F.col("weight") * (usual - F.col("mean")), F.lit(0.0))
+    actual = F.when(F.col("date") <= last, F.coalesce("demand", F.lit(0)))
+    return (dates.join(daily.where(F.col("date") >= tested), ["item_name", "date"], "left")
+            .select("item_name", "date", actual.alias("actual"), forecast.alias("forecast")).orderBy("item_name", "date"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------------------------
@@ -135,6 +175,11 @@ def food_clean(spark: SparkSession, data_dir: str, table: str = CLEAN_TABLE) ->
     return save_table(_clean(spark, data_dir), table)
 
 
+def food_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each item for the next 28 days, and a test of the forecast on the last 28."""
+    return demand_forecast_of(_clean(spark, data_dir))
+
+
 def read_food_csv(spark: SparkSession, path: str) -> DataFrame:
     """The food log from a header CSV, with missing-value tokens as NULL and whole numbers as bigint."""
     return read_csv_inferred(spark, path)
