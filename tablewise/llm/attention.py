@@ -11,12 +11,14 @@ from dataclasses import dataclass, field
 import numpy as np
 
 WIDTH, WINDOW, FRESH, CLASSES = 24, 32, 24, 96
-#: Training steps of one run, and windows in each.
-STEPS, BATCH = 1200, 96
+#: Training steps of one run, and windows in each; gradients are taken of so many windows at once, which stay in a core's cache.
+STEPS, BATCH, SLICE = 1200, 96, 24
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
+    """Softmax over the last axis, in place."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
     x /= x.sum(-1, keepdims=True)
     return x
 
@@ -74,40 +76,47 @@ class Attention:
         mass = np.stack([np.bincount(self.classes, row, minlength=count) for row in pairs])
         self.within = np.log10((pairs + trust * plain) / (mass[:, self.classes] + trust)).astype(np.float32)
 
-    def hidden(self, rows: np.ndarray, keep: dict | None = None) -> np.ndarray:
-        """States of a batch of windows of classes (rows); with ``keep`` the steps stay for training."""
-        w = self.weights
-        x = w["table"][rows] + w["places"][:rows.shape[1]]
-        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        mask = np.triu(np.full((rows.shape[1],) * 2, -1e9, np.float32), 1)
-        a = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + mask)
-        c = a @ v
-        r = x + c @ w["o"]
-        h = np.maximum(r @ w["up"], 0)
+    def hidden(self, rows: np.ndarray, lead: int = 0, keep: dict | None = None) -> np.ndarray:
+        """States of a batch of windows of classes (rows) from place ``lead`` on; with ``keep`` the steps stay for training."""
+        w, places = self.weights, rows.shape[1]
+        x = w["table"][rows] + w["places"][:places]
+        late = x[:, lead:]
+        q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
+        a = q @ k.transpose(0, 2, 1)
+        a *= np.float32(WIDTH**-0.5)
+        a += np.triu(np.full((places, places), -1e9, np.float32), 1)[lead:]
+        c = (_softmax(a) @ v).reshape(-1, WIDTH)
+        r = c @ w["o"]
+        r += late.reshape(-1, WIDTH)
+        h = r @ w["up"]
+        np.maximum(h, 0, out=h)
         if keep is not None:
-            keep.update(x=x, q=q, k=k, v=v, a=a, c=c, r=r, h=h)
-        return r + h @ w["down"]
+            keep.update(x=x.reshape(-1, WIDTH), q=q, k=k, v=v, a=a, c=c, r=r, h=h)
+        y = h @ w["down"]
+        y += r
+        return y.reshape(late.shape)
 
-    def score(self, ids: np.ndarray, first: int, batch: int = 512) -> np.ndarray:
+    def score(self, ids: np.ndarray, first: int, batch: int = 64) -> np.ndarray:
         """log10 probability of each id of a sequence that starts after ``first``.
 
         Windows overlap, so that each id is scored once, with at least WINDOW - FRESH ids before it where there are
         so many.
         """
         line = np.concatenate([[first], ids])
+        classes = self.classes[line]
         lead = WINDOW - FRESH
         spans = -(-len(ids) // FRESH)
-        padded = np.concatenate([np.full(lead, first), line, np.full(spans * FRESH - len(ids), first)])
+        padded = np.concatenate([np.full(lead, classes[0]), classes, np.full(spans * FRESH - len(ids), classes[0])])
         windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::FRESH][:spans]
         parts = []
         for at in range(0, spans, batch):
-            some = self.classes[windows[at:at + batch]]
-            logits = self.hidden(some[:, :-1])[:, lead:] @ self.weights["out"] + self.weights["bias"]
-            target = some[:, 1 + lead:]
+            some = windows[at:at + batch]
+            logits = self.hidden(some[:, :-1], lead).reshape(-1, WIDTH) @ self.weights["out"]
+            logits += self.weights["bias"]
             logits -= logits.max(-1, keepdims=True)
-            chosen = np.take_along_axis(logits, target[..., None], -1)[..., 0]
-            parts.append((chosen - np.log(np.exp(logits).sum(-1))).ravel())
-        return np.concatenate(parts)[:len(ids)] / np.log(10) + self.within[self.classes[line[:-1]], ids]
+            chosen = logits[np.arange(len(logits)), some[:, 1 + lead:].ravel()]
+            parts.append(chosen - np.log(np.exp(logits, out=logits).sum(-1)))
+        return np.concatenate(parts)[:len(ids)] / np.log(10) + self.within[classes[:-1], ids]
 
 
 def untrained(classes: np.ndarray, times: np.ndarray, seed: int = 5) -> Attention:
@@ -124,18 +133,29 @@ def untrained(classes: np.ndarray, times: np.ndarray, seed: int = 5) -> Attentio
     return Attention(classes, w)
 
 
+def windows_of(length: int, shift: int) -> np.ndarray:
+    """Where windows start that together predict every id of a line but the first."""
+    return np.unique(np.clip(np.arange(-shift, length - 1, WINDOW), 0, length - 1 - WINDOW))
+
+
 def train(model: Attention, line: np.ndarray, top_rate: float = 0.01, seed: int = 5) -> Attention:
-    """A copy of the model, fitted further to a line of ids by Adam on random windows."""
+    """A copy of the model, fitted further by Adam to a whole line of classes, more than once if it is short."""
     rng = np.random.default_rng(seed)
     w = {n: x.copy() for n, x in model.weights.items()}
     model = Attention(model.classes, w)
     if len(line) > WINDOW + 1:
+        passes = max(1, STEPS * BATCH * WINDOW // len(line))
+        starts = np.concatenate([rng.permutation(windows_of(len(line), rng.integers(WINDOW))) for _ in range(passes)])
         moments = {n: (np.zeros_like(x), np.zeros_like(x)) for n, x in w.items()}
-        for step in range(1, STEPS + 1):
-            starts = rng.integers(0, len(line) - WINDOW, BATCH)
-            rows = model.classes[line[starts[:, None] + np.arange(WINDOW + 1)]]
-            rate = top_rate * min(1, step / 50) * (1 - step / (STEPS + 1))
-            for n, g in _gradients(model, rows).items():
+        steps = -(-len(starts) // BATCH)
+        for step, some in enumerate(np.array_split(starts, steps), 1):
+            rate = top_rate * min(1, step / 50) * (1 - step / (steps + 1))
+            total = dict.fromkeys(w, 0)
+            for at in range(0, len(some), SLICE):
+                rows = line[some[at:at + SLICE, None] + np.arange(WINDOW + 1)]
+                for n, g in _gradients(model, rows).items():
+                    total[n] += g * np.float32(len(rows) / len(some))
+            for n, g in total.items():
                 m, v = moments[n]
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
@@ -145,28 +165,33 @@ def train(model: Attention, line: np.ndarray, top_rate: float = 0.01, seed: int
 
 def _gradients(model: Attention, rows: np.ndarray) -> dict[str, np.ndarray]:
     w, s = model.weights, {}
-    ids, target = rows[:, :-1], rows[:, 1:]
-    y = model.hidden(ids, s)
-    d = _softmax(y @ w["out"] + w["bias"])
-    np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], -1) - 1, -1)
-    d /= target.size
+    ids, target = rows[:, :-1], rows[:, 1:].ravel()
+    y = model.hidden(ids, keep=s).reshape(-1, WIDTH)
+    d = y @ w["out"]
+    d += w["bias"]
+    _softmax(d)[np.arange(len(target)), target] -= 1
+    d /= len(target)
     flat = lambda x: x.reshape(-1, x.shape[-1])
-    g = {"out": flat(y).T @ flat(d), "bias": flat(d).sum(0)}
+    g = {"out": y.T @ d, "bias": d.sum(0)}
     dy = d @ w["out"].T
-    g["down"] = flat(s["h"]).T @ flat(dy)
-    dh = (dy @ w["down"].T) * (s["h"] > 0)
-    g["up"] = flat(s["r"]).T @ flat(dh)
+    g["down"] = s["h"].T @ dy
+    dh = dy @ w["down"].T
+    dh *= s["h"] > 0
+    g["up"] = s["r"].T @ dh
     dr = dy + dh @ w["up"].T
-    g["o"] = flat(s["c"]).T @ flat(dr)
-    dc = dr @ w["o"].T
-    da = dc @ s["v"].transpose(0, 2, 1)
-    dv = s["a"].transpose(0, 2, 1) @ dc
-    ds = s["a"] * (da - (da * s["a"]).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    dq, dk = ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"]
+    g["o"] = s["c"].T @ dr
+    dc = (dr @ w["o"].T).reshape(s["v"].shape)
+    ds = dc @ s["v"].transpose(0, 2, 1)
+    dv = flat(s["a"].transpose(0, 2, 1) @ dc)
+    ds -= (ds * s["a"]).sum(-1, keepdims=True)
+    ds *= s["a"]
+    ds *= np.float32(WIDTH**-0.5)
+    dq, dk = flat(ds @ s["k"]), flat(ds.transpose(0, 2, 1) @ s["q"])
     for n, part in (("q", dq), ("k", dk), ("v", dv)):
-        g[n] = flat(s["x"]).T @ flat(part)
+        g[n] = s["x"].T @ part
     dx = dr + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-    g["places"] = dx.sum(0)
-    g["table"] = np.zeros_like(w["table"])
-    np.add.at(g["table"], ids.ravel(), flat(dx))
+    g["places"] = dx.reshape(*ids.shape, -1).sum(0)
+    chosen = np.zeros((ids.size, len(w["table"])), dx.dtype)
+    chosen[np.arange(ids.size), ids.ravel()] = 1
+    g["table"] = chosen.T @ dx
     return g

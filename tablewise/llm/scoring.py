@@ -25,10 +25,10 @@ from tablewise.session import materialize, temporary_tables
 #: Words as frequent as one in this many are looked up on the spot. There can be no more of them than this.
 FREQUENT = 200_000
 #: Words whose ids a worker remembers; about 150 bytes each.
-REMEMBERED = 1_000_000
-#: Texts are dealt to training in parts of this many characters; the network learns from this share of all parts.
-PART, SHARE = 4000, 1 / 8
-#: Ids that one training run reads about once. A collection with fewer is read whole, and more than once.
+REMEMBERED = 300_000
+#: Texts are dealt to training runs in parts of this many ids.
+PART = 4000
+#: Ids that one training run reads once. A collection with fewer is read more than once.
 RUN = STEPS * BATCH * WINDOW
 
 
@@ -74,7 +74,7 @@ def corpus_counts(docs: DataFrame, lines: Broadcast) -> DataFrame:
     """Counts over all texts: (subword, key, n). Keys are word hashes, or pairs of subword ids: the first times their number, plus the second."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = _known(lines.value)
-        for part in _pieces(batches, 4000):
+        for part in _pieces(batches, 1000):
             hashes, _ = word_hashes(*column_bytes(part.column(1)))
             keys, n = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch([pa.array(np.zeros(len(keys), bool)), pa.array(keys), pa.array(n)], names=["subword", "key", "n"])
@@ -86,34 +86,33 @@ def corpus_counts(docs: DataFrame, lines: Broadcast) -> DataFrame:
     return docs.mapInArrow(run, "subword boolean, key long, n long").groupBy("subword", "key").agg(F.sum("n").alias("n"))
 
 
-def training_parts(docs: DataFrame, lines: Broadcast, share: float, runs: int) -> DataFrame:
-    """A share of the parts of all texts, chosen by hash from beginning to end: (run, key, ids)."""
+def training_parts(docs: DataFrame, lines: Broadcast, classes: np.ndarray, runs: int) -> DataFrame:
+    """All parts of all texts, dealt to runs by hash: (run, key, opens, closes, classes), a byte for the class of each id."""
+    shared = docs.sparkSession.sparkContext.broadcast(classes.astype(np.uint8))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = _known(lines.value)
-        end = np.array([subwords.end], np.int32)
         for batch in _pieces(batches):
             rows = []
             for id_, text in zip(*(c.to_pylist() for c in batch.columns)):
-                text = text or ""
-                for at in range(0, max(len(text), 1), PART):
-                    key = int.from_bytes(blake2b(b"%d %d" % (id_, at), digest_size=7).digest())
-                    if key % 2**24 < share * 2**24:
-                        ids = subwords.of(text[at:at + PART])
-                        ids = ids if at + PART >= len(text) else ids[:-1]
-                        rows.append(((key >> 24) % runs, key, ids if at else np.concatenate([end, ids])))
-            run, keys, ids = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch([pa.array(run, pa.int32()), pa.array(keys, pa.int64()), pa.array(ids, pa.list_(pa.int32()))], names=["run", "key", "ids"])
+                line = shared.value[subwords.of(text)]
+                for at in range(0, len(line), PART):
+                    key = int.from_bytes(blake2b(f"{id_} {at}".encode(), digest_size=7).digest())
+                    rows.append((key % runs, key, at == 0, at + PART >= len(line), line[at:at + PART].tobytes()))
+            columns = zip(*rows) if rows else [()] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.bool_(), pa.bool_(), pa.binary()))],
+                                  names=["run", "key", "opens", "closes", "classes"])
 
-    return docs.mapInArrow(run, "run int, key long, ids array<int>")
+    return docs.mapInArrow(run, "run int, key long, opens boolean, closes boolean, classes binary")
 
 
-def _line(parts: list[np.ndarray], end: int) -> np.ndarray:
-    """Parts in a row; the end of a text and the one before the next text are the same."""
-    last, line = None, []
-    for ids in parts:
-        line.append(ids[1:] if last == end and len(ids) and ids[0] == end else ids)
-        last = ids[-1] if len(ids) else last
-    return np.concatenate(line)
+def _line(parts: list[tuple[int, bool, bool, bytes]], end: int) -> np.ndarray:
+    """Parts (key, opens, closes, classes) in a row, with the class of an end before each text."""
+    closed, line = False, []
+    for _, opens, closes, classes in sorted(parts):
+        line += [bytes([end]), classes] if opens and not closed else [classes]
+        closed = closes
+    return np.frombuffer(b"".join(line), np.uint8)
 
 
 def fit_together(model: Attention, parts: DataFrame, runs: int, end: int) -> Attention:
@@ -127,14 +126,14 @@ def fit_together(model: Attention, parts: DataFrame, runs: int, end: int) -> Att
         start, rate = parts.sparkSession.sparkContext.broadcast(model), 0.003 if done else 0.01
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = [(key, ids.values.to_numpy()) for b in batches for key, ids in zip(b.column(0).to_pylist(), b.column(1))]
+            rows = [row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))]
             if rows:
-                fitted = train(start.value, _line([ids for _, ids in sorted(rows, key=lambda r: r[0])], end), rate)
+                fitted = train(start.value, _line(rows, int(start.value.classes[end])), rate)
                 flat = np.concatenate([fitted.weights[n].ravel() for n in names]).astype(float)
                 yield pa.record_batch([pa.array(np.arange(len(flat))), pa.array(np.rint(flat * 2**24).astype(np.int64))], names=["at", "weight"])
 
         some = parts.where(F.col("run").between(done, done + now - 1)).repartitionById(now, F.col("run") - done)
-        fitted = some.select("key", "ids").mapInArrow(run, "at long, weight long").groupBy("at").agg((F.sum("weight") / F.count("*")).alias("weight"))
+        fitted = some.select("key", "opens", "closes", "classes").mapInArrow(run, "at long, weight long").groupBy("at").agg((F.sum("weight") / F.count("*")).alias("weight"))
         fitted = fitted.orderBy("at").toArrow()["weight"].to_numpy() / 2**24
         if len(fitted):
             cuts = np.cumsum([model.weights[n].size for n in names])[:-1]
@@ -151,10 +150,8 @@ def learn(docs: DataFrame, pairs: DataFrame, lines: Broadcast, end: int, keep: C
     times = np.bincount(ids, n, minlength=size)
     _, cues = frequent(times)
     classes = group_ids(times, *columns(pairs.where(F.col("before").isin(cues.tolist())).select("before", "after", "n")))
-    total = times.sum()
-    share = min(1.0, max(SHARE, RUN / max(total, 1)))
-    runs = max(1, round(share * total / RUN))
-    model = fit_together(untrained(classes, times), keep(training_parts(docs, lines, share, runs)), runs, end)
+    runs = max(1, round(times.sum() / RUN))
+    model = fit_together(untrained(classes, times), keep(training_parts(docs, lines, classes, runs)), runs, end)
 
     named = docs.sparkSession.createDataFrame(pa.table({"before": np.arange(size, dtype=np.int32), "class": classes}))
     within = pairs.join(F.broadcast(named), "before").groupBy("class", "after").agg(F.sum("n").alias("n"))
@@ -166,9 +163,8 @@ def score_texts(docs: DataFrame, ranks_path: str, held_out: Column, id_col: str
     """One row per text: id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Scores are log10 probabilities. ``base_score`` takes each word by its frequency among the texts that are not
-    ``held_out``, plus a half; ``n_known`` counts words found there. ``score`` is the model's. Its network is fitted
-    to parts from all over those texts, a fixed share of them at any size; its classes and the frequencies within them come from
-    all of those texts.
+    ``held_out``, plus a half; ``n_known`` counts words found there. ``score`` is the model's. Its network, its classes
+    and the frequencies within them all come from the whole of those texts.
     Null and empty texts are an end alone. Ids must be integers without repeats or nulls.
     """
     spark = docs.sparkSession
@@ -210,10 +206,9 @@ def score_texts(docs: DataFrame, ranks_path: str, held_out: Column, id_col: str
 
         scored = keep(plain.select("id", "text", "held_out").mapInArrow(
             run, "id long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"))
-        rest = scored.select("id", F.explode("rare").alias("key")).groupBy("id", "key").agg(F.count("*").alias("times"))
-        rest = rest.join(words, "key", "left").groupBy("id").agg(
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
+        # Words that are frequent in what was learned are not among these, so each place is joined as it is.
+        rest = scored.select("id", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("id").agg(
+            F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
         end = float(np.log10(texts + 0.5))
         base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))
         out = scored.join(rest, "id", "left").select(

@@ -29,3 +29,10 @@ def test_every_layer_learns_by_its_gradient():
         w[n][at] -= 2e-5
         assert np.isclose((more - loss()) / 2e-5, g[at], rtol=1e-3), n
         w[n][at] += 1e-5
+
+
+def test_training_predicts_every_id_of_a_line():
+    for length in (attention.WINDOW + 2, 100, 1000):
+        for shift in (0, 7, attention.WINDOW - 1):
+            starts = attention.windows_of(length, shift)
+            assert set((starts[:, None] + 1 + np.arange(attention.WINDOW)).ravel()) == set(range(1, length))

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -135,7 +136,9 @@ def test_scores_learn_from_whole_texts_and_more_of_them_from_more(spark):
     subwords = Subwords(lines.value)
     text = " ".join(f"w{k % 77:03}" for k in range(8 * PART // 5))
     docs = spark.createDataFrame([(i, text) for i in range(400)], "id long, text string").repartition(4)
-    whole = training_parts(docs.where("id = 3"), lines, 1.0, 1).collect()
-    assert sum(len(r.ids) for r in whole) == len(subwords.of(text)) + 1  # and the end before it
-    few, many = (training_parts(docs.where(f"id < {n}"), lines, 0.125, 3).count() for n in (100, 400))
-    assert 60 < few < 140 and 320 < many < 480
+    classes = np.arange(subwords.end + 1) % 96
+    whole = sorted(training_parts(docs.where("id = 3"), lines, classes, 1).collect(), key=lambda r: (not r.opens, r.closes))
+    ids = subwords.of(text)
+    assert sum(len(r.classes) for r in whole) == len(ids) and whole[0].classes == (classes[ids[:PART]]).astype(np.uint8).tobytes()
+    few, many = (training_parts(docs.where(f"id < {n}"), lines, classes, 3).count() for n in (100, 400))
+    assert few == 100 * len(whole) and many == 400 * len(whole)
