@@ -28,7 +28,8 @@ def daily_amount_stream(source: DataFrame, root: str) -> DataFrame:
                   F.count("transaction_amount").alias("n")))
 
     def handle(current: DataFrame, batch_id: int) -> None:
-        write_batch(current.coalesce(1), root, "daily", batch_id)
+        # Dealt anew, because merging partitions would have one task hold the state of all of them.
+        write_batch(current.repartition("date"), root, "daily", batch_id)
         mark_done(current.sparkSession, root, batch_id)
 
     run_until_caught_up(daily, handle, f"{root}/checkpoint", output_mode="complete")

@@ -96,6 +96,18 @@ def test_food_stream_equals_daily_trend(spark, sf001):
     assert_rows_match(streamed.collect(), expected.collect(), ordered=True)
 
 
+def test_food_stream_keeps_its_state_in_many_tasks(spark, tmp_path, monkeypatch):
+    import tablewise.streaming.food as food_stream
+
+    rows = [(f"1/{d}/2022", 10 * d) for d in range(1, 29)]
+    spark.createDataFrame(rows, "date string, transaction_amount int").write.parquet(str(tmp_path / "in"))
+    plans, write = [], food_stream.write_batch
+    monkeypatch.setattr(food_stream, "write_batch", lambda df, *to: (plans.append(df._jdf.queryExecution().toString()), write(df, *to)))
+    source = stream_files(spark, str(tmp_path / "in"), spark.read.parquet(str(tmp_path / "in")).schema)
+    assert [r.mean for r in daily_amount_stream(source, str(tmp_path / "state")).collect()] == [10 * d for d in range(1, 29)]
+    assert plans and not any("Coalesce" in p or "Repartition 1, false" in p for p in plans)
+
+
 def test_store_stream_equals_batch_clean(spark, sf0001):
     path = os.path.join(sf0001, "store_orders.parquet")
     streamed = _stream_twice(spark, path, clean_store_stream, 5)
