@@ -134,16 +134,12 @@ BOOTSTRAP_CHUNK_VALUES = 200_000
 # batches (so that small inputs still spread over the cores).
 BOOTSTRAP_BATCH_VALUES = 500_000
 BOOTSTRAP_MIN_BATCHES = 16
-# A group whose exact distribution is too costly is resampled more than ``replicates`` times when it
-# has few distinct values (up to this many resamples, within this many cells per group): the tails
-# of skewed, multimodal small-group distributions need them, and the draws are cheap.
-BOOTSTRAP_MAX_RESAMPLES = 10_000
-BOOTSTRAP_RESAMPLE_CELLS = 2_000_000
 # Cells of the weight matrix drawn at once (replicates x distinct values), bounding memory per task.
 BOOTSTRAP_BLOCK_CELLS = 4_000_000
 # The exact bootstrap distribution is computed directly when at most this many multisets of n draws
 # exist, or else by FFT when the sums lie on a decimal grid of at most this many points. Beyond both
-# the distribution has so many atoms that it is close to continuous and resamples describe it well.
+# the distribution has so many atoms that it is close to continuous, and a grid of at least as many
+# points over the sums that can matter describes it well.
 FEW_DRAWS = 200
 EXACT_BOOTSTRAP_SUMS = 20_000
 EXACT_BOOTSTRAP_POINTS = 1 << 16
@@ -155,11 +151,10 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
 
     Rows are first collapsed to (keys, value, count), so a group costs its distinct values, not its
     rows. For a group with at most ``BOOTSTRAP_CHUNK_VALUES`` distinct values, the exact bootstrap
-    distribution of the mean is computed when that is cheap (small or grid-valued groups, where a
-    thousand draws would land on the wrong atom); otherwise resamples of size n with replacement
-    are drawn: at least ``replicates``, and up to ``BOOTSTRAP_MAX_RESAMPLES`` for groups with few
-    distinct values, whose skewed tails need them. A larger group is never gathered in one task: it
-    is split into hash chunks. Each resample's n draws are dealt to the chunks first, by the rows
+    distribution of the mean is computed: atom by atom when that is cheap (small or grid-valued
+    groups), else with values rounded to a fine grid. That is what endless resamples of size n with
+    replacement would give, at the price of one FFT. A larger group is never gathered in one task: it
+    is split into hash chunks and resampled ``replicates`` times. Each resample's n draws are dealt to the chunks first, by the rows
     that they hold, and then drawn within each chunk, which is the same resampling in two steps;
     the chunks' sums are added per replicate. lo and hi are the tail percentiles of the bootstrap
     means, widened if needed to contain the mean; a group of one value gets lo = hi = mean.
@@ -226,6 +221,29 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
             return float(lo) / n, float(hi) / n
         return None
 
+    def _grid_limits(x: np.ndarray, c: np.ndarray, level: float):
+        """Tail percentiles of the bootstrap distribution of the mean on a grid, or None without a finite spread.
+
+        The grid is a ring around the expected sum, 32 standard deviations of the sum long. Each value
+        is shared between its two neighbours on the grid, which keeps the mean exact.
+        """
+        n = c.sum()
+        p = c / n
+        mean = p @ x
+        spread = np.sqrt(p @ (x - mean) ** 2)
+        if not 0 < spread < np.inf:
+            return None
+        size = max(EXACT_BOOTSTRAP_POINTS, 1 << math.ceil(math.log2(1024 * math.sqrt(n))))
+        step = 32 * spread * math.sqrt(n) / size
+        low = np.floor((x - mean) / step)
+        part = (x - mean) / step - low
+        at = low.astype(np.int64)
+        pmf = np.bincount(at % size, p * (1 - part), size) + np.bincount((at + 1) % size, p * part, size)
+        cdf = np.cumsum(np.roll(np.clip(np.fft.irfft(np.fft.rfft(pmf) ** n, size), 0.0, None), size // 2))
+        tail = (1.0 - level) / 2.0
+        lo, hi = np.searchsorted(cdf / cdf[-1], [tail, 1.0 - tail]) - size // 2
+        return float(mean + lo * step / n), float(mean + hi * step / n)
+
     def _interval(sums: np.ndarray, n: int, level: float):
         tail = (1.0 - level) / 2.0 * 100.0
         lo, hi = np.percentile(sums / n, [tail, 100.0 - tail])
@@ -261,11 +279,9 @@ def bootstrap_mean_ci(df: DataFrame, keys: Sequence[str], value: str, replicates
         for key_values, g in pdf.sort_values("__x").groupby(keys, sort=False, dropna=False):
             key_values = key_values if isinstance(key_values, tuple) else (key_values,)
             x, c = g["__x"].to_numpy(np.float64), g["__c"].to_numpy(np.float64)
-            limits = _exact_limits(x, c, level)
+            limits = _exact_limits(x, c, level) or _grid_limits(x, c, level)
             if limits is None:
-                draws = max(replicates, min(BOOTSTRAP_MAX_RESAMPLES, BOOTSTRAP_RESAMPLE_CELLS // len(x)))
-                n = int(c.sum())
-                limits = _interval(_resampled_sums(x, c, np.full(draws, n), seed_of(key_values, 0)), n, level)
+                limits = _interval(_resampled_sums(x, c, np.full(replicates, int(c.sum())), seed_of(key_values, 0)), int(c.sum()), level)
             rows.append((*key_values, *limits))
         return pd.DataFrame(rows, columns=[*keys, "lo", "hi"])
 

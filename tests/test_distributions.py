@@ -81,6 +81,16 @@ def test_bootstrap_splits_large_groups_without_changing_the_answer(spark, monkey
         assert abs(r.lo - lo) / lo < 0.02 and abs(r.hi - hi) / hi < 0.02
 
 
+def test_bootstrap_limits_of_many_values_leave_nothing_to_chance(spark):
+    rng = np.random.default_rng(8)
+    groups = {"even": rng.gamma(2.0, 50.0, 3000), "skewed": np.exp(rng.normal(3, 2, 400)), "few": np.exp(rng.normal(3, 1, 12))}
+    df = spark.createDataFrame(pd.DataFrame([(g, x) for g, values in groups.items() for x in values], columns=["g", "x"]))
+    one, other = ({r.g: (r.lo, r.hi) for r in bootstrap_mean_ci(df, ["g"], "x", seed=s).collect()} for s in (1, 2))
+    for g, values in groups.items():
+        assert np.allclose(one[g], other[g], rtol=1e-9)
+        assert np.allclose(one[g], _exact_bootstrap_limits(values), rtol=0.02)
+
+
 def test_approx_quartiles_within_rank_error(spark, sf001):
     store = clean_store_of(spark.read.parquet(f"{sf001}/store_orders.parquet"))
     got = approx_quartiles(store, "category", "sales").toPandas()
