@@ -4,7 +4,8 @@ A text is cut into pre-tokens, and each of them starts as single bytes. The two
 the lowest rank merge first, the leftmost of equals. A pre-token can be as long as its text, so the next merge
 must be found without a scan: every rank has a bucket of positions in a linked list, and a bitmap in two
 levels of 256-bit words marks the ranks with a bucket. Two find-first-set steps give the lowest rank; an
-entry whose neighbours have merged since is stale and skipped.
+entry whose neighbours have merged since is stale and skipped. Short pre-tokens, which are nearly all, are
+scanned instead: that costs less than the buckets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 PATTERN = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 #: Encoded pre-tokens that a worker remembers; about 180 bytes each.
 REMEMBERED = 1_000_000
+#: Pre-tokens of up to this many bytes are scanned for the next merge.
+SHORT = 64
 
 
 def parse_ranks(lines: str) -> dict[bytes, int]:
@@ -30,11 +33,28 @@ def parse_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines.splitlines() if line.strip())}
 
 
+def _merge_short(token: bytes, ranks: dict[bytes, int]) -> list[int]:
+    get, never = ranks.get, 1 << 62
+    parts = [token[i:i + 1] for i in range(len(token))]
+    pairs = [get(token[i:i + 2], never) for i in range(len(token) - 1)]  # rank of each part and the next together
+    while pairs and (lowest := min(pairs)) != never:
+        at = pairs.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = get(parts[at] + parts[at + 1], never)
+        if at:
+            pairs[at - 1] = get(parts[at - 1] + parts[at], never)
+    return [ranks[part] for part in parts]
+
+
 def merge_bytes(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one pre-token."""
     if (whole := ranks.get(token)) is not None:
         return [whole]
     n = len(token)
+    if n <= SHORT:
+        return _merge_short(token, ranks)
     end = list(range(1, n + 1))  # where the part that starts here ends
     before = list(range(-1, n))
     pair = [-1] * n  # rank of this part and the next together; -1 if they never merge

@@ -48,6 +48,16 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(docs, texts):
     assert byte_pairs.encode_texts(docs.limit(0), RANKS).count() == 0
 
 
+def test_short_pre_tokens_merge_as_long_ones_do(monkeypatch):
+    with open(RANKS) as lines:
+        ranks = byte_pairs.parse_ranks(lines.read())
+    r = random.Random(3)
+    parts = [bytes(r.choices(b"aaeinth s\xc3\xa9", k=k)) for k in range(1, byte_pairs.SHORT + 1) for _ in range(20)]
+    scanned = [byte_pairs.merge_bytes(p, ranks) for p in parts]
+    monkeypatch.setattr(byte_pairs, "SHORT", 0)
+    assert scanned == [byte_pairs.merge_bytes(p, ranks) for p in parts]
+
+
 def test_counts_equal_those_of_the_library(docs, texts):
     pieces = token_counts.read_pieces(PIECES)
     low = min(s for _, s in pieces)
