@@ -12,6 +12,7 @@ import pytest
 from tablewise.llm import near_duplicates, passages
 from tablewise.llm.decontaminate import contamination
 from tablewise.llm.suffix_order import Text, common, suffix_order
+from tablewise.operators.relate import mark_listed
 
 SCHEMA = "doc_id long, text string, id long, n long, spans string, value string"
 
@@ -78,6 +79,20 @@ def test_passages_equal_brute_force(docs, texts, monkeypatch, long_list):
             len(b), len(b) - len(left), runs, hashlib.sha256(left).hexdigest()), i
 
 
+def test_only_texts_with_places_to_read_or_cut_are_marked_for_the_joins(spark):
+    rows = spark.range(-500, 20_000).union(spark.sql("select cast(null as long) id"))
+    marked = mark_listed(rows, rows.where("id % 7 = 0"), "id", "listed")
+    assert marked.count() == 20_501
+    assert marked.where("id % 7 = 0 and not listed").isEmpty()
+    assert marked.where("listed and (id is null or id % 7 != 0)").count() < 20
+
+
+def test_passages_are_the_same_when_places_are_too_many_to_send(docs, monkeypatch):
+    few = passages.remove_repeated_passages(docs).collect()
+    monkeypatch.setattr(passages, "BROADCAST_PLACES", 0)
+    assert sorted(passages.remove_repeated_passages(docs).collect(), key=lambda r: r.doc_id) == sorted(few, key=lambda r: r.doc_id)
+
+
 def test_strings_sort_in_byte_order():
     for seed in range(300):
         r = random.Random(seed)
