@@ -7,6 +7,7 @@ it is follows from counts over the whole corpus, given the class before. Classes
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
@@ -15,6 +16,34 @@ WIDTH, WINDOW, FRESH, CLASSES = 24, 32, 24, 96
 STEPS, BATCH, SLICE = 1200, 96, 24
 
 
+#: The places of a window that each of its places may read: those before it and itself.
+EARLIER = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+
+
+def _in_range(x: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
+    """Shift rows in place where powers of e would overflow or vanish; that leaves the softmax of a row as it is."""
+    if max(x.max(), -x.min()) > 60:
+        if seen is not None:
+            np.copyto(x, -np.inf, where=seen == 0)
+        x -= x.max(-1, keepdims=True)
+    return x
+
+
+def _attend(q: np.ndarray, k: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How much each place reads of each other one, before division by the sum of its row."""
+    a = _in_range(q @ k.transpose(0, 2, 1), seen)
+    np.exp(a, out=a)
+    a *= seen
+    return a
+
+
+def _with_ones(x: np.ndarray) -> np.ndarray:
+    """One more column, of ones: products with it add up rows on the way."""
+    wide = np.ones((*x.shape[:-1], x.shape[-1] + 1), x.dtype)
+    wide[..., :-1] = x
+    return wide
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     """Softmax over the last axis, in place."""
     x -= x.max(-1, keepdims=True)
@@ -76,47 +105,67 @@ class Attention:
         mass = np.stack([np.bincount(self.classes, row, minlength=count) for row in pairs])
         self.within = np.log10((pairs + trust * plain) / (mass[:, self.classes] + trust)).astype(np.float32)
 
-    def hidden(self, rows: np.ndarray, lead: int = 0, keep: dict | None = None) -> np.ndarray:
-        """States of a batch of windows of classes (rows) from place ``lead`` on; with ``keep`` the steps stay for training."""
+    def hidden(self, rows: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        """States of a batch of windows of classes (rows); with ``keep`` the steps stay for training."""
         w, places = self.weights, rows.shape[1]
         x = w["table"][rows] + w["places"][:places]
-        late = x[:, lead:]
-        q, k, v = late @ w["q"], x @ w["k"], x @ w["v"]
+        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
         a = q @ k.transpose(0, 2, 1)
         a *= np.float32(WIDTH**-0.5)
-        a += np.triu(np.full((places, places), -1e9, np.float32), 1)[lead:]
+        a += np.triu(np.full((places, places), -1e9, np.float32), 1)
         c = (_softmax(a) @ v).reshape(-1, WIDTH)
         r = c @ w["o"]
-        r += late.reshape(-1, WIDTH)
+        r += x.reshape(-1, WIDTH)
         h = r @ w["up"]
         np.maximum(h, 0, out=h)
         if keep is not None:
             keep.update(x=x.reshape(-1, WIDTH), q=q, k=k, v=v, a=a, c=c, r=r, h=h)
         y = h @ w["down"]
         y += r
-        return y.reshape(late.shape)
+        return y.reshape(x.shape)
+
+    @cached_property
+    def projections(self) -> tuple[np.ndarray, ...]:
+        """Input, query, key and value of each class at each place, in row place * classes + class; for a model that is done learning."""
+        w = self.weights
+        x = (w["places"][:, None] + w["table"]).reshape(-1, WIDTH)
+        return x, x @ (w["q"] * np.float32(WIDTH**-0.5)), x @ w["k"], _with_ones(x @ w["v"])
 
-    def score(self, ids: np.ndarray, first: int, batch: int = 64) -> np.ndarray:
-        """log10 probability of each id of a sequence that starts after ``first``.
+    def score(self, texts: list[np.ndarray], first: int, batch: int = 64) -> np.ndarray:
+        """log10 probability of each text, a sequence of ids that starts after ``first``; none may be empty.
 
         Windows overlap, so that each id is scored once, with at least WINDOW - FRESH ids before it where there are
         so many.
         """
-        line = np.concatenate([[first], ids])
-        classes = self.classes[line]
-        lead = WINDOW - FRESH
-        spans = -(-len(ids) // FRESH)
-        padded = np.concatenate([np.full(lead, classes[0]), classes, np.full(spans * FRESH - len(ids), classes[0])])
-        windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::FRESH][:spans]
+        w, (x, q, k, v) = self.weights, self.projections
+        count, lead = len(w["bias"]), WINDOW - FRESH
+        ids, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+        spans = -(-sizes // FRESH)
+        # The texts in one line, each with ``first`` before it, and after it up to the end of its last window.
+        room = lead + 1 + spans * FRESH
+        opens, text, span = (np.cumsum(n) - n for n in (room, sizes, spans))
+        at = np.repeat(opens + lead + 1 - text, sizes) + np.arange(len(ids))
+        line = np.full(room.sum(), self.classes[first])
+        line[at] = self.classes[ids]
+        starts = np.repeat(opens - span * FRESH, spans) + np.arange(spans.sum()) * FRESH
         parts = []
-        for at in range(0, spans, batch):
-            some = windows[at:at + batch]
-            logits = self.hidden(some[:, :-1], lead).reshape(-1, WIDTH) @ self.weights["out"]
-            logits += self.weights["bias"]
-            logits -= logits.max(-1, keepdims=True)
-            chosen = logits[np.arange(len(logits)), some[:, 1 + lead:].ravel()]
-            parts.append(chosen - np.log(np.exp(logits, out=logits).sum(-1)))
-        return np.concatenate(parts)[:len(ids)] / np.log(10) + self.within[classes[:-1], ids]
+        for begin in range(0, len(starts), batch):
+            some = line[starts[begin:begin + batch, None] + np.arange(WINDOW + 1)]
+            rows = some[:, :-1] + np.arange(WINDOW) * count
+            late = rows[:, lead:]
+            c = (_attend(q.take(late, 0), k.take(rows, 0), EARLIER[lead:]) @ v.take(rows, 0)).reshape(-1, WIDTH + 1)
+            r = c[:, :-1] / c[:, -1:] @ w["o"]
+            r += x.take(late.ravel(), 0)
+            h = r @ w["up"]
+            y = np.maximum(h, np.zeros_like(h), out=h) @ w["down"]  # much faster than with a single zero
+            y += r
+            logits = y @ w["out"]
+            logits += w["bias"]
+            _in_range(logits)
+            chosen = logits.take(np.arange(0, logits.size, count) + some[:, 1 + lead:].ravel())
+            parts.append(chosen - np.log(np.exp(logits, out=logits) @ np.ones(count, np.float32)))
+        scored = np.concatenate(parts)[np.repeat(span * FRESH - text, sizes) + np.arange(len(ids))]
+        return np.add.reduceat(scored / np.log(10) + self.within[line[at - 1], ids], text)
 
 
 def untrained(classes: np.ndarray, times: np.ndarray, seed: int = 5) -> Attention:

@@ -7,7 +7,7 @@ the rest shows how well they do on texts they have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -70,6 +70,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
+def _together(texts: Iterable[np.ndarray], size: int = 100_000) -> Iterator[list[np.ndarray]]:
+    """Texts in groups that end as soon as they have ``size`` ids, so that short texts share their overhead and long ones their memory with few."""
+    some, total = [], 0
+    for ids in texts:
+        some.append(ids)
+        total += len(ids)
+        if total >= size:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
+
+
 def corpus_counts(docs: DataFrame, lines: Broadcast) -> DataFrame:
     """Counts over all texts: (subword, key, n). Keys are word hashes, or pairs of subword ids: the first times their number, plus the second."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +202,7 @@ def score_texts(docs: DataFrame, ranks_path: str, held_out: Column, id_col: str
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             subwords, (model, frequent) = _known(lines.value), shared.value
             for part in _pieces(batches):
-                scores = []
-                for text in part.column(1).to_pylist():
-                    scores.append(float(model.score(subwords.of(text), subwords.end).sum()))
+                scores = [model.score(some, subwords.end) for some in _together(map(subwords.of, part.column(1).to_pylist()))]
                 hashes, first = word_hashes(*column_bytes(part.column(1)))
                 hashes = hashes.view(np.int64)
                 at = np.minimum(np.searchsorted(frequent[:, 0], hashes), max(len(frequent) - 1, 0))
@@ -201,7 +212,7 @@ def score_texts(docs: DataFrame, ranks_path: str, held_out: Column, id_col: str
                 ends = (first - seen[first]).astype(np.int32)
                 yield pa.record_batch(
                     [part.column(0), part.column(2), pa.array(np.diff(first) + 1), pa.array(np.diff(seen[first])), pa.array(np.diff(logs[first])),
-                     pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
+                     pa.array(np.concatenate(scores)), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
                     names=["id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
 
         scored = keep(plain.select("id", "text", "held_out").mapInArrow(

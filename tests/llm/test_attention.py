@@ -36,3 +36,34 @@ def test_training_predicts_every_id_of_a_line():
         for shift in (0, 7, attention.WINDOW - 1):
             starts = attention.windows_of(length, shift)
             assert set((starts[:, None] + 1 + np.arange(attention.WINDOW)).ravel()) == set(range(1, length))
+
+
+def _plain_score(model, text, first):
+    """One place at a time, in double precision."""
+    w = {n: x.astype(float) for n, x in model.weights.items()}
+    lead, total = attention.WINDOW - attention.FRESH, 0.0
+    line = np.concatenate([np.full(lead + 1, first), text])
+    for at, target in enumerate(text):
+        begin = at // attention.FRESH * attention.FRESH
+        seen = model.classes[line[begin:at + lead + 1]]
+        x = w["table"][seen] + w["places"][:len(seen)]
+        a = (x @ w["k"]) @ (x[-1] @ w["q"]) / attention.WIDTH**0.5
+        a = np.exp(a - a.max())
+        r = x[-1] + a @ (x @ w["v"]) / a.sum() @ w["o"]
+        logits = (r + np.maximum(r @ w["up"], 0) @ w["down"]) @ w["out"] + w["bias"]
+        logits -= logits.max()
+        total += (logits[model.classes[target]] - np.log(np.exp(logits).sum())) / np.log(10) + model.within[seen[-1], target]
+    return total
+
+
+def test_scores_of_many_texts_equal_the_formula():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 40, n) for n in (1, 23, 24, 25, 1, 300, 49)]
+    times = np.bincount(np.concatenate(texts), minlength=40)
+    for strength in (1, 100):  # the second one has powers of e that a float cannot hold
+        model = attention.untrained(np.arange(40) % 9, times)
+        for n in ("q", "k", "out"):
+            model.weights[n] *= np.float32(strength)
+        model.count_within(np.arange(40) % 9, np.arange(40), times)
+        for batch in (2, 64):
+            assert np.allclose(model.score(texts, 7, batch), [_plain_score(model, t, 7) for t in texts], rtol=1e-4)
