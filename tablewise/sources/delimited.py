Registry stream: look for pending lines only if a header is missing

Symptom: trials_stream_ingest went over the lines of every batch four times: for headers, for lines to carry over, for the number of files and for the records; it matched them with the headers twice.
Evidence: The plans over 243,094 lines had 4 scans of the held batch, 4 broadcast joins and 9 exchanges; the largest task took 34 MB of execution memory.
Fix: File names alone tell whether a header is still missing, and lines are carried over only then. The saved headers are counted instead of the lines, and one join binds lines to headers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 330 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.61 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 1166 -> 939 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.14 -> 21.71 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 375 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.61 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -86,16 +86,18 @@ def registry_header_positions(headers: DataFrame) -> DataFrame:
     ])
 
 
-def registry_lines_with_fields(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def registry_lines_with_fields(lines: DataFrame, headers: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """Header-free registry lines with their tokens and each field's token index in their file.
 
-    Headers are each file's first line unless ``headers`` (file_name, __header) is given. Adds
+    Headers are each file's first line unless ``headers`` (file_name, __header) is given. ``files`` may give
+    their file names where these are saved, so that the lines need no reading to count them. Adds
     ``__tokens`` (raw tokens), ``__n`` (token count) and ``__pos_<field>``. Lines of files without a
     known header are left out.
     """
     text = with_text(lines)
     known = registry_header_positions(headers if headers is not None else file_headers(text))
-    joined = join_bounded(text, known, "file_name", "inner", HEADER_BROADCAST_FILES, _file_names(lines))
+    names = _file_names(lines if files is None else files)
+    joined = join_bounded(text, known, "file_name", "inner", HEADER_BROADCAST_FILES, names)
     body = joined.where(F.col("__text") != F.col("__header"))
     tokens = registry_tokens(F.col("file_name"), F.col("__text"))
     return body.withColumn("__tokens", tokens).withColumn("__n", F.size("__tokens"))
@@ -105,12 +107,12 @@ def _field_value(pos: Column) -> Column:
     return scrub(F.get(F.col("__tokens"), F.when(pos >= 0, pos)))
 
 
-def parse_registry_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def parse_registry_lines(lines: DataFrame, headers: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """Registry records of exactly 14 tokens, one row per kept line.
 
     Columns: file_name, line_no, then the 14 fields as text (scrubbed, never trimmed).
     """
-    body = registry_lines_with_fields(lines, headers).where(F.col("__n") == len(REGISTRY_FIELDS))
+    body = registry_lines_with_fields(lines, headers, files).where(F.col("__n") == len(REGISTRY_FIELDS))
     return body.select("file_name", "line_no", *[
         _field_value(F.col(f"__pos_{f}")).alias(f) for f in REGISTRY_FIELDS
     ])

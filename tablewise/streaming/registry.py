@@ -62,9 +62,11 @@ def registry_batch_parser(root: str, sink: Callable[[DataFrame, int], None]) ->
             headers = (read_batches(spark, root, "headers", HEADER_SCHEMA, upto=batch_id)
                        .drop("batch").dropDuplicates(["file_name"]))
             known = headers.select("file_name")
-            write_batch(candidates.join(known, "file_name", "left_anti"), root, "pending", batch_id)
-            ready = candidates.join(known, "file_name", "left_semi")
-            sink(parse_registry_lines(ready, headers), batch_id)
+            # Mostly every file's header is there; the file names alone show it, and no line is looked at.
+            complete = candidates.select("file_name").distinct().join(known, "file_name", "left_anti").isEmpty()
+            pending = candidates.limit(0) if complete else candidates.join(known, "file_name", "left_anti")
+            write_batch(pending, root, "pending", batch_id)
+            sink(parse_registry_lines(candidates, headers, known), batch_id)
             mark_done(spark, root, batch_id)
         finally:
             lines.unpersist()

@@ -9,8 +9,9 @@ import time
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
-from tablewise.sources.delimited import parse_registry_lines
+from tablewise.sources.delimited import REGISTRY_HEADER, parse_registry_lines
 from tablewise.plans.food import amount_trend_of, clean_food_of
 from tablewise.plans.registry import COMPLETED, monthly_status_counts_of
 from tablewise.plans.store import clean_store_of
@@ -81,6 +82,51 @@ def test_registry_stream_equals_batch_ingest(spark, sf001, seed):
     assert_rows_match(streamed.collect(), expected.collect())
 
 
+def _registry_lines(spark, folder, *batches):
+    """Deliver each batch of (file_name, line_no, line) as one file, and read them one per micro-batch."""
+    schema = "file_name string, line_no long, line string"
+    _deliver(folder, [spark.createDataFrame(rows, schema).toArrow() for rows in batches])
+    return stream_files(spark, folder, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+
+
+def _record(n):
+    return "|".join(f"{n}.{k}" for k in range(len(REGISTRY_HEADER)))
+
+
+def test_registry_stream_looks_for_pending_lines_only_if_a_header_is_missing(spark, tmp_path, monkeypatch):
+    import tablewise.streaming.registry as registry_stream
+
+    plans, write = {}, registry_stream.write_batch
+
+    def kept(df, root, part, batch_id):
+        plans[part, batch_id] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, root, part, batch_id)
+
+    monkeypatch.setattr(registry_stream, "write_batch", kept)
+    header = "|".join(REGISTRY_HEADER)
+    source = _registry_lines(spark, str(tmp_path / "in"), [("a.txt", 1, header), ("a.txt", 2, _record(2))], [("a.txt", 3, _record(3)), ("b.txt", 2, _record(4))])
+    assert ingest_registry_stream(source, str(tmp_path / "state")).count() == 2
+    assert "InMemoryRelation" not in plans["pending", 0]  # every file has its header
+    assert "InMemoryRelation" in plans["pending", 1]
+    assert all("LeftSemi" not in plan for plan in plans.values())
+
+
+def test_registry_stream_with_odd_lines(spark, tmp_path):
+    header = "|".join(REGISTRY_HEADER)
+    source = _registry_lines(
+        spark, str(tmp_path / "in"),
+        [("late.txt", 2, _record(1)), ("late.txt", 3, _record(2)), ("never.txt", 2, _record(3)), (None, 1, header), (None, 2, _record(4))],
+        [("twice.txt", 1, header), ("twice.txt", 1, header), ("twice.txt", 2, _record(5)), ("twice.txt", 2, _record(5)), ("twice.txt", None, _record(6)),
+         ("twice.txt", 4, None), ("blank.txt", 1, None), ("blank.txt", 2, _record(7)), ("two.txt", 1, header + "\r"), ("two.txt", 1, _record(8))],
+        [("late.txt", 1, header), ("late.txt", 2, _record(1))],
+        [("late.txt", 4, _record(9))])
+    got = ingest_registry_stream(source, str(tmp_path / "state")).select("file_name", "line_no", "id").collect()
+    assert sorted(map(str, got)) == sorted(map(str, [
+        Row(file_name=f, line_no=n, id=i) for f, n, i in [
+            ("late.txt", 2, "1.0"), ("late.txt", 2, "1.0"), ("late.txt", 3, "2.0"), ("late.txt", 4, "9.0"),
+            ("twice.txt", 2, "5.0"), ("twice.txt", 2, "5.0"), ("twice.txt", None, "6.0"), ("two.txt", 1, "8.0")]]))
+
+
 def test_monthly_counts_stream_equals_batch_report(spark, sf001):
     path = os.path.join(sf001, "trial_lines.parquet")
     streamed = _stream_twice(spark, path, monthly_counts_stream, 3, _headers_last)
