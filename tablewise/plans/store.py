Store repair: shuffle the log once, broadcast what cities and products prove

Symptom: store_repair sent the whole log through a shuffle for each of its three steps (order, city, product), and joined it once more to find out what cities prove.
Evidence: Over 300,000 rows (0.01 GB) it shuffled 109 MB in 8 exchanges and 4 sort-merge joins, and took 0.12 GB of disk.
Fix: What a key proves is broadcast if it has about 10,000 values at most, however large the log is. The join by orders, which have more, is written once for the later steps instead of running again.
Effect: at 1 GB of input CPU 419 -> 382 s, shuffle 0.82 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 180 -> 180 MB; at 6 GB of input CPU 1125 -> 1099 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.86 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 587 -> 268 MB; with hot keys, at 1 GB of input CPU 392 -> 410 s, shuffle 0.82 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -40,6 +40,8 @@ PROVEN_BY = {
     "city": ["state", "postal_code", "region"],
     "product_id": ["category", "sub_category", "product_name"],
 }
+#: About how many values a key may have for what it proves to be broadcast.
+BROADCAST_KEYS = 10_000
 
 
 # ---------------------------------------------------------------------------------------------
@@ -143,13 +145,20 @@ def repair_store_of(raw: DataFrame, proofs: Mapping[str, Sequence[str]] = PROVEN
 
     ``proofs`` names, for each key in turn, the columns that it fixes. A gap takes the one value that the rows of its key hold;
     where they differ or hold none, it stays. A step sees what earlier ones filled.
+
+    What a key with few values proves is broadcast; filling a key adds no values, so they are counted before. The join by any
+    other key shuffles the whole log, so its result is written once for the later steps.
     """
     store = read_store_dates(raw)
-    for key, columns in proofs.items():
+    values = raw.agg(*[F.approx_count_distinct(key).alias(key) for key in proofs]).first()
+    for step, (key, columns) in enumerate(proofs.items(), 1):
         agreed = [F.when(F.min(c) == F.max(c), F.min(c)).alias(f"proven_{c}") for c in columns]
         known = store.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("proven_key")).agg(*agreed)
-        store = store.join(known, F.col(key) == F.col("proven_key"), "left").select(
+        few = values[key] <= BROADCAST_KEYS
+        store = store.join(F.broadcast(known) if few else known, F.col(key) == F.col("proven_key"), "left").select(
             *[F.coalesce(c, f"proven_{c}").alias(c) if c in columns else c for c in raw.columns])
+        if not few and step < len(proofs):
+            store = materialize(store, "store_repaired")
     return store
 
 
