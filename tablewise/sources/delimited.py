Registry lines: check a line's width without splitting it

Symptom: trials_stream_ingest, like every job that parses registry lines, split each line twice: once to check its number of fields, and again to take them.
Evidence: The plan had the split in a filter below the header join and in the projection above it. Over 2.4 million lines parsing took 228 and 161 CPU seconds, in two runs.
Fix: The number of fields is told by the delimiters alone, so only lines that are kept are split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 330 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.61 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 1166 -> 939 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.14 -> 21.71 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 375 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 3.61 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -64,6 +64,14 @@ def registry_tokens(file_name: Column, text: Column) -> Column:
     return F.when(file_name.endswith(".tsv"), split_literal(text, "\t")).otherwise(split_literal(text, "|"))
 
 
+def registry_token_count(file_name: Column, text: Column) -> Column:
+    """How many tokens ``registry_tokens`` gives, told by the delimiters alone."""
+    def tokens(delimiter: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(delimiter))) + 1
+
+    return F.when(file_name.endswith(".tsv"), tokens("\t")).otherwise(tokens("|"))
+
+
 def with_text(lines: DataFrame) -> DataFrame:
     """Add ``__text``, the line without one trailing carriage return."""
     return lines.withColumn("__text", strip_one_cr(F.col("line")))
@@ -100,7 +108,8 @@ def registry_lines_with_fields(lines: DataFrame, headers: DataFrame | None = Non
     joined = join_bounded(text, known, "file_name", "inner", HEADER_BROADCAST_FILES, names)
     body = joined.where(F.col("__text") != F.col("__header"))
     tokens = registry_tokens(F.col("file_name"), F.col("__text"))
-    return body.withColumn("__tokens", tokens).withColumn("__n", F.size("__tokens"))
+    # Spark moves filters on the count below the join, where it would split every line once more.
+    return body.withColumn("__tokens", tokens).withColumn("__n", registry_token_count(F.col("file_name"), F.col("line")))
 
 
 def _field_value(pos: Column) -> Column:

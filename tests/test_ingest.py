@@ -15,6 +15,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from tablewise.functions.text import strip_one_cr
 from tablewise.plans.exports import latest_records_of, upsert_latest
 from tablewise.sources.archives import archive_lines
 from tablewise.sources.catalog import copy_table, list_tables, save_table
@@ -26,6 +27,8 @@ from tablewise.sources.delimited import (
     parse_penalty_lines,
     parse_registry_lines,
     parse_registry_lines_ragged,
+    registry_token_count,
+    registry_tokens,
     registry_width_profile,
 )
 from tests.conftest import assert_rows_match
@@ -103,6 +106,20 @@ def test_pipe_files_bind_fields_by_header_name(registry_lines):
     assert row.id == "p0" and row.status == "p1" and row.study_title == "p3" and row.sponsor == "p5"
 
 
+def test_lines_are_split_only_to_take_their_fields(registry_lines):
+    plan = parse_registry_lines(registry_lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [node for node in plan.splitlines() if "Filter" in node and "split(" in node]
+
+
+def test_token_count_equals_the_tokens(spark):
+    rows = [(f, text) for f in ("a.tsv", "b.txt", None) for text in (None, "", "\r", "|", "\t\t", "é|ß\t|", "a|b\r", "||\t\r\r", "x" * 300 + "|")]
+    f = F.col("file_name")
+    got = spark.createDataFrame(rows, "file_name string, line string").select(
+        registry_token_count(f, F.col("line")).alias("told"), F.size(registry_tokens(f, strip_one_cr("line"))).alias("real"))
+    assert [r for r in got.collect() if r.told != r.real] == []
+    assert got.dtypes == [("told", "int"), ("real", "int")]
+
+
 def test_ragged_lines_keep_enough_tokens(registry_lines):
     got = parse_registry_lines_ragged(registry_lines, 11)
     assert_rows_match(got.collect(), _brute_registry(_registry_lines(), 11))
